@@ -314,7 +314,9 @@ def incomplete_site_days(spark: SparkSession, data_dir: str, refetch_path: str |
 # ---------------------------------------------------------------- the whole job
 
 
-def credits_from_pages(pages: DataFrame, sites: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+def credits_from_pages(
+    pages: DataFrame, sites: DataFrame, start: dt.date | None, end: dt.date | None, keep_view_id: bool = False
+) -> DataFrame:
     """Credit rows of every listed site-day, computed from saved pages.
 
     Pages of unlisted views are dropped before the shuffle; credits are
@@ -325,7 +327,7 @@ def credits_from_pages(pages: DataFrame, sites: DataFrame, start: dt.date | None
     pages = pg.in_range(pages, start, end).join(listed, "view_id", "left_semi")
     paths = pg.flatten_paths(pg.page_rows(pages))
     credits = attr.position_attribution(paths, site="view_id")
-    return credits.join(sites, "view_id").select(*CREDIT_COLUMNS)
+    return credits.join(sites, "view_id").select(*CREDIT_COLUMNS, *(["view_id"] if keep_view_id else []))
 
 
 def attribution_etl(
