@@ -1,21 +1,406 @@
-"""Reference SQL for the reports whose result SQL can state.
+"""Reference SQL for the queries whose result SQL can state.
 
-Each ``<query>.sql`` file beside this module computes, in DuckDB over the
-input tables registered as views under their own names, the rows the query
-of that name returns. The files are written independently of the Spark plans
-(numbers joins instead of generated sequences, EXISTS instead of semi joins)
-so that one mistake cannot pass both.
+Each constant computes, in DuckDB over the input tables registered as views
+under their own names, the rows the query of the same name returns. They are
+written in a different shape from the Spark plans (a numbers join instead of
+generated day sequences, per-touch numerators instead of per-channel flags,
+EXISTS instead of semi joins) so that one mistake cannot pass both.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+AS_OF_SQL = "TIMESTAMP '2026-01-15 12:00:00'"
+DIRECT_SQL = "'(direct)/(none)/(unavailable)'"
 
-SQL_DIR = Path(__file__).parent
+# ------------------------------------------------------------------ attribution
 
+_CREDITED_TOUCHES = """
+kept AS (
+  SELECT * FROM conversion_paths WHERE transaction_id IS DISTINCT FROM '(not set)'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY website, ga_date, transaction_id ORDER BY row_seq) AS rn FROM kept
+),
+firsts AS (
+  SELECT website, ga_date, transaction_id AS tx_key,
+    CASE WHEN transaction_id = '/' THEN '' ELSE transaction_id END AS transaction_id,
+    string_split({src}, ' > ') AS s, string_split({med}, ' > ') AS m, string_split({cmp}, ' > ') AS c
+  FROM ranked WHERE rn = 1
+),
+touches AS (
+  SELECT website, ga_date, tx_key, transaction_id, i, s[i] || '/' || m[i] || '/' || c[i] AS channel
+  FROM (SELECT *, unnest(generate_series(1, least(len(s), len(m), len(c)))) AS i FROM firsts)
+),
+flagged AS (
+  SELECT *, bool_or(channel <> {direct}) OVER (PARTITION BY website, ga_date, tx_key) AS has_other FROM touches
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY website, ga_date, tx_key ORDER BY i) AS pos,
+    count(*) OVER (PARTITION BY website, ga_date, tx_key) AS n
+  FROM flagged WHERE NOT has_other OR channel <> {direct}
+)"""
 
-def load_oracles() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+_BLANKED = {
+    "src": "CASE WHEN source_path = '/' THEN '' ELSE source_path END",
+    "med": "CASE WHEN medium_path = '/' THEN '' ELSE medium_path END",
+    "cmp": "CASE WHEN campaign_path = '/' THEN '' ELSE campaign_path END",
+    "direct": DIRECT_SQL,
+}
+_STRIPPED = {
+    "src": "replace(source_path, '/', '')",
+    "med": "replace(medium_path, '/', '')",
+    "cmp": "replace(campaign_path, '/', '')",
+    "direct": DIRECT_SQL,
+}
 
+# Each touch's weight as a numerator over a per-path denominator, in units of 0.00001.
+_CHANNEL_UNITS = """
+weighted AS (
+  SELECT *,
+    CASE WHEN n = 1 THEN 100000
+         WHEN n = 2 THEN (CASE WHEN pos = 1 THEN 3 ELSE 4 END) * 100000
+         WHEN pos = 1 THEN 30000 * (n - 2)
+         WHEN pos = n THEN 40000 * (n - 2)
+         ELSE 30000 END AS w_num,
+    CASE WHEN n = 1 THEN 1 WHEN n = 2 THEN 7 ELSE n - 2 END AS w_den
+  FROM numbered
+),
+per_channel AS (
+  SELECT website, ga_date, tx_key, transaction_id, channel,
+    CAST(sum(w_num) AS BIGINT) AS num, max(w_den) AS den, bool_or(pos = n) AS has_last
+  FROM weighted GROUP BY ALL
+),
+units AS (
+  SELECT *, num // den + CASE WHEN 2 * (num % den) > den OR (2 * (num % den) = den AND has_last) THEN 1 ELSE 0 END AS units
+  FROM per_channel
+)"""
 
-ORACLES = load_oracles()
+_CREDIT_SELECT = """
+SELECT ga_date, website, transaction_id,
+  split_part(channel, '/', 1) AS source, split_part(channel, '/', 2) AS medium, split_part(channel, '/', 3) AS campaign,
+  CAST(CAST(units AS DECIMAL(18, 0)) / 100000 AS DECIMAL(6, 5)) AS revenue_proportion
+FROM units"""
+
+POSITION_ATTRIBUTION = "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + "," + _CHANNEL_UNITS + _CREDIT_SELECT
+
+POSITION_ATTRIBUTION_STRIPPED = "WITH " + _CREDITED_TOUCHES.format(**_STRIPPED) + "," + _CHANNEL_UNITS + _CREDIT_SELECT
+
+ROUND_CREDIT = (
+    "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + "," + _CHANNEL_UNITS
+    + "\nSELECT website, ga_date, transaction_id, channel,"
+    " CAST(CAST(units AS DECIMAL(18, 0)) / 100000 AS DECIMAL(6, 5)) AS revenue_proportion FROM units"
+)
+
+SUM_CHANNEL_CREDIT = (
+    "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + "," + _CHANNEL_UNITS
+    + "\nSELECT website, ga_date, transaction_id, channel, CAST(num AS DOUBLE) / den / 100000 AS share FROM units"
+)
+
+POSITION_WEIGHTS = (
+    "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + "," + _CHANNEL_UNITS
+    + "\nSELECT website, ga_date, transaction_id, CAST(pos AS INTEGER) AS position, CAST(n AS INTEGER) AS n, channel,"
+    " CAST(w_num AS DOUBLE) / w_den / 100000 AS weight FROM weighted"
+)
+
+CHANNEL_CREDIT_TOTALS = (
+    "WITH credits AS (" + POSITION_ATTRIBUTION + ")\n"
+    "SELECT website, source, medium, campaign, CAST(sum(revenue_proportion) AS DECIMAL(18, 5)) AS credited,"
+    " CAST(count(*) AS BIGINT) AS transactions FROM credits GROUP BY ALL"
+)
+
+DAILY_CHANNEL_CREDITS = (
+    "WITH credits AS (" + POSITION_ATTRIBUTION + ")\n"
+    "SELECT ga_date, website, source, medium, campaign, CAST(sum(revenue_proportion) AS DECIMAL(18, 5)) AS credited,"
+    " CAST(count(*) AS BIGINT) AS credit_rows FROM credits GROUP BY ALL"
+)
+
+FIRST_PER_TRANSACTION = """
+SELECT website, ga_date, transaction_id, row_seq, source_path, medium_path, campaign_path
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY website, ga_date, transaction_id ORDER BY row_seq) AS rn
+  FROM conversion_paths WHERE transaction_id IS DISTINCT FROM '(not set)'
+) WHERE rn = 1"""
+
+DUPLICATE_TRANSACTIONS = """
+SELECT website, ga_date, transaction_id, CAST(count(*) AS BIGINT) AS reports,
+  CAST(count(DISTINCT (source_path, medium_path, campaign_path)) AS BIGINT) AS distinct_paths,
+  min(row_seq) AS first_seq
+FROM conversion_paths WHERE transaction_id IS DISTINCT FROM '(not set)'
+GROUP BY ALL HAVING count(*) >= 2"""
+
+CROSS_DAY_TRANSACTIONS = """
+SELECT website, transaction_id, CAST(count(DISTINCT ga_date) AS BIGINT) AS days, min(ga_date) AS first_date, max(ga_date) AS last_date
+FROM conversion_paths WHERE transaction_id IS NOT NULL AND transaction_id <> '(not set)'
+GROUP BY ALL HAVING count(DISTINCT ga_date) >= 2"""
+
+MISMATCHED_PATH_LENGTHS = """
+SELECT website, ga_date, row_seq, transaction_id, s AS source_nodes, m AS medium_nodes, c AS campaign_nodes
+FROM (
+  SELECT DISTINCT ON (website, ga_date, row_seq) website, ga_date, row_seq, transaction_id,
+    CAST(len(string_split(source_path, ' > ')) AS INTEGER) AS s,
+    CAST(len(string_split(medium_path, ' > ')) AS INTEGER) AS m,
+    CAST(len(string_split(campaign_path, ' > ')) AS INTEGER) AS c
+  FROM conversion_paths
+) WHERE NOT (s = m AND m = c)"""
+
+LATE_PAGES = """
+SELECT view_id, ga_date, page, fetched_at, CAST(date_diff('day', ga_date, CAST(fetched_at AS DATE)) AS INTEGER) AS days_late
+FROM (SELECT view_id, ga_date, page, min(fetched_at) AS fetched_at FROM mcf_pages GROUP BY ALL)
+WHERE date_diff('day', ga_date, CAST(fetched_at AS DATE)) > 1"""
+
+DROP_EMPTY_PAGES = """
+SELECT DISTINCT view_id, ga_date, page, CAST(len(rows) AS INTEGER) AS n_rows, totalResults AS total_results
+FROM mcf_pages WHERE rows IS NOT NULL AND len(rows) > 0"""
+
+_SITES = """
+sites AS (
+  SELECT split_part(line, ';', 1) AS website, split_part(line, ';', 2) AS view_id
+  FROM view_list WHERE line <> '' AND contains(line, ';')
+)"""
+
+READ_SITES = "WITH " + _SITES + "\nSELECT website, view_id FROM sites"
+
+SITE_DAY_GRID = (
+    "WITH " + _SITES + "\nSELECT website, view_id, CAST(d AS DATE) AS ga_date FROM sites,"
+    " generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS g(d)"
+)
+
+MISSING_SITE_DAYS = (
+    "WITH " + _SITES + "\nSELECT DISTINCT website, view_id, CAST(d AS DATE) AS ga_date FROM sites,"
+    " generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS g(d)"
+    " WHERE NOT EXISTS (SELECT 1 FROM mcf_pages p WHERE p.view_id = sites.view_id AND p.ga_date = CAST(d AS DATE))"
+)
+
+INCOMPLETE_SITE_DAYS = """
+SELECT view_id, ga_date, max(totalResults) AS total_results, CAST(count(*) AS INTEGER) AS pages_saved,
+  CAST(sum(coalesce(len(rows), 0)) AS BIGINT) AS rows_saved
+FROM (SELECT DISTINCT ON (view_id, ga_date, page) * FROM mcf_pages)
+GROUP BY ALL HAVING sum(coalesce(len(rows), 0)) < max(totalResults)"""
+
+# ------------------------------------------------------------------ hold days
+
+_OFFENSE_COLS = (
+    "inmate_number, last_nm, first_nm, mid_nm, booking_number, booking_day, out_date, offense_number, offense_date,"
+    " court_code, court_name, disposition, date_of_dispo, offense_notes, sentence_start_date, sent_prj_cmp_dt,"
+    " sentence_end_date, billing_start_date, billing_end_date"
+)
+
+_DAYS = f"""
+filled AS (
+  SELECT * REPLACE (coalesce(out_date, {AS_OF_SQL}) AS out_date, coalesce(billing_end_date, {AS_OF_SQL}) AS billing_end_date)
+  FROM booking_offenses
+),
+expanded AS (
+  SELECT f.*, CAST(f.in_date AS DATE) + CAST(n.i AS INTEGER) AS booking_day
+  FROM filled f JOIN range(0, 10000) n(i)
+    ON CAST(f.in_date AS DATE) + CAST(n.i AS INTEGER) <= CAST(f.out_date AS DATE)
+),
+days AS (SELECT DISTINCT {_OFFENSE_COLS} FROM expanded)"""
+
+_GAPS = f"""
+segs AS (SELECT *, coalesce(credit_release_dt, {AS_OF_SQL}) AS rel FROM custody_segments),
+neighbours AS (
+  SELECT *,
+    CASE WHEN booking_number IS NOT NULL THEN lag(rel) OVER w END AS prev_rel,
+    CASE WHEN booking_number IS NOT NULL THEN lead(credit_arrive_dt) OVER w END AS nxt
+  FROM segs
+  WINDOW w AS (PARTITION BY booking_number ORDER BY credit_arrive_dt NULLS FIRST, rel NULLS FIRST, release_type NULLS FIRST)
+),
+gaps AS (
+  SELECT CAST(prev_rel AS DATE) AS previous_credit_released, booking_number, CAST(credit_arrive_dt AS DATE) AS credit_arrive_dt,
+    CAST(rel AS DATE) AS credit_release_dt, release_type, CAST(nxt AS DATE) AS next_credit_arrived
+  FROM neighbours WHERE upper(rtrim(release_type)) = 'TEMPORARY RELEASE'
+)"""
+
+_EXCLUDED = """
+excluded AS (
+  SELECT d.* FROM days d LEFT JOIN gaps g ON d.booking_number = g.booking_number
+  WHERE g.booking_number IS NULL OR d.booking_day <= g.credit_release_dt
+     OR (g.next_credit_arrived IS NOT NULL AND d.booking_day >= g.next_credit_arrived)
+)"""
+
+_EXCLUDED_MERGED = """
+excluded AS (
+  SELECT d.* FROM days d
+  WHERE NOT EXISTS (
+    SELECT 1 FROM gaps g WHERE g.booking_number = d.booking_number AND d.booking_day > g.credit_release_dt
+      AND (g.next_credit_arrived IS NULL OR d.booking_day < g.next_credit_arrived)
+  )
+)"""
+
+_PR = "'[^A-Za-z][Pp]/?[Rr]([^A-Za-z]|$)|^[Pp]/?[Rr][^A-Za-z]'"
+_PR_BARE = "'(^|[^A-Za-z])[Pp]/?[Rr]([^A-Za-z]|$)'"
+
+
+def _eligibility(pr_pattern: str | None, guarded: bool) -> str:
+    case_2b = "upper(rtrim(disposition)) = 'SEN' AND " if guarded else ""
+    notes = "replace(replace(offense_notes, chr(13), ' '), chr(10), ' ')" if pr_pattern else "offense_notes"
+    pr_test = (
+        f"""(NOT coalesce(regexp_matches(offense_notes, {pr_pattern}), false)
+         OR booking_day BETWEEN CAST(billing_start_date AS DATE) AND CAST(billing_end_date AS DATE))"""
+        if pr_pattern
+        else "TRUE"
+    )
+    return f"""
+cleaned AS (SELECT * REPLACE ({notes} AS offense_notes) FROM excluded),
+eligible AS (
+  SELECT * FROM cleaned
+  WHERE {pr_test}
+    AND ((disposition IS NOT NULL AND rtrim(disposition) = ''
+          AND booking_day BETWEEN CAST(coalesce(offense_date, billing_start_date) AS DATE) AND CAST(billing_end_date AS DATE))
+      OR (upper(rtrim(disposition)) = 'SEN'
+          AND booking_day BETWEEN CAST(sentence_start_date AS DATE) AND CAST(coalesce(sent_prj_cmp_dt, billing_end_date) AS DATE))
+      OR ({case_2b}booking_day BETWEEN CAST(offense_date AS DATE) AND CAST(coalesce(date_of_dispo, sentence_start_date) AS DATE))
+      OR (disposition IS NOT NULL AND rtrim(disposition) <> '' AND upper(rtrim(disposition)) <> 'SEN'
+          AND booking_day BETWEEN CAST(offense_date AS DATE) AND CAST(date_of_dispo AS DATE)))
+)"""
+
+
+_HOLD_SELECT = """
+SELECT inmate_number, last_nm, first_nm, mid_nm, booking_number, booking_day, out_date, offense_number,
+  CAST(offense_date AS DATE) AS offense_date, court_code, court_name, disposition, date_of_dispo, offense_notes,
+  CAST(sentence_start_date AS DATE) AS sentence_start_date, CAST(sent_prj_cmp_dt AS DATE) AS sent_prj_cmp_dt,
+  CAST(sentence_end_date AS DATE) AS sentence_end_date, CAST(billing_start_date AS DATE) AS billing_start_date,
+  CAST(billing_end_date AS DATE) AS billing_end_date
+FROM eligible"""
+
+DISTINCT_DAYS = "WITH " + _DAYS + "\nSELECT * FROM days"
+
+RELEASE_GAPS = "WITH " + _GAPS + "\nSELECT * FROM gaps"
+
+EXCLUDE_GAPS = "WITH " + _DAYS + "," + _GAPS + "," + _EXCLUDED + "\nSELECT * FROM excluded"
+
+EXCLUDE_GAPS_MERGED = "WITH " + _DAYS + "," + _GAPS + "," + _EXCLUDED_MERGED + "\nSELECT * FROM excluded"
+
+HOLD_DAYS = "WITH " + _DAYS + "," + _GAPS + "," + _EXCLUDED + "," + _eligibility(_PR, False) + _HOLD_SELECT
+
+HOLD_DAYS_CORRECTED = (
+    "WITH " + _DAYS + "," + _GAPS + "," + _EXCLUDED_MERGED + "," + _eligibility(_PR_BARE, True) + _HOLD_SELECT
+)
+
+FILTER_DISPOSITION = "WITH " + _DAYS + ", excluded AS (SELECT * FROM days)," + _eligibility(None, False) + "\nSELECT * FROM eligible"
+
+FILTER_DISPOSITION_GUARDED = "WITH " + _DAYS + ", excluded AS (SELECT * FROM days)," + _eligibility(None, True) + "\nSELECT * FROM eligible"
+
+FILTER_HOLDS = (
+    "WITH holds AS (" + HOLD_DAYS + ")\nSELECT * FROM holds WHERE upper(rtrim(court_code)) IN ('SUPR', 'DIST')"
+    " AND booking_day BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
+)
+
+COUNT_HOLDS = (
+    "WITH holds AS (" + HOLD_DAYS + ")\nSELECT upper(rtrim(court_code)) AS court_code, CAST(count(*) AS BIGINT) AS hold_rows,"
+    " CAST(count(DISTINCT (inmate_number, booking_day)) AS BIGINT) AS inmate_days,"
+    " CAST(count(DISTINCT inmate_number) AS BIGINT) AS inmates FROM holds GROUP BY 1"
+)
+
+DAILY_POPULATION_BY_COURT = (
+    "WITH holds AS (" + HOLD_DAYS + ")\nSELECT upper(rtrim(court_code)) AS court_code, booking_day,"
+    " CAST(count(DISTINCT inmate_number) AS BIGINT) AS inmates FROM holds"
+    " WHERE court_code IS NOT NULL AND booking_day BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY 1, 2"
+)
+
+MENTIONS_RECOGNIZANCE = f"""
+SELECT booking_number, offense_number, notes AS offense_notes,
+  coalesce(regexp_matches(notes, {_PR}), false) AS is_pr, coalesce(regexp_matches(notes, {_PR_BARE}), false) AS is_pr_bare
+FROM (SELECT *, replace(replace(offense_notes, chr(13), ' '), chr(10), ' ') AS notes FROM booking_offenses)"""
+
+BOOKING_CUSTODY_DAYS = f"""
+WITH filled AS (SELECT *, coalesce(out_date, {AS_OF_SQL}) AS out_filled FROM booking_offenses),
+days AS (
+  SELECT DISTINCT f.booking_number, CAST(f.in_date AS DATE) + CAST(n.i AS INTEGER) AS d
+  FROM filled f JOIN range(0, 10000) n(i) ON CAST(f.in_date AS DATE) + CAST(n.i AS INTEGER) <= CAST(f.out_filled AS DATE)
+)
+SELECT booking_number, CAST(count(*) AS BIGINT) AS custody_days, min(d) AS first_day, max(d) AS last_day FROM days GROUP BY 1"""
+
+STAY_VALIDATION = f"""
+SELECT booking_number, offense_number, in_date, out_date, problem FROM (
+  SELECT booking_number, offense_number, in_date, coalesce(out_date, {AS_OF_SQL}) AS out_date,
+    CASE WHEN in_date IS NULL THEN 'no_start'
+         WHEN CAST(in_date AS DATE) > CAST(coalesce(out_date, {AS_OF_SQL}) AS DATE) THEN 'reversed'
+         WHEN date_diff('day', CAST(in_date AS DATE), CAST(coalesce(out_date, {AS_OF_SQL}) AS DATE)) + 1 > 10000 THEN 'over_limit'
+    END AS problem
+  FROM booking_offenses
+) WHERE problem IS NOT NULL"""
+
+# ------------------------------------------------------------------ roster
+
+_ACTIVE = f"(upper(rtrim(o.disposition)) = 'SENTENCED' AND o.scheduled_cmp_dt >= {AS_OF_SQL})"
+_PENDING = "(coalesce(rtrim(o.disposition), '') = '')"
+
+EXCLUSIVE_ROSTER = f"""
+SELECT * FROM inmate_offenses r
+WHERE upper(rtrim(r.category1)) IN ('MAIN JAIL', 'WORK CENTER')
+  AND EXISTS (
+    SELECT 1 FROM inmate_offenses o WHERE o.inmate_number = r.inmate_number
+      AND {_ACTIVE} AND upper(rtrim(o.court)) IN ('SUPR', 'DIST'))
+  AND NOT EXISTS (
+    SELECT 1 FROM inmate_offenses o WHERE o.inmate_number = r.inmate_number
+      AND o.court IS NOT NULL AND upper(rtrim(o.court)) NOT IN ('SUPR', 'DIST')
+      AND ({_ACTIVE} OR {_PENDING}))"""
+
+ACTIVE_SENTENCE_SEMI = f"""
+SELECT * FROM inmate_offenses r
+WHERE EXISTS (
+  SELECT 1 FROM inmate_offenses o WHERE o.inmate_number = r.inmate_number
+    AND {_ACTIVE} AND upper(rtrim(o.court)) IN ('SUPR', 'DIST'))"""
+
+SPLIT_TO_ROWS = """
+SELECT request_id, list, CAST(id AS INTEGER) AS id, data FROM (
+  SELECT request_id, 'courts' AS list, generate_subscripts(t, 1) AS id, unnest(t) AS data
+  FROM (SELECT request_id, CASE WHEN courts IS NULL THEN [NULL] ELSE string_split(rtrim(courts), ',') END AS t FROM report_requests)
+  UNION ALL
+  SELECT request_id, 'locations', generate_subscripts(t, 1), unnest(t)
+  FROM (SELECT request_id, CASE WHEN locations IS NULL THEN [NULL] ELSE string_split(rtrim(locations), ',') END AS t FROM report_requests)
+)"""
+
+INMATE_COURT_SUMMARY = f"""
+SELECT inmate_number, upper(rtrim(court)) AS court,
+  CAST(sum(CASE WHEN {_ACTIVE} THEN 1 ELSE 0 END) AS BIGINT) AS active,
+  CAST(sum(CASE WHEN {_PENDING} THEN 1 ELSE 0 END) AS BIGINT) AS pending,
+  CAST(sum(CASE WHEN NOT coalesce({_ACTIVE}, false) AND NOT {_PENDING} THEN 1 ELSE 0 END) AS BIGINT) AS closed
+FROM inmate_offenses o GROUP BY 1, 2"""
+
+COURT_CODE_VARIANTS = """
+SELECT source, raw_code, upper(rtrim(raw_code)) AS normalized, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'booking_offenses' AS source, court_code AS raw_code FROM booking_offenses
+  UNION ALL SELECT 'inmate_offenses', court FROM inmate_offenses
+) GROUP BY 1, 2"""
+
+ORACLES: dict[str, str] = {
+    "position_attribution": POSITION_ATTRIBUTION,
+    "position_attribution_stripped": POSITION_ATTRIBUTION_STRIPPED,
+    "round_credit": ROUND_CREDIT,
+    "sum_channel_credit": SUM_CHANNEL_CREDIT,
+    "position_weights": POSITION_WEIGHTS,
+    "channel_credit_totals": CHANNEL_CREDIT_TOTALS,
+    "daily_channel_credits": DAILY_CHANNEL_CREDITS,
+    "first_per_transaction": FIRST_PER_TRANSACTION,
+    "duplicate_transactions": DUPLICATE_TRANSACTIONS,
+    "cross_day_transactions": CROSS_DAY_TRANSACTIONS,
+    "mismatched_path_lengths": MISMATCHED_PATH_LENGTHS,
+    "late_pages": LATE_PAGES,
+    "drop_empty_pages": DROP_EMPTY_PAGES,
+    "read_sites": READ_SITES,
+    "site_day_grid": SITE_DAY_GRID,
+    "missing_site_days": MISSING_SITE_DAYS,
+    "incomplete_site_days": INCOMPLETE_SITE_DAYS,
+    "distinct_days": DISTINCT_DAYS,
+    "release_gaps": RELEASE_GAPS,
+    "exclude_gaps": EXCLUDE_GAPS,
+    "exclude_gaps_merged": EXCLUDE_GAPS_MERGED,
+    "hold_days": HOLD_DAYS,
+    "hold_days_corrected": HOLD_DAYS_CORRECTED,
+    "filter_disposition": FILTER_DISPOSITION,
+    "filter_disposition_guarded": FILTER_DISPOSITION_GUARDED,
+    "filter_holds": FILTER_HOLDS,
+    "count_holds": COUNT_HOLDS,
+    "daily_population_by_court": DAILY_POPULATION_BY_COURT,
+    "mentions_recognizance": MENTIONS_RECOGNIZANCE,
+    "booking_custody_days": BOOKING_CUSTODY_DAYS,
+    "stay_validation": STAY_VALIDATION,
+    "exclusive_roster": EXCLUSIVE_ROSTER,
+    "active_sentence_semi": ACTIVE_SENTENCE_SEMI,
+    "split_to_rows": SPLIT_TO_ROWS,
+    "inmate_court_summary": INMATE_COURT_SUMMARY,
+    "court_code_variants": COURT_CODE_VARIANTS,
+}
