@@ -85,9 +85,9 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
     the final grouping share one shuffle on ``keys``.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(lo), F.col(hi))
-    reach = F.max(F.col(hi)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col(lo) > F.date_add(reach, 1)), 1).otherwise(0)
-    flagged = df.withColumn("_opens", opens)
+    reached = df.withColumn("_reach", F.max(F.col(hi)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    reach = F.col("_reach")
+    flagged = reached.withColumn("_opens", F.when(reach.isNull() | (F.col(lo) > F.date_add(reach, 1)), 1).otherwise(0))
     numbered = flagged.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "_island").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_island")
 
