@@ -194,15 +194,18 @@ def top_channels_per_site(spark: SparkSession, data_dir: str, top: int = 10) ->
     return ranked.select("website", F.col("rank").cast("int").alias("rank"), *CHANNEL, "credited")
 
 
-def approx_channel_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_channel_reach(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct transactions (day and id) each channel touched per site.
 
-    HyperLogLog sketches merge map-side, so a hot channel costs one sketch per
-    task instead of its transaction list.
+    HyperLogLog sketches (DataSketches) merge map-side, so a hot channel costs
+    one sketch per task instead of its transaction list; small groups stay in
+    the sketch's exact list mode.
     """
     credits = _credits(spark, data_dir)
+    tid = F.coalesce(F.concat(F.lit("v"), F.col("transaction_id")), F.lit("n"))
+    key = F.concat(F.col("ga_date").cast("string"), F.lit("|"), tid)
     return credits.groupBy("website", *CHANNEL).agg(
-        F.approx_count_distinct(F.struct("ga_date", "transaction_id"), rsd).cast("double").alias("reach")
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias("reach")
     )
 
 

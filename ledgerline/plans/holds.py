@@ -270,11 +270,12 @@ def daily_population_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("court_code", "booking_day").agg(F.count("inmate_number").alias("inmates"))
 
 
-def approx_daily_population(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct inmates per court and day (HyperLogLog, merged map-side)."""
+def approx_daily_population(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct inmates per court and day (HyperLogLog sketches,
+    merged map-side; small groups stay in the sketch's exact list mode)."""
     days = _year_days(spark, data_dir)
     return days.groupBy("court_code", "booking_day").agg(
-        F.approx_count_distinct("inmate_number", rsd).cast("double").alias("inmates")
+        F.hll_sketch_estimate(F.hll_sketch_agg("inmate_number", lg_config_k)).cast("double").alias("inmates")
     )
 
 

@@ -16,7 +16,7 @@ DIRECT_SQL = "'(direct)/(none)/(unavailable)'"
 
 _CREDITED_TOUCHES = """
 kept AS (
-  SELECT * FROM conversion_paths WHERE transaction_id IS DISTINCT FROM '(not set)'
+  SELECT * FROM {table} WHERE transaction_id IS DISTINCT FROM '(not set)'
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY website, ga_date, transaction_id ORDER BY row_seq) AS rn FROM kept
@@ -45,12 +45,14 @@ _BLANKED = {
     "med": "CASE WHEN medium_path = '/' THEN '' ELSE medium_path END",
     "cmp": "CASE WHEN campaign_path = '/' THEN '' ELSE campaign_path END",
     "direct": DIRECT_SQL,
+    "table": "conversion_paths",
 }
 _STRIPPED = {
     "src": "replace(source_path, '/', '')",
     "med": "replace(medium_path, '/', '')",
     "cmp": "replace(campaign_path, '/', '')",
     "direct": DIRECT_SQL,
+    "table": "conversion_paths",
 }
 
 # Each touch's weight as a numerator over a per-path denominator, in units of 0.00001.
@@ -366,6 +368,288 @@ SELECT source, raw_code, upper(rtrim(raw_code)) AS normalized, CAST(count(*) AS
   UNION ALL SELECT 'inmate_offenses', court FROM inmate_offenses
 ) GROUP BY 1, 2"""
 
+# ------------------------------------------------------------------ more attribution
+
+DROP_UNSET_TRANSACTIONS = "SELECT * FROM conversion_paths WHERE transaction_id IS DISTINCT FROM '(not set)'"
+
+BLANK_SLASHES = """
+SELECT CASE WHEN source_path = '/' THEN '' ELSE source_path END AS source_path,
+  CASE WHEN medium_path = '/' THEN '' ELSE medium_path END AS medium_path,
+  CASE WHEN campaign_path = '/' THEN '' ELSE campaign_path END AS campaign_path,
+  CASE WHEN transaction_id = '/' THEN '' ELSE transaction_id END AS transaction_id, website, ga_date, row_seq
+FROM conversion_paths"""
+
+_CONVERSION_TOUCHES = f"""
+conv AS (
+  SELECT DISTINCT ON (website, ga_date, row_seq) website, ga_date, row_seq,
+    string_split({_BLANKED['src']}, ' > ') AS s, string_split({_BLANKED['med']}, ' > ') AS m,
+    string_split({_BLANKED['cmp']}, ' > ') AS c
+  FROM conversion_paths
+),
+touches AS (
+  SELECT website, ga_date, row_seq, i, s[i] AS source, m[i] AS medium, c[i] AS campaign,
+    s[i] || '/' || m[i] || '/' || c[i] AS channel
+  FROM (SELECT *, unnest(generate_series(1, least(len(s), len(m), len(c)))) AS i FROM conv)
+)"""
+
+ZIP_PATHS = (
+    "WITH " + _CONVERSION_TOUCHES
+    + "\nSELECT website, ga_date, row_seq, CAST(i AS INTEGER) AS position, source, medium, campaign, channel FROM touches"
+)
+
+DROP_DIRECT = (
+    "WITH " + _CONVERSION_TOUCHES + f""",
+flagged AS (SELECT *, bool_or(channel <> {DIRECT_SQL}) OVER (PARTITION BY website, ga_date, row_seq) AS has_other FROM touches),
+kept_touches AS (SELECT * FROM flagged WHERE NOT has_other OR channel <> {DIRECT_SQL})
+SELECT website, ga_date, row_seq,
+  CAST(row_number() OVER (PARTITION BY website, ga_date, row_seq ORDER BY i) AS INTEGER) AS position, channel,
+  CAST(count(*) OVER (PARTITION BY website, ga_date, row_seq) AS INTEGER) AS n_touches
+FROM kept_touches"""
+)
+
+CREDIT_SUM_CHECK = (
+    "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + "," + _CHANNEL_UNITS
+    + """
+SELECT website, ga_date, transaction_id, CAST(count(*) AS INTEGER) AS n_channels,
+  CAST(CAST(sum(units) AS DECIMAL(18, 0)) / 100000 AS DECIMAL(10, 5)) AS share_sum,
+  CAST(CAST(sum(units) AS DECIMAL(18, 0)) / 100000 - 1 AS DECIMAL(10, 5)) AS off_by
+FROM units GROUP BY website, ga_date, tx_key, transaction_id"""
+)
+
+PATH_LENGTH_HISTOGRAM = (
+    "WITH " + _CREDITED_TOUCHES.format(**_BLANKED)
+    + """
+SELECT website, CAST(n AS INTEGER) AS n_touches, CAST(count(*) AS BIGINT) AS transactions
+FROM (SELECT DISTINCT website, ga_date, tx_key, n FROM numbered) GROUP BY 1, 2"""
+)
+
+TOP_CHANNELS_PER_SITE = (
+    "WITH totals AS (" + CHANNEL_CREDIT_TOTALS + """)
+SELECT website, CAST(r AS INTEGER) AS rank, source, medium, campaign, credited FROM (
+  SELECT *, row_number() OVER (PARTITION BY website ORDER BY credited DESC, source, medium, campaign) AS r FROM totals
+) WHERE r <= 10"""
+)
+
+_FLAT_PAGES = """
+pages AS (SELECT DISTINCT ON (view_id, ga_date, page) * FROM mcf_pages WHERE rows IS NOT NULL),
+offsets AS (
+  SELECT *, coalesce(sum(len(rows)) OVER (PARTITION BY view_id, ga_date ORDER BY page
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+  FROM pages
+),
+cells AS (SELECT view_id, ga_date, off, unnest(rows) AS cell, generate_subscripts(rows, 1) AS pos FROM offsets),
+page_rows AS (
+  SELECT view_id, ga_date, CAST(off + pos AS BIGINT) AS row_seq,
+    list_transform(cell[1].conversionPathValue, lambda x: x.nodeValue) AS source_nodes,
+    list_transform(cell[2].conversionPathValue, lambda x: x.nodeValue) AS medium_nodes,
+    list_transform(cell[3].conversionPathValue, lambda x: x.nodeValue) AS campaign_nodes,
+    cell[4].primitiveValue AS transaction_id, cell[5].primitiveValue AS conversion_value
+  FROM cells
+),
+flat AS (
+  SELECT view_id, ga_date, row_seq,
+    rtrim(coalesce(array_to_string(list_transform(source_nodes, lambda x: coalesce(x, '')), ' > '), ''), ' >') AS source_path,
+    rtrim(coalesce(array_to_string(list_transform(medium_nodes, lambda x: coalesce(x, '')), ' > '), ''), ' >') AS medium_path,
+    rtrim(coalesce(array_to_string(list_transform(campaign_nodes, lambda x: coalesce(x, '')), ' > '), ''), ' >') AS campaign_path,
+    transaction_id
+  FROM page_rows
+)"""
+
+PAGE_ROWS = "WITH " + _FLAT_PAGES + "\nSELECT * FROM page_rows"
+
+FLATTEN_PATHS = "WITH " + _FLAT_PAGES + "\nSELECT * FROM flat"
+
+_ETL_PATHS = _FLAT_PAGES + """,
+listed AS (SELECT DISTINCT view_id FROM (""" + READ_SITES.replace("WITH ", "WITH ", 1) + """)),
+site_paths AS (
+  SELECT source_path, medium_path, campaign_path, transaction_id, view_id AS website, ga_date, row_seq FROM flat
+  WHERE ga_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AND view_id IN (SELECT view_id FROM listed)
+)"""
+
+ATTRIBUTION_ETL = (
+    "WITH " + _ETL_PATHS + "," + _CREDITED_TOUCHES.format(**dict(_BLANKED, table="site_paths")) + "," + _CHANNEL_UNITS + ","
+    + _SITES + """
+SELECT u.ga_date, s.website, u.transaction_id,
+  split_part(u.channel, '/', 1) AS source, split_part(u.channel, '/', 2) AS medium, split_part(u.channel, '/', 3) AS campaign,
+  CAST(CAST(u.units AS DECIMAL(18, 0)) / 100000 AS DECIMAL(6, 5)) AS revenue_proportion
+FROM units u JOIN sites s ON s.view_id = u.website"""
+)
+
+# ------------------------------------------------------------------ more hold days
+
+FILL_OPEN_ENDS = f"""
+SELECT * REPLACE (coalesce(out_date, {AS_OF_SQL}) AS out_date, coalesce(billing_end_date, {AS_OF_SQL}) AS billing_end_date)
+FROM booking_offenses"""
+
+TRUNCATE_TO_DATE = f"""
+SELECT inmate_number, booking_number, offense_number, in_date, coalesce(out_date, {AS_OF_SQL}) AS out_date,
+  CAST(offense_date AS DATE) AS offense_date, date_of_dispo, CAST(sentence_start_date AS DATE) AS sentence_start_date,
+  CAST(sent_prj_cmp_dt AS DATE) AS sent_prj_cmp_dt, CAST(sentence_end_date AS DATE) AS sentence_end_date,
+  CAST(billing_start_date AS DATE) AS billing_start_date, CAST(coalesce(billing_end_date, {AS_OF_SQL}) AS DATE) AS billing_end_date
+FROM booking_offenses"""
+
+EXPAND_DAYS = "WITH " + _DAYS + "\nSELECT booking_number, offense_number, in_date, out_date, booking_day FROM expanded"
+
+CLEAN_NOTES = """
+SELECT booking_number, offense_number, replace(replace(offense_notes, chr(13), ' '), chr(10), ' ') AS offense_notes
+FROM booking_offenses"""
+
+FILTER_RECOGNIZANCE = (
+    "WITH " + _DAYS + f""",
+cleaned AS (SELECT * REPLACE (replace(replace(offense_notes, chr(13), ' '), chr(10), ' ') AS offense_notes) FROM days)
+SELECT * FROM cleaned
+WHERE NOT coalesce(regexp_matches(offense_notes, {_PR}), false)
+   OR booking_day BETWEEN CAST(billing_start_date AS DATE) AND CAST(billing_end_date AS DATE)"""
+)
+
+_IN_YEAR = "booking_day BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
+
+HOLD_COUNT_REPORT = (
+    "WITH holds AS (" + HOLD_DAYS + f"""),
+counts AS (
+  SELECT upper(rtrim(court_code)) AS k, count(*) AS hold_rows, count(DISTINCT (inmate_number, booking_day)) AS inmate_days,
+    count(DISTINCT inmate_number) AS inmates
+  FROM holds WHERE upper(rtrim(court_code)) IN ('SUPR', 'DIST') AND {_IN_YEAR} GROUP BY 1
+)
+SELECT t.code AS court_code, CAST(coalesce(hold_rows, 0) AS BIGINT) AS hold_rows,
+  CAST(coalesce(inmate_days, 0) AS BIGINT) AS inmate_days, CAST(coalesce(inmates, 0) AS BIGINT) AS inmates
+FROM (VALUES ('SUPR'), ('DIST')) t(code) LEFT JOIN counts ON counts.k = upper(rtrim(t.code))"""
+)
+
+HOLD_COUNTS_BY_REQUEST = (
+    "WITH holds AS (" + HOLD_DAYS + """),
+tokens AS (
+  SELECT DISTINCT request_id, upper(rtrim(t)) AS court_code, range_start, range_end
+  FROM (SELECT request_id, range_start, range_end, unnest(string_split(rtrim(courts), ',')) AS t FROM report_requests WHERE courts IS NOT NULL)
+  WHERE rtrim(t) <> ''
+)
+SELECT k.request_id, k.court_code, CAST(count(h.booking_day) AS BIGINT) AS hold_rows,
+  CAST(count(DISTINCT CASE WHEN h.booking_day IS NOT NULL THEN (h.inmate_number, h.booking_day) END) AS BIGINT) AS inmate_days,
+  CAST(count(DISTINCT h.inmate_number) AS BIGINT) AS inmates
+FROM tokens k LEFT JOIN holds h
+  ON upper(rtrim(h.court_code)) = k.court_code AND h.booking_day BETWEEN k.range_start AND k.range_end
+GROUP BY 1, 2"""
+)
+
+AVERAGE_DAILY_POPULATION = (
+    "WITH daily AS (" + DAILY_POPULATION_BY_COURT + """)
+SELECT court_code, month, CAST(total AS DOUBLE) / (date_diff('day', month, last_day(month)) + 1) AS avg_daily, peak FROM (
+  SELECT court_code, CAST(date_trunc('month', booking_day) AS DATE) AS month, sum(inmates) AS total,
+    CAST(max(inmates) AS BIGINT) AS peak
+  FROM daily GROUP BY 1, 2
+)"""
+)
+
+PEAK_POPULATION_DAY = (
+    "WITH daily AS (" + DAILY_POPULATION_BY_COURT + """)
+SELECT court_code, booking_day AS peak_day, inmates FROM (
+  SELECT *, row_number() OVER (PARTITION BY court_code ORDER BY inmates DESC, booking_day) AS r FROM daily
+) WHERE r = 1"""
+)
+
+HOLD_DAYS_PER_INMATE = (
+    "WITH holds AS (" + HOLD_DAYS + f""")
+SELECT inmate_number, upper(rtrim(court_code)) AS court_code, CAST(count(DISTINCT booking_day) AS BIGINT) AS held_days,
+  min(booking_day) AS first_day, max(booking_day) AS last_day
+FROM holds WHERE court_code IS NOT NULL AND {_IN_YEAR} GROUP BY 1, 2"""
+)
+
+RELEASED_DAYS_PER_BOOKING = (
+    "WITH " + _GAPS + f""",
+filled AS (SELECT *, coalesce(out_date, {AS_OF_SQL}) AS out_filled FROM booking_offenses),
+bdays AS (
+  SELECT DISTINCT f.booking_number, CAST(f.in_date AS DATE) + CAST(n.i AS INTEGER) AS d
+  FROM filled f JOIN range(0, 10000) n(i) ON CAST(f.in_date AS DATE) + CAST(n.i AS INTEGER) <= CAST(f.out_filled AS DATE)
+),
+released AS (
+  SELECT DISTINCT b.booking_number, b.d FROM bdays b JOIN gaps g ON b.booking_number = g.booking_number
+  WHERE b.d > g.credit_release_dt AND (g.next_credit_arrived IS NULL OR b.d < g.next_credit_arrived)
+),
+keys AS (SELECT DISTINCT booking_number FROM bdays WHERE booking_number IN (SELECT booking_number FROM gaps))
+SELECT k.booking_number, CAST(count(r.d) AS BIGINT) AS released_days FROM keys k LEFT JOIN released r USING (booking_number)
+GROUP BY 1"""
+)
+
+OPEN_CUSTODY = """
+SELECT booking_number, min(inmate_number) AS inmate_number, min(CASE WHEN out_date IS NULL THEN in_date END) AS first_in,
+  CAST(date_diff('day', CAST(min(CASE WHEN out_date IS NULL THEN in_date END) AS DATE), DATE '2026-01-15') + 1 AS INTEGER) AS days_held,
+  CAST(count(DISTINCT offense_number) AS BIGINT) AS offenses
+FROM booking_offenses GROUP BY 1 HAVING bool_or(out_date IS NULL)"""
+
+# ------------------------------------------------------------------ more roster
+
+LOCATION_FILTER = "SELECT * FROM inmate_offenses WHERE upper(rtrim(category1)) IN ('MAIN JAIL', 'WORK CENTER')"
+
+IS_ACTIVE_SENTENCE = f"""
+SELECT inmate_number, offense, court, disposition, scheduled_cmp_dt, coalesce({_ACTIVE}, false) AS is_active
+FROM inmate_offenses o"""
+
+IS_PENDING = f"SELECT inmate_number, offense, court, disposition, {_PENDING} AS is_pending FROM inmate_offenses o"
+
+ROSTER_COUNTS_BY_LOCATION = (
+    "WITH roster AS (" + EXCLUSIVE_ROSTER + """)
+SELECT upper(rtrim(category1)) AS category1, CAST(count(DISTINCT inmate_number) AS BIGINT) AS inmates,
+  CAST(count(*) AS BIGINT) AS offense_rows
+FROM roster GROUP BY 1"""
+)
+
+BLOCKED_INMATES = f"""
+SELECT o.inmate_number, list_sort(list(DISTINCT upper(rtrim(o.court)))) AS blocking_courts
+FROM inmate_offenses o
+WHERE o.inmate_number IS NOT NULL AND o.court IS NOT NULL AND upper(rtrim(o.court)) NOT IN ('SUPR', 'DIST')
+  AND ({_ACTIVE} OR {_PENDING})
+  AND EXISTS (
+    SELECT 1 FROM inmate_offenses a WHERE a.inmate_number = o.inmate_number
+      AND upper(rtrim(a.disposition)) = 'SENTENCED' AND a.scheduled_cmp_dt >= {AS_OF_SQL}
+      AND upper(rtrim(a.court)) IN ('SUPR', 'DIST'))
+GROUP BY 1"""
+
+CURRENT_POPULATION_BY_LOCATION = f"""
+WITH a AS (
+  SELECT inmate_number, bool_or(coalesce({_ACTIVE}, false)) AS act FROM inmate_offenses o
+  WHERE inmate_number IS NOT NULL GROUP BY 1
+)
+SELECT upper(rtrim(o.category1)) AS category1, CAST(count(DISTINCT o.inmate_number) AS BIGINT) AS inmates,
+  CAST(count(DISTINCT CASE WHEN a.act THEN o.inmate_number END) AS BIGINT) AS active_inmates
+FROM inmate_offenses o LEFT JOIN a USING (inmate_number) GROUP BY 1"""
+
+REQUEST_TOKEN_VALIDATION = (
+    "WITH tokens AS (" + SPLIT_TO_ROWS + """),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id, list, upper(rtrim(data)) ORDER BY id) AS rn FROM tokens),
+judged AS (
+  SELECT request_id, list, id, data,
+    CASE WHEN data IS NULL THEN 'null'
+         WHEN rtrim(data) = '' THEN 'empty'
+         WHEN data LIKE ' %' OR data LIKE '% ' THEN 'spaces'
+         WHEN length(data) > CASE WHEN list = 'courts' THEN 5 ELSE 17 END THEN 'too_long'
+         WHEN rn > 1 THEN 'repeated' END AS problem
+  FROM ranked
+)
+SELECT * FROM judged WHERE problem IS NOT NULL"""
+)
+
+_REQUEST_ACTIVE = f"(upper(rtrim(o.disposition)) = 'SENTENCED' AND o.scheduled_cmp_dt >= {AS_OF_SQL})"
+
+ROSTER_BY_REQUEST = f"""
+WITH ct AS (
+  SELECT request_id, upper(rtrim(t)) AS c
+  FROM (SELECT request_id, unnest(string_split(rtrim(courts), ',')) AS t FROM report_requests WHERE courts IS NOT NULL)
+),
+lt AS (
+  SELECT request_id, upper(rtrim(t)) AS c
+  FROM (SELECT request_id, unnest(string_split(rtrim(locations), ',')) AS t FROM report_requests WHERE locations IS NOT NULL)
+)
+SELECT q.request_id, r.* FROM report_requests q, inmate_offenses r
+WHERE r.inmate_number IS NOT NULL
+  AND EXISTS (SELECT 1 FROM lt WHERE lt.request_id = q.request_id AND lt.c = upper(rtrim(r.category1)))
+  AND EXISTS (
+    SELECT 1 FROM inmate_offenses o, ct WHERE o.inmate_number = r.inmate_number AND ct.request_id = q.request_id
+      AND {_REQUEST_ACTIVE} AND upper(rtrim(o.court)) = ct.c)
+  AND NOT EXISTS (
+    SELECT 1 FROM inmate_offenses o WHERE o.inmate_number = r.inmate_number AND o.court IS NOT NULL
+      AND ({_REQUEST_ACTIVE} OR {_PENDING})
+      AND NOT EXISTS (SELECT 1 FROM ct WHERE ct.request_id = q.request_id AND ct.c = upper(rtrim(o.court))))"""
+
 ORACLES: dict[str, str] = {
     "position_attribution": POSITION_ATTRIBUTION,
     "position_attribution_stripped": POSITION_ATTRIBUTION_STRIPPED,
@@ -403,4 +687,34 @@ ORACLES: dict[str, str] = {
     "split_to_rows": SPLIT_TO_ROWS,
     "inmate_court_summary": INMATE_COURT_SUMMARY,
     "court_code_variants": COURT_CODE_VARIANTS,
+    "drop_unset_transactions": DROP_UNSET_TRANSACTIONS,
+    "blank_slashes": BLANK_SLASHES,
+    "zip_paths": ZIP_PATHS,
+    "drop_direct": DROP_DIRECT,
+    "credit_sum_check": CREDIT_SUM_CHECK,
+    "path_length_histogram": PATH_LENGTH_HISTOGRAM,
+    "top_channels_per_site": TOP_CHANNELS_PER_SITE,
+    "page_rows": PAGE_ROWS,
+    "flatten_paths": FLATTEN_PATHS,
+    "attribution_etl": ATTRIBUTION_ETL,
+    "fill_open_ends": FILL_OPEN_ENDS,
+    "truncate_to_date": TRUNCATE_TO_DATE,
+    "expand_days": EXPAND_DAYS,
+    "clean_notes": CLEAN_NOTES,
+    "filter_recognizance": FILTER_RECOGNIZANCE,
+    "hold_count_report": HOLD_COUNT_REPORT,
+    "hold_counts_by_request": HOLD_COUNTS_BY_REQUEST,
+    "average_daily_population": AVERAGE_DAILY_POPULATION,
+    "peak_population_day": PEAK_POPULATION_DAY,
+    "hold_days_per_inmate": HOLD_DAYS_PER_INMATE,
+    "released_days_per_booking": RELEASED_DAYS_PER_BOOKING,
+    "open_custody": OPEN_CUSTODY,
+    "location_filter": LOCATION_FILTER,
+    "is_active_sentence": IS_ACTIVE_SENTENCE,
+    "is_pending": IS_PENDING,
+    "roster_counts_by_location": ROSTER_COUNTS_BY_LOCATION,
+    "blocked_inmates": BLOCKED_INMATES,
+    "current_population_by_location": CURRENT_POPULATION_BY_LOCATION,
+    "request_token_validation": REQUEST_TOKEN_VALIDATION,
+    "roster_by_request": ROSTER_BY_REQUEST,
 }

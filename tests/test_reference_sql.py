@@ -49,6 +49,36 @@ QUERIES = {
     "split_to_rows": R.split_to_rows,
     "inmate_court_summary": R.inmate_court_summary,
     "court_code_variants": R.court_code_variants,
+    "drop_unset_transactions": A.drop_unset_transactions,
+    "blank_slashes": A.blank_slashes,
+    "zip_paths": A.zip_paths,
+    "drop_direct": A.drop_direct_touches,
+    "credit_sum_check": A.credit_sum_check,
+    "path_length_histogram": A.path_length_histogram,
+    "top_channels_per_site": A.top_channels_per_site,
+    "page_rows": A.page_rows,
+    "flatten_paths": A.flatten_paths,
+    "attribution_etl": A.attribution_etl,
+    "fill_open_ends": H.fill_open_ends,
+    "truncate_to_date": H.truncate_to_date,
+    "expand_days": H.expand_days,
+    "clean_notes": H.clean_notes,
+    "filter_recognizance": H.filter_recognizance,
+    "hold_count_report": H.hold_count_report,
+    "hold_counts_by_request": H.hold_counts_by_request,
+    "average_daily_population": H.average_daily_population,
+    "peak_population_day": H.peak_population_day,
+    "hold_days_per_inmate": H.hold_days_per_inmate,
+    "released_days_per_booking": H.released_days_per_booking,
+    "open_custody": H.open_custody,
+    "location_filter": R.location_filter,
+    "is_active_sentence": R.is_active_sentence,
+    "is_pending": R.is_pending,
+    "roster_counts_by_location": R.roster_counts_by_location,
+    "blocked_inmates": R.blocked_inmates,
+    "current_population_by_location": R.current_population_by_location,
+    "request_token_validation": R.request_token_validation,
+    "roster_by_request": R.roster_by_request,
 }
 
 
