@@ -51,10 +51,18 @@ def sort_key(c: str) -> Column:
     return normalize_code(c).asc_nulls_first()
 
 
-def roster_order() -> list[Column]:
+def roster_order(tiebreak: Sequence[str] = ()) -> list[Column]:
     """Roster order: last, first and middle name (upper case, trailing spaces
-    removed, code point order), then inmate number; NULLs first at each level."""
-    return [sort_key("last_nm"), sort_key("first_nm"), sort_key("mid_nm"), F.col("inmate_number").asc_nulls_first()]
+    removed, code point order), then inmate number; NULLs first at each level.
+
+    Rows equal in those keys may come in any order; a hash of the ``tiebreak``
+    columns orders them, so that the range partitioning of the sort can split
+    a name or inmate holding a large share of the rows over several tasks.
+    """
+    order = [sort_key("last_nm"), sort_key("first_nm"), sort_key("mid_nm"), F.col("inmate_number").asc_nulls_first()]
+    if tiebreak:
+        order.append(F.xxhash64(*[F.col(c) for c in tiebreak]).asc())
+    return order
 
 
 def exclusive_roster(
@@ -72,7 +80,7 @@ def exclusive_roster(
     """
     rows = exclusive_inmates(offenses, courts, as_of).where(F.coalesce(in_list("category1", locations), F.lit(False)))
     rows = rows.select(*INMATE_OFFENSE_COLUMNS)
-    return rows.orderBy(*roster_order()) if sort else rows
+    return rows.orderBy(*roster_order(INMATE_OFFENSE_COLUMNS)) if sort else rows
 
 
 def roster_for_requests(offenses: DataFrame, court_tokens: DataFrame, location_tokens: DataFrame, as_of: dt.datetime) -> DataFrame:

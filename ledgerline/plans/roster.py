@@ -88,7 +88,7 @@ def location_filter(spark: SparkSession, data_dir: str, locations: str = LOCATIO
 def sort_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offense rows numbered in roster order (name, then inmate number)."""
     rows = _offenses(spark, data_dir).select("inmate_number", "last_nm", "first_nm", "mid_nm", "offense")
-    placed = with_positions(rows, ro.roster_order())
+    placed = with_positions(rows, ro.roster_order(rows.columns))
     return placed.select("position", "inmate_number", "last_nm", "first_nm", "mid_nm", "offense")
 
 
