@@ -95,13 +95,29 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
 def offense_spans(offenses: DataFrame, keys: Sequence[str], max_days: int = MAX_STAY_DAYS) -> DataFrame:
     """Distinct custody days of each group of identical ``keys`` as disjoint intervals.
 
-    Rows that agree on ``keys`` (every column but the booking time) share their
-    days; the union of their stays, each cut after ``max_days`` days, is exact
-    even when the cut makes the stays differ.
+    Rows that agree on ``keys`` (every column but the booking time, the end
+    included) share their days. A stay not cut by the day limit ends on the
+    shared end date, so the union of such stays is one interval from the
+    earliest start: a hash aggregate whose partial step merges copies before
+    the shuffle, so even a group of copies holding a large share of all rows
+    costs one row per task. Only stays longer than the limit (cut stays end on
+    different days) take the exact gaps-and-islands path, after their copies
+    are merged the same way.
     """
     first, last, valid = stay_bounds("in_date", "out_date", max_days)
-    stays = offenses.where(valid).select(*keys, first.alias("span_lo"), last.alias("span_hi"))
-    return merge_intervals(stays, keys, "span_lo", "span_hi")
+    cut = last < F.to_date(F.col("out_date"))
+    stays = offenses.where(valid).select(*keys, first.alias("span_lo"), last.alias("span_hi"), cut.alias("_cut"))
+    per_group = stays.groupBy(*keys).agg(
+        F.min(F.when(~F.col("_cut"), F.col("span_lo"))).alias("_full_lo"), F.max("_cut").alias("_any_cut")
+    )
+    end = F.to_date(F.col("out_date"))
+    plain = per_group.where(~F.col("_any_cut")).select(*keys, F.col("_full_lo").alias("span_lo"), end.alias("span_hi"))
+    uncut_part = per_group.where(F.col("_any_cut") & F.col("_full_lo").isNotNull()).select(
+        *keys, F.col("_full_lo").alias("span_lo"), end.alias("span_hi")
+    )
+    cut_part = stays.where(F.col("_cut")).select(*keys, "span_lo", "span_hi").distinct()
+    merged = merge_intervals(uncut_part.unionByName(cut_part), keys, "span_lo", "span_hi")
+    return plain.unionByName(merged)
 
 
 def with_neighbors(segments: DataFrame, as_of: dt.datetime) -> DataFrame:
