@@ -51,7 +51,7 @@ def run_resumable(
     ledger: str,
     start: dt.date = REPORT_START,
     end: dt.date = REPORT_END,
-    batch_days: int = 31,
+    batch_days: int = 92,
     max_batches: int | None = None,
 ) -> int:
     """Processes unfinished site-days of [start, end]; returns the batches run.
