@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` rebalanced for a partitioned write: adaptive execution gathers
+    each partition value into few tasks and splits oversized ones, so the write
+    makes neither one file per task and value nor one huge file for a hot
+    value. Unpartitioned writes keep their partitioning (no extra shuffle)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Replaces the table's whole contents with ``df``.
 
     ``sort_by`` orders rows within each written file only (no global sort).
     """
+    df = balanced(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
@@ -30,7 +39,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), s
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Appends ``df`` to the table; a rerun appends its rows again."""
-    writer = df.write.mode("append")
+    writer = balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -43,7 +52,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     retried after any failure.
     """
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
