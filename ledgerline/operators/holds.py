@@ -2,10 +2,9 @@
 
 A day row counts when (a) it was not spent out on temporary release, (b) for
 offenses released on personal recognizance, it lies in the billing period,
-and (c) it lies in one of the date ranges its disposition allows. All tests
-are per day, so they are applied as one filter right after the days are
-generated; before that, each span is clipped to the smallest interval that can
-hold an eligible day, so no day outside every allowed range is ever made.
+and (c) it lies in one of the date ranges its disposition allows. Every test
+is turned into intervals per offense row, so only eligible days are ever
+generated: no day row is made and then dropped.
 """
 
 from __future__ import annotations
@@ -36,10 +35,12 @@ def disposition_ranges(guard_sentenced: bool = False) -> list[tuple[Column, Colu
     2b. any disposition, NULL included: offense date to disposition date (else
         sentence start); with ``guard_sentenced`` only for sentenced offenses;
     3. any other non-NULL disposition: offense date to disposition date.
+
+    A bound that is NULL admits no day.
     """
     disp = F.col("disposition")
     blank = disp.isNotNull() & (F.rtrim(disp) == F.lit(""))
-    sentenced = normalize_code(disp) == F.lit(SENTENCED_CODE)
+    sentenced = F.coalesce(normalize_code(disp) == F.lit(SENTENCED_CODE), F.lit(False))
     other = disp.isNotNull() & ~blank & ~sentenced
     case_2b = sentenced if guard_sentenced else F.lit(True)
     return [
@@ -50,30 +51,26 @@ def disposition_ranges(guard_sentenced: bool = False) -> list[tuple[Column, Colu
     ]
 
 
-def disposition_allows(day: Column, guard_sentenced: bool = False) -> Column:
-    """True when ``day`` lies in a range its disposition allows (NULL bounds fail)."""
-    tests = [F.coalesce(applies & day.between(lo, hi), F.lit(False)) for applies, lo, hi in disposition_ranges(guard_sentenced)]
-    out = tests[0]
-    for t in tests[1:]:
-        out = out | t
-    return out
-
+def disposition_intervals(guard_sentenced: bool = False) -> tuple[tuple[Column, Column], tuple[Column, Column]]:
+    """The four cases as two intervals per offense whose union is exactly the
+    allowed days (NULL bounds where none applies).
 
-def disposition_hull(guard_sentenced: bool = False) -> tuple[Column, Column]:
-    """Smallest interval holding every day some disposition case allows."""
-    los, his = [], []
-    for applies, lo, hi in disposition_ranges(guard_sentenced):
-        ok = F.coalesce(applies, F.lit(False)) & lo.isNotNull() & hi.isNotNull() & (lo <= hi)
-        los.append(F.when(ok, lo))
-        his.append(F.when(ok, hi))
-    return F.least(*los), F.greatest(*his)
+    Cases 1 and 2a never apply together (blank against sentenced). Without the
+    guard, case 2b applies to every row and contains case 3 (same start, and the
+    same end whenever case 3 has one); with it, 2b and 3 never apply together.
+    So the first interval is case 1 or 2a and the second case 2b or 3.
+    """
+    c1, c2a, c2b, c3 = disposition_ranges(guard_sentenced)
 
+    def pick(*cases):
+        lo = hi = None
+        for applies, a, b in cases:
+            lo = F.when(applies, a) if lo is None else lo.when(applies, a)
+            hi = F.when(applies, b) if hi is None else hi.when(applies, b)
+        return lo, hi
 
-def recognizance_allows(day: Column, is_pr: Column) -> Column:
-    """Days of an offense released on recognizance must lie in the billing period
-    (a NULL billing start drops them); other offenses pass."""
-    in_billing = F.coalesce(day.between(_date("billing_start_date"), _date("billing_end_date")), F.lit(False))
-    return F.when(F.coalesce(is_pr, F.lit(False)), in_billing).otherwise(F.lit(True))
+    second = pick(c2b, c3) if guard_sentenced else (c2b[1], c2b[2])
+    return pick(c1, c2a), second
 
 
 def offense_day_spans(offenses: DataFrame, as_of: dt.datetime = AS_OF, max_days: int = MAX_STAY_DAYS) -> DataFrame:
@@ -102,33 +99,46 @@ def eligible_days(
     """Day rows of ``spans`` that pass the chosen tests; notes are cleaned when
     the recognizance test runs.
 
-    Each span is first clipped to the report range, the billing period of a
-    recognizance offense and the hull of its disposition ranges; the exact
-    tests then run once per generated day.
+    The tests become intervals before any day exists: each span is capped by
+    the report range and, for a recognizance offense, its billing period, then
+    intersected with the two disposition intervals. Their union is cut into at
+    most three disjoint pieces (the first interval, and the parts of the second
+    before and after it), and only the days of those pieces are generated, so
+    no day is tested or dropped afterwards.
     """
     out = spans
-    is_pr = None
+    cap_lo, cap_hi = F.col("span_lo"), F.col("span_hi")
     if recognizance:
         out = out.withColumn("offense_notes", clean_notes("offense_notes"))
-        is_pr = mentions_recognizance("offense_notes", bare_token)
-        out = out.withColumn("_is_pr", F.coalesce(is_pr, F.lit(False)))
+        out = out.withColumn("_is_pr", F.coalesce(mentions_recognizance("offense_notes", bare_token), F.lit(False)))
         pr = F.col("_is_pr")
-        out = iv.clip(out.where(~pr | _date("billing_start_date").isNotNull()),
-                      F.when(pr, _date("billing_start_date")).otherwise(F.col("span_lo")),
-                      F.when(pr, _date("billing_end_date")).otherwise(F.col("span_hi")))
-    if disposition:
-        lo, hi = disposition_hull(guard_sentenced)
-        out = iv.clip(out, lo, hi)
+        out = out.where(~pr | _date("billing_start_date").isNotNull())
+        cap_lo = F.when(pr, F.greatest(cap_lo, _date("billing_start_date"))).otherwise(cap_lo)
+        cap_hi = F.when(pr, F.least(cap_hi, _date("billing_end_date"))).otherwise(cap_hi)
     if day_range is not None:
-        out = iv.clip(out, F.lit(day_range[0]), F.lit(day_range[1]))
-    days = iv.explode_days(out, "span_lo", "span_hi")
-    day = F.col("booking_day")
-    keep = F.lit(True)
-    if recognizance:
-        keep = keep & recognizance_allows(day, F.col("_is_pr"))
-    if disposition:
-        keep = keep & disposition_allows(day, guard_sentenced)
-    return days.where(keep).select(*HOLD_DAY_COLUMNS)
+        cap_lo = F.greatest(cap_lo, F.lit(day_range[0]))
+        cap_hi = F.least(cap_hi, F.lit(day_range[1]))
+    out = out.withColumns({"_cap_lo": cap_lo, "_cap_hi": cap_hi})
+    if not disposition:
+        return iv.explode_pieces(out, [(F.col("_cap_lo"), F.col("_cap_hi"))]).select(*HOLD_DAY_COLUMNS)
+    (a_lo, a_hi), (b_lo, b_hi) = disposition_intervals(guard_sentenced)
+    lo, hi = F.col("_cap_lo"), F.col("_cap_hi")
+
+    def capped(x_lo, x_hi):
+        ok = x_lo.isNotNull() & x_hi.isNotNull()
+        return F.when(ok, F.greatest(x_lo, lo)), F.when(ok, F.least(x_hi, hi))
+
+    a1, a2 = capped(a_lo, a_hi)
+    b1, b2 = capped(b_lo, b_hi)
+    out = out.withColumns({"_a_lo": a1, "_a_hi": a2, "_b_lo": b1, "_b_hi": b2})
+    a_lo, a_hi, b_lo, b_hi = (F.col(c) for c in ("_a_lo", "_a_hi", "_b_lo", "_b_hi"))
+    has_a = F.coalesce(a_lo <= a_hi, F.lit(False))
+    pieces = [
+        (a_lo, a_hi),
+        (b_lo, F.when(has_a, F.least(b_hi, F.date_sub(a_lo, 1))).otherwise(b_hi)),
+        (F.when(has_a, F.greatest(b_lo, F.date_add(a_hi, 1))), b_hi),
+    ]
+    return iv.explode_pieces(out, pieces).select(*HOLD_DAY_COLUMNS)
 
 
 def hold_days(

@@ -69,6 +69,20 @@ def explode_days(df: DataFrame, lo: str, hi: str, day: str = "booking_day") -> D
     return df.withColumn(day, F.explode(F.sequence(F.col(lo), F.col(hi)))).drop(lo, hi)
 
 
+def piece_days(lo: Column, hi: Column) -> Column:
+    """The days of [lo, hi] as an array; empty when a bound is NULL or lo > hi."""
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+
+
+def explode_pieces(df: DataFrame, pieces: list[tuple[Column, Column]], day: str = "booking_day") -> DataFrame:
+    """One row per day of each (lo, hi) piece; pieces must be disjoint.
+
+    The pieces' days are concatenated into one array and exploded once, so a
+    row is copied only for the days it really has."""
+    days = F.concat(*[piece_days(lo, hi) for lo, hi in pieces]) if len(pieces) > 1 else piece_days(*pieces[0])
+    return df.withColumn(day, F.explode(days))
+
+
 def expand_days(df: DataFrame, start: str, end: str, max_days: int = MAX_STAY_DAYS, day: str = "booking_day") -> DataFrame:
     """One row per calendar day of each row's stay (repeated rows repeat)."""
     first, last, valid = stay_bounds(start, end, max_days)
