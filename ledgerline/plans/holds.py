@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_notes as clean_notes_col
-from ledgerline.functions.text import in_list, mentions_recognizance as pr_col, normalize_code, split_list
+from ledgerline.functions.text import mentions_recognizance as pr_col, normalize_code, split_list
 from ledgerline.operators import holds as hd
 from ledgerline.operators import intervals as iv
 from ledgerline.operators.tokens import request_tokens
@@ -25,7 +25,6 @@ from ledgerline.sources import sinks
 from ledgerline.sources.tables import load
 
 BOOKING_COLUMNS = [f.name for f in BOOKING_OFFENSES.fields]
-REPORT_RANGE = (REPORT_START, REPORT_END)
 
 
 def _offenses(spark: SparkSession, data_dir: str) -> DataFrame:
