@@ -186,6 +186,28 @@ def daily_channel_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_channel_credits_of(_credits(spark, data_dir))
 
 
+def weekly_channel_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited conversions per week (starting Monday), site and channel, with the
+    previous calendar week's figure and the change from it (NULL when the
+    channel had no credits that week), for spotting campaign shifts.
+
+    The weekly totals are small (one row per channel and week); the window over
+    a channel's weeks runs on them, not on credit rows.
+    """
+    credits = _credits(spark, data_dir).withColumn("week", F.to_date(F.date_trunc("week", F.col("ga_date"))))
+    weekly = credits.groupBy("week", "website", *CHANNEL).agg(
+        _sum_credit().alias("credited"), F.count("*").alias("credit_rows")
+    )
+    w = Window.partitionBy("website", *CHANNEL).orderBy("week")
+    prior_week = F.lag("week").over(w)
+    prior = F.when(F.date_add(prior_week, 7) == F.col("week"), F.lag("credited").over(w))
+    framed = weekly.withColumn("previous", prior.cast("decimal(18,5)"))
+    return framed.select(
+        "week", "website", *CHANNEL, "credited", "credit_rows", "previous",
+        (F.col("credited") - F.col("previous")).cast("decimal(18,5)").alias("change"),
+    )
+
+
 def top_channels_per_site(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` channels with the most credited conversions on each site."""
     totals = channel_credit_totals(spark, data_dir)

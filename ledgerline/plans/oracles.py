@@ -475,6 +475,19 @@ SELECT u.ga_date, s.website, u.transaction_id,
 FROM units u JOIN sites s ON s.view_id = u.website"""
 )
 
+WEEKLY_CHANNEL_CREDITS = (
+    "WITH credits AS (" + POSITION_ATTRIBUTION + """),
+weekly AS (
+  SELECT CAST(date_trunc('week', ga_date) AS DATE) AS week, website, source, medium, campaign,
+    CAST(sum(revenue_proportion) AS DECIMAL(18, 5)) AS credited, CAST(count(*) AS BIGINT) AS credit_rows
+  FROM credits GROUP BY ALL
+)
+SELECT w.*, p.credited AS previous, CAST(w.credited - p.credited AS DECIMAL(18, 5)) AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.website = w.website AND p.source = w.source AND p.medium = w.medium AND p.campaign = w.campaign
+  AND p.week = w.week - INTERVAL 7 DAY"""
+)
+
 # ------------------------------------------------------------------ more hold days
 
 FILL_OPEN_ENDS = f"""
@@ -717,4 +730,5 @@ ORACLES: dict[str, str] = {
     "current_population_by_location": CURRENT_POPULATION_BY_LOCATION,
     "request_token_validation": REQUEST_TOKEN_VALIDATION,
     "roster_by_request": ROSTER_BY_REQUEST,
+    "weekly_channel_credits": WEEKLY_CHANNEL_CREDITS,
 }

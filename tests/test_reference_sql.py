@@ -79,6 +79,7 @@ QUERIES = {
     "current_population_by_location": R.current_population_by_location,
     "request_token_validation": R.request_token_validation,
     "roster_by_request": R.roster_by_request,
+    "weekly_channel_credits": A.weekly_channel_credits,
 }
 
 
