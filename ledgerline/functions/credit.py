@@ -41,19 +41,19 @@ def touch_weight(position: Column, n: Column, w: PositionWeights = DEFAULT_WEIGH
 
     One touch takes everything; with two, the middle share is split between
     first and last in their ratio; otherwise each middle touch gets
-    middle / (n - 2).
+    middle / (n - 2). Computed as (units / divisor) / 100000 from integers, so
+    the double is the correctly rounded value of the exact fraction.
     """
-    one = float(UNITS_PER_ONE)
-    two_first = w.first / (w.first + w.last)
-    two_last = w.last / (w.first + w.last)
-    middle_each = F.lit(w.middle / one) / (n - 2).cast("double")
-    return (
-        F.when(n == 1, F.lit(1.0))
-        .when(n == 2, F.when(position == 1, F.lit(two_first)).otherwise(F.lit(two_last)))
-        .when(position == 1, F.lit(w.first / one))
-        .when(position == n, F.lit(w.last / one))
-        .otherwise(middle_each)
+    first_two = F.lit(float(w.first * UNITS_PER_ONE)) / F.lit(float(w.first + w.last))
+    last_two = F.lit(float(w.last * UNITS_PER_ONE)) / F.lit(float(w.first + w.last))
+    units = (
+        F.when(n == 1, F.lit(float(UNITS_PER_ONE)))
+        .when(n == 2, F.when(position == 1, first_two).otherwise(last_two))
+        .when(position == 1, F.lit(float(w.first)))
+        .when(position == n, F.lit(float(w.last)))
+        .otherwise(F.lit(float(w.middle)) / (n - 2).cast("double"))
     )
+    return units / F.lit(float(UNITS_PER_ONE))
 
 
 def _fraction(first: Column, last: Column, middles: Column, n: Column, w: PositionWeights):
@@ -70,9 +70,11 @@ def _fraction(first: Column, last: Column, middles: Column, n: Column, w: Positi
 
 def channel_share(first: Column, last: Column, middles: Column, n: Column, w: PositionWeights = DEFAULT_WEIGHTS) -> Column:
     """Unrounded share (DOUBLE) of a channel holding the first touch (``first``),
-    the last touch (``last``) and ``middles`` middle touches of an n-touch path."""
+    the last touch (``last``) and ``middles`` middle touches of an n-touch path:
+    the exact fraction's numerator over its denominator, then / 100000."""
     base, num, den = _fraction(first, last, middles, n, w)
-    return (base.cast("double") + num.cast("double") / den.cast("double")) / F.lit(float(UNITS_PER_ONE))
+    total = base * den + num
+    return total.cast("double") / den.cast("double") / F.lit(float(UNITS_PER_ONE))
 
 
 def credit_units(first: Column, last: Column, middles: Column, n: Column, w: PositionWeights = DEFAULT_WEIGHTS) -> Column:
