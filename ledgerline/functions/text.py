@@ -30,7 +30,7 @@ def normalize_code(c: str | Column) -> Column:
 
 
 def normalize_value(value: str | None) -> str | None:
-    """The same normal form for a value given on the driver."""
+    """The same normal form for a value given on the Spark driver (a parameter)."""
     return None if value is None else value.rstrip(" ").upper()
 
 
@@ -59,7 +59,7 @@ def split_tokens(c: str | Column, delimiter: str = ",") -> Column:
 
 
 def split_list(text: str | None, delimiter: str = ",") -> list[str | None]:
-    """Tokens of a parameter list given on the driver, by the rules of ``split_tokens``."""
+    """Tokens of a parameter list given on the Spark driver, by the rules of ``split_tokens``."""
     if text is None:
         return [None]
     if delimiter != " ":

@@ -629,7 +629,7 @@ FROM inmate_offenses o LEFT JOIN a USING (inmate_number) GROUP BY 1"""
 REQUEST_TOKEN_VALIDATION = (
     "WITH tokens AS (" + SPLIT_TO_ROWS + """),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id, list, upper(rtrim(data)) ORDER BY id) AS rn FROM tokens),
-judged AS (
+flagged AS (
   SELECT request_id, list, id, data,
     CASE WHEN data IS NULL THEN 'null'
          WHEN rtrim(data) = '' THEN 'empty'
@@ -638,7 +638,7 @@ judged AS (
          WHEN rn > 1 THEN 'repeated' END AS problem
   FROM ranked
 )
-SELECT * FROM judged WHERE problem IS NOT NULL"""
+SELECT * FROM flagged WHERE problem IS NOT NULL"""
 )
 
 _REQUEST_ACTIVE = f"(upper(rtrim(o.disposition)) = 'SENTENCED' AND o.scheduled_cmp_dt >= {AS_OF_SQL})"

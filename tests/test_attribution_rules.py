@@ -12,6 +12,8 @@ from ledgerline.schemas import CONVERSION_PATHS
 from ledgerline.sources.pages import flatten_paths, page_rows
 from ledgerline.schemas import MCF_PAGES
 
+# The paths, sites and transaction ids in this file are made up for the tests.
+
 DAY = dt.date(2025, 3, 1)
 A, B, C, E = ("a", "x", "1"), ("b", "y", "2"), ("c", "z", "3"), ("e", "w", "5")
 D = ("(direct)", "(none)", "(unavailable)")

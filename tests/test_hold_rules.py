@@ -12,6 +12,8 @@ from ledgerline.operators import holds as hd
 from ledgerline.operators import intervals as iv
 from ledgerline.schemas import BOOKING_OFFENSES, CUSTODY_SEGMENTS
 
+# The custody rows and notes in this file are made up for the tests.
+
 AS_OF = dt.datetime(2016, 2, 10, 12, 0)
 
 

@@ -12,6 +12,8 @@ from ledgerline.operators.ordering import with_positions
 from ledgerline.operators.tokens import request_tokens, split_to_rows
 from ledgerline.schemas import INMATE_OFFENSES, REPORT_REQUESTS
 
+# The inmate rows in this file are made up for the tests.
+
 AS_OF = dt.datetime(2016, 2, 10, 12, 0)
 ACTIVE = ("Sentenced", dt.datetime(2016, 6, 1))
 SERVED = ("Sentenced", dt.datetime(2016, 1, 1))

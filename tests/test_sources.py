@@ -11,6 +11,8 @@ from ledgerline.sources import sinks
 from ledgerline.sources.pages import flatten_paths, page_rows, read_pages
 from ledgerline.sources.sites import parse_site_lines, read_site_lines, site_day_grid
 
+# The site list and saved page in this file are made up for the tests.
+
 
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="ledgerline-src-")
@@ -38,7 +40,7 @@ def test_saved_page_as_json_lines(spark):
     page = {
         "totalResults": 1,
         "rows": [[
-            {"conversionPathValue": [{"nodeValue": "google"}, {"nodeValue": "bing"}]},
+            {"conversionPathValue": [{"nodeValue": "searchly"}, {"nodeValue": "findr"}]},
             {"conversionPathValue": [{"nodeValue": "cpc"}, {"nodeValue": "organic"}]},
             {"conversionPathValue": [{"nodeValue": "brand"}, {"nodeValue": "spring"}]},
             {"primitiveValue": "T1"},
@@ -50,7 +52,7 @@ def test_saved_page_as_json_lines(spark):
         fh.write(json.dumps(page) + "\n")
     rows = flatten_paths(page_rows(read_pages(spark, folder, fmt="json"))).collect()
     assert [(r.row_seq, r.source_path, r.medium_path, r.campaign_path, r.transaction_id) for r in rows] == [
-        (1, "google > bing", "cpc > organic", "brand > spring", "T1")
+        (1, "searchly > findr", "cpc > organic", "brand > spring", "T1")
     ]
 
 
