@@ -69,3 +69,17 @@ def test_snapshot_append_and_partition_replace(spark):
     sinks.replace_partitions(spark.createDataFrame([(1, "z")], "k int, v string"), path, ["k"])
     assert spark.read.parquet(path).count() == 2
     assert sinks.table_exists(spark, path) and not sinks.table_exists(spark, path + "-missing")
+
+
+def test_saved_pages_in_partition_folders(spark):
+    root = scratch()
+    for view, day, page, tid in [("1", "2019-04-01", 0, "A"), ("1", "2019-04-01", 1, "B"), ("2", "2019-04-02", 0, "C")]:
+        folder = os.path.join(root, f"view_id={view}", f"ga_date={day}", f"page={page}")
+        os.makedirs(folder)
+        cells = [{"conversionPathValue": [{"nodeValue": "s"}]}, {"conversionPathValue": [{"nodeValue": "m"}]},
+                 {"conversionPathValue": [{"nodeValue": "c"}]}, {"primitiveValue": tid}, {"primitiveValue": "1"}]
+        with open(os.path.join(folder, "part.json"), "w") as fh:
+            fh.write(json.dumps({"totalResults": 1, "rows": [cells]}) + "\n")
+    rows = page_rows(read_pages(spark, root, fmt="json")).collect()
+    got = sorted((r.view_id, r.ga_date, r.row_seq, r.transaction_id) for r in rows)
+    assert got == [("1", dt.date(2019, 4, 1), 1, "A"), ("1", dt.date(2019, 4, 1), 2, "B"), ("2", dt.date(2019, 4, 2), 1, "C")]
