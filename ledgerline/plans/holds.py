@@ -164,10 +164,10 @@ def merge_hold_days(
     """
     fresh = sinks.with_bucket(hd.hold_days(new_extract, segments, as_of), "booking_number", buckets)
     touched = sinks.with_bucket(new_extract.select("booking_number").distinct(), "booking_number", buckets)
-    old = spark.read.parquet(target)
-    kept = old.join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
-        touched.select("booking_number"), "booking_number", "left_anti"
-    )
+    # At most ``buckets`` values: they prune the table's partitions by value.
+    hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    old = spark.read.parquet(target).where(F.col("bucket").isin(hit))
+    kept = old.join(touched.select("booking_number"), "booking_number", "left_anti")
     merged = kept.select(*HOLD_DAY_COLUMNS, "bucket").unionByName(fresh.select(*HOLD_DAY_COLUMNS, "bucket"))
     staged = new_table_path(spark, "hold_days_merge")
     merged.write.mode("overwrite").parquet(staged)

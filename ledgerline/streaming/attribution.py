@@ -59,11 +59,15 @@ class CreditRefresher:
         if touched.isEmpty():
             return
         sinks.append_rows(fresh, self.store, partition_by=["ga_date"])
-        stored = spark.read.schema(MCF_PAGES).parquet(self.store).join(touched, SITE_DAY, "left_semi")
+        # The days a batch touches lie in the report range (at most one value per
+        # calendar day), so they prune the store's and the credit table's day
+        # partitions by value instead of scanning all of them.
+        days = sorted(r["ga_date"] for r in touched.select("ga_date").distinct().collect())
+        on_days = F.col("ga_date").isin(days)
+        stored = spark.read.schema(MCF_PAGES).parquet(self.store).where(on_days).join(touched, SITE_DAY, "left_semi")
         credits = credits_from_pages(stored, self.sites, self.start, self.end, keep_view_id=True)
         sinks.replace_partitions(credits, self.credits, ["ga_date", "view_id"])
-        days = touched.select("ga_date").distinct()
-        day_rows = spark.read.parquet(self.credits).join(days, "ga_date", "left_semi")
+        day_rows = spark.read.parquet(self.credits).where(on_days)
         sinks.replace_partitions(daily_channel_credits_of(day_rows), self.daily, ["ga_date"])
 
 
