@@ -731,4 +731,5 @@ ORACLES: dict[str, str] = {
     "request_token_validation": REQUEST_TOKEN_VALIDATION,
     "roster_by_request": ROSTER_BY_REQUEST,
     "weekly_channel_credits": WEEKLY_CHANNEL_CREDITS,
+    "attribution_etl_resume": ATTRIBUTION_ETL,
 }
