@@ -138,20 +138,30 @@ def with_neighbors(segments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each segment with the previous segment's release and the next segment's
     arrival in its booking, ordered by arrival, release and type (NULLs first).
 
-    Open releases are ``as_of``. A NULL booking has no neighbours.
+    Open releases are ``as_of``. A NULL booking has no neighbours. Identical
+    segments are each other's neighbours; they are counted map-side first, so
+    the ordering window runs over distinct segments and a large group of copies
+    costs one row, then the copies are restored with their neighbours.
     """
     filled = fill_open_ends(segments, ["credit_release_dt"], as_of)
+    cols = ["booking_number", "credit_arrive_dt", "credit_release_dt", "release_type"]
+    counted = filled.groupBy(*cols).agg(F.count("*").alias("_copies"))
     w = Window.partitionBy("booking_number").orderBy(
         F.col("credit_arrive_dt").asc_nulls_first(),
         F.col("credit_release_dt").asc_nulls_first(),
         F.col("release_type").asc_nulls_first(),
     )
+    framed = counted.withColumns(
+        {"_prev": F.lag("credit_release_dt").over(w), "_next": F.lead("credit_arrive_dt").over(w)}
+    )
+    copies = framed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     keyed = F.col("booking_number").isNotNull()
-    return filled.withColumns(
-        {
-            "previous_credit_released": F.when(keyed, F.lag("credit_release_dt").over(w)),
-            "next_credit_arrived": F.when(keyed, F.lead("credit_arrive_dt").over(w)),
-        }
+    first_copy = F.col("_copy") == 1
+    last_copy = F.col("_copy") == F.col("_copies")
+    return copies.select(
+        *cols,
+        F.when(keyed, F.when(first_copy, F.col("_prev")).otherwise(F.col("credit_release_dt"))).alias("previous_credit_released"),
+        F.when(keyed, F.when(last_copy, F.col("_next")).otherwise(F.col("credit_arrive_dt"))).alias("next_credit_arrived"),
     )
 
 
