@@ -95,11 +95,12 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
     non-adjacent intervals (NULL keys group together).
 
     Gaps-and-islands: ordered by start, an interval opens a new island when it
-    begins after the day following the furthest end seen so far. The window and
-    the final grouping share one shuffle on ``keys``.
+    begins after the day following the furthest end seen so far. Repeated
+    intervals are dropped map-side first (a union ignores them); the window
+    and the final grouping share one shuffle on ``keys``.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(lo), F.col(hi))
-    reached = df.withColumn("_reach", F.max(F.col(hi)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    reached = df.select(*keys, lo, hi).distinct().withColumn("_reach", F.max(F.col(hi)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     reach = F.col("_reach")
     flagged = reached.withColumn("_opens", F.when(reach.isNull() | (F.col(lo) > F.date_add(reach, 1)), 1).otherwise(0))
     numbered = flagged.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -129,7 +130,7 @@ def offense_spans(offenses: DataFrame, keys: Sequence[str], max_days: int = MAX_
     uncut_part = per_group.where(F.col("_any_cut") & F.col("_full_lo").isNotNull()).select(
         *keys, F.col("_full_lo").alias("span_lo"), end.alias("span_hi")
     )
-    cut_part = stays.where(F.col("_cut")).select(*keys, "span_lo", "span_hi").distinct()
+    cut_part = stays.where(F.col("_cut")).select(*keys, "span_lo", "span_hi")
     merged = merge_intervals(uncut_part.unionByName(cut_part), keys, "span_lo", "span_hi")
     return plain.unionByName(merged)
 
