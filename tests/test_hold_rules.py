@@ -189,3 +189,25 @@ def test_hold_days_casts_and_repeats(spark):
     counts = days_of(out)
     # Two gaps: held days appear twice, released days once.
     assert counts[1] == 2 and counts[4] == 1 and counts[8] == 1 and counts[9] == 2 and 10 not in counts
+
+
+def test_copied_segments_are_each_others_neighbours(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    segs = [
+        segment(1, jan(1), jan(3), "Temporary Release"),
+        segment(1, jan(1), jan(3), "Temporary Release"),
+        segment(1, jan(1), jan(3), "Temporary Release"),
+        segment(1, jan(5), jan(6), "Court Appearance"),
+        segment(1, jan(5), jan(6), "Court Appearance"),
+        segment(1, jan(8), None, "Final Release"),
+    ]
+    df = spark.createDataFrame(segs, CUSTODY_SEGMENTS)
+    got = Counter(tuple(r) for r in iv.with_neighbors(df, AS_OF).collect())
+    filled = iv.fill_open_ends(df, ["credit_release_dt"], AS_OF)
+    w = Window.partitionBy("booking_number").orderBy("credit_arrive_dt", "credit_release_dt", "release_type")
+    plain = filled.select(
+        "*", F.lag("credit_release_dt").over(w).alias("p"), F.lead("credit_arrive_dt").over(w).alias("n")
+    )
+    assert got == Counter(tuple(r) for r in plain.collect())
