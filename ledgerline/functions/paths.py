@@ -19,7 +19,7 @@ def path_string(nodes: str | Column) -> Column:
     list is taken as empty and a NULL node as ''.
     """
     joined = F.array_join(F.coalesce(col_of(nodes), F.array().cast("array<string>")), NODE_SEPARATOR, "")
-    return F.regexp_replace(joined, r"[ >]+\z", "")
+    return F.rtrim(joined, F.lit(" >"))
 
 
 def blank_slash(c: str | Column) -> Column:
