@@ -251,16 +251,6 @@ def exclude_gaps_merged(spans: DataFrame, gaps: DataFrame) -> DataFrame:
     return _pieces(joined, F.array(piece)).drop("_held_lo", "_held_hi")
 
 
-def clip(spans: DataFrame, lo: Column | None, hi: Column | None) -> DataFrame:
-    """Narrows each span to [lo, hi] (a NULL bound drops the span); empty spans go."""
-    out = spans
-    if lo is not None:
-        out = out.withColumn("span_lo", F.greatest(F.col("span_lo"), lo)).where(lo.isNotNull())
-    if hi is not None:
-        out = out.withColumn("span_hi", F.least(F.col("span_hi"), hi)).where(hi.isNotNull())
-    return out.where(F.col("span_lo") <= F.col("span_hi"))
-
-
 def interval_days(lo: Column, hi: Column) -> Column:
     """Number of days of [lo, hi], both included."""
     return (F.datediff(hi, lo) + 1).cast("long")
