@@ -218,7 +218,7 @@ class Page:
 
     def text(self, text: str) -> None:
         top = self.open[-1]
-        if text and not top.unseen:
+        if text and top.shown and not top.unseen:
             top.flow.add(unescape(text), top.as_is)
 
     def result(self) -> str:
