@@ -73,6 +73,21 @@ def may_be_similar(bits_a: Column, bits_b: Column, percent: int) -> Column:
     return sum((F.bit_count(bits_a[i].bitwiseXOR(bits_b[i])) for i in range(COORDINATES // 64)), F.lit(0)) <= limit
 
 
+def similar_sets(a: Column, b: Column, percent: int) -> Column:
+    """Whether two rows' ``shingles`` share ``percent`` of their union; ``bits`` are compared first.
+    As a join's condition it lets only links out of the join."""
+    shared = F.size(F.array_intersect(a["shingles"], b["shingles"])).cast("long")
+    return may_be_similar(a["bits"], b["bits"], percent) & (
+        shared * (100 + percent) >= (F.size(a["shingles"]) + F.size(b["shingles"])).cast("long") * percent
+    )
+
+
+def shingles_of(texts: DataFrame) -> DataFrame:
+    kind = texts.schema["id"].dataType.simpleString()
+    make = lambda: lambda keys, found: (keys, [x.view(np.int64) for x in shingle_sets(found)])
+    return map_columns(texts, ["id", "text"], make, f"id {kind}, shingles array<bigint>")
+
+
 def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: ``id``, ``n_shingles``, ``same`` (equal for equal sets), ``buckets`` and ``bits``."""
 
@@ -133,22 +148,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     pairs = met.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     likely = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b").where(may_be_similar(F.col("bits_a"), F.col("bits_b"), percent))
     links = saved(confirm(likely.select("a", "b"), texts, percent))
-    live, hubs, roots = met.where("id <> hub").select("bucket", "id"), FIRST_HUBS, connected(links)
+    live, hubs, sets, roots = met.where("id <> hub").select("bucket", "id"), FIRST_HUBS, None, connected(links)
     while True:
         grouped = live.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
         open_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other"), F.count("*").alias("n")).where("main < other")
         live = saved(grouped.join(open_buckets.select("bucket", "main", "n"), "bucket"))
         if live.isEmpty():
             break
+        if sets is None:
+            sets = saved(bits.join(shingles_of(texts.join(live.select("id").distinct(), "id", "left_semi")), "id"))
         # Outside the bucket's main group, about ``hubs`` members a bucket, by hash, meet all the others.
         chance = F.pmod(F.xxhash64("id", "bucket", F.lit(hubs)), F.lit(1 << 20)) * F.col("n") < F.lit(hubs << 20)
         chosen = live.where((F.col("root") != F.col("main")) & chance)
-        described_live = live.join(bits, "id").select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"))
-        asked = chosen.join(bits, "id").select("bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("bits").alias("bits_a"))
-        meet = (asked["bucket"] == described_live["bucket"]) & (F.col("root_a") != F.col("root_b"))
-        pairs = asked.join(described_live, meet & may_be_similar(F.col("bits_a"), F.col("bits_b"), percent))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = saved(links.union(confirm(pairs, texts, percent)))
+        a, b = (rows.join(sets, "id").select("bucket", F.struct("id", "root", "bits", "shingles").alias(side)) for rows, side in ((chosen, "a"), (live, "b")))
+        met_there = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a.root") != F.col("b.root")) & similar_sets(F.col("a"), F.col("b"), percent))
+        links = saved(links.union(met_there.select("a.id", "b.id").distinct()))
         live = live.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
         roots, hubs = connected(links), hubs * 16
     named = described.where("n_shingles > 0").join(classes, "same").join(roots.withColumnRenamed("id", "class"), "class", "left")
