@@ -29,7 +29,7 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 from ledgerline.llm.simple8b import pack, unpack
 
 SEGMENT_IDS = 1_000_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 128
 
 
