@@ -73,7 +73,7 @@ def disposition_intervals(guard_sentenced: bool = False) -> tuple[tuple[Column,
     return pick(c1, c2a), second
 
 
-def offense_day_spans(offenses: DataFrame, as_of: dt.datetime = AS_OF, max_days: int = MAX_STAY_DAYS) -> DataFrame:
+def offense_day_spans(offenses: DataFrame, as_of: dt.datetime = AS_OF, max_days: int | None = MAX_STAY_DAYS) -> DataFrame:
     """The distinct custody days of each offense row, as disjoint spans.
 
     Open stays and billing periods end at ``as_of`` first; rows that differ
@@ -150,7 +150,7 @@ def hold_days(
     bare_token: bool = False,
     day_range: tuple[dt.date, dt.date] | None = None,
     courts: Sequence[str] | None = None,
-    max_days: int = MAX_STAY_DAYS,
+    max_days: int | None = MAX_STAY_DAYS,
 ) -> DataFrame:
     """Eligible hold days per offense, with offense, sentence and billing dates
     as calendar dates.

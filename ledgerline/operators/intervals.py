@@ -51,15 +51,15 @@ def truncate_to_date(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.to_date(F.col(c)) for c in columns})
 
 
-def stay_bounds(start: str | Column, end: str | Column, max_days: int = MAX_STAY_DAYS) -> tuple[Column, Column, Column]:
+def stay_bounds(start: str | Column, end: str | Column, max_days: int | None = MAX_STAY_DAYS) -> tuple[Column, Column, Column]:
     """(first day, last day, valid) of a stay: from the date of ``start`` to the
-    date of ``end``, both included, cut after ``max_days`` days. A NULL start or
-    a start date after the end date is not valid."""
+    date of ``end``, both included, cut after ``max_days`` days (None: never). A NULL
+    start or a start date after the end date is not valid."""
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     first = F.to_date(start)
     last_full = F.to_date(end)
-    last = F.least(last_full, F.date_add(first, max_days - 1))
+    last = last_full if max_days is None else F.least(last_full, F.date_add(first, max_days - 1))
     valid = first.isNotNull() & last_full.isNotNull() & (first <= last_full)
     return first, last, valid
 
@@ -83,7 +83,7 @@ def explode_pieces(df: DataFrame, pieces: list[tuple[Column, Column]], day: str
     return df.withColumn(day, F.explode(days))
 
 
-def expand_days(df: DataFrame, start: str, end: str, max_days: int = MAX_STAY_DAYS, day: str = "booking_day") -> DataFrame:
+def expand_days(df: DataFrame, start: str, end: str, max_days: int | None = MAX_STAY_DAYS, day: str = "booking_day") -> DataFrame:
     """One row per calendar day of each row's stay (repeated rows repeat)."""
     first, last, valid = stay_bounds(start, end, max_days)
     spans = df.where(valid).withColumns({"_lo": first, "_hi": last})
@@ -107,7 +107,7 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
     return numbered.groupBy(*keys, "_island").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_island")
 
 
-def offense_spans(offenses: DataFrame, keys: Sequence[str], max_days: int = MAX_STAY_DAYS) -> DataFrame:
+def offense_spans(offenses: DataFrame, keys: Sequence[str], max_days: int | None = MAX_STAY_DAYS) -> DataFrame:
     """Distinct custody days of each group of identical ``keys`` as disjoint intervals.
 
     Rows that agree on ``keys`` (every column but the booking time, the end
@@ -147,7 +147,9 @@ def with_neighbors(segments: DataFrame, as_of: dt.datetime) -> DataFrame:
     filled = fill_open_ends(segments, ["credit_release_dt"], as_of)
     cols = ["booking_number", "credit_arrive_dt", "credit_release_dt", "release_type"]
     counted = filled.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    w = Window.partitionBy("booking_number").orderBy(
+    # Segments without a booking have no neighbours; a hash spreads them over the tasks.
+    alone = F.when(F.col("booking_number").isNull(), F.xxhash64(*cols))
+    w = Window.partitionBy("booking_number", alone).orderBy(
         F.col("credit_arrive_dt").asc_nulls_first(),
         F.col("credit_release_dt").asc_nulls_first(),
         F.col("release_type").asc_nulls_first(),

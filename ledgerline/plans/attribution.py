@@ -186,26 +186,36 @@ def daily_channel_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_channel_credits_of(_credits(spark, data_dir))
 
 
-def weekly_channel_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credited conversions per week (starting Monday), site and channel, with the
-    previous calendar week's figure and the change from it (NULL when the
-    channel had no credits that week), for spotting campaign shifts.
-
-    The weekly totals are small (one row per channel and week); the window over
-    a channel's weeks runs on them, not on credit rows.
-    """
-    credits = _credits(spark, data_dir).withColumn("week", F.to_date(F.date_trunc("week", F.col("ga_date"))))
-    weekly = credits.groupBy("week", "website", *CHANNEL).agg(
+def weekly_channel_credits_of(credits: DataFrame, first_day: F.Column, last_day: F.Column) -> DataFrame:
+    """Weekly totals of credit rows with the change from the week before. A week without
+    credits counts as zero, so a channel's first week and its fall to zero show their
+    whole change; only before ``first_day``'s week nothing is known (NULL)."""
+    monday = lambda day: F.to_date(F.date_trunc("week", day))
+    weekly = credits.groupBy(monday(F.col("ga_date")).alias("week"), "website", *CHANNEL).agg(
         _sum_credit().alias("credited"), F.count("*").alias("credit_rows")
     )
-    w = Window.partitionBy("website", *CHANNEL).orderBy("week")
-    prior_week = F.lag("week").over(w)
-    prior = F.when(F.date_add(prior_week, 7) == F.col("week"), F.lag("credited").over(w))
-    framed = weekly.withColumn("previous", prior.cast("decimal(18,5)"))
-    return framed.select(
-        "week", "website", *CHANNEL, "credited", "credit_rows", "previous",
-        (F.col("credited") - F.col("previous")).cast("decimal(18,5)").alias("change"),
+    # Each total stands in its own week and, as the previous figure, in the next.
+    zero = F.lit(0).cast("decimal(18,5)")
+    placed = F.array(
+        F.struct(F.col("week"), F.col("credited"), F.col("credit_rows"), zero.alias("previous")),
+        F.struct(F.date_add("week", 7).alias("week"), zero.alias("credited"), F.lit(0).cast("long").alias("credit_rows"), F.col("credited").alias("previous")),
+    )
+    both = weekly.select("website", *CHANNEL, F.inline(placed)).groupBy("week", "website", *CHANNEL).agg(
+        *(F.sum(c).cast("decimal(18,5)").alias(c) for c in ("credited", "previous")), F.sum("credit_rows").alias("credit_rows")
     )
+    previous = F.when(F.col("week") > monday(first_day), F.col("previous"))
+    return both.where(F.col("week") <= monday(last_day)).select(
+        "week", "website", *CHANNEL, "credited", "credit_rows", previous.alias("previous"),
+        (F.col("credited") - previous).cast("decimal(18,5)").alias("change"),
+    )
+
+
+def weekly_channel_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited conversions per week (starting Monday), site and channel, with the
+    previous week's figure and the change from it, for spotting campaign shifts."""
+    days = load(spark, data_dir, "conversion_paths")
+    first, last = (days.agg(of("ga_date")).scalar() for of in (F.min, F.max))
+    return weekly_channel_credits_of(_credits(spark, data_dir), first, last)
 
 
 def top_channels_per_site(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -216,7 +226,7 @@ def top_channels_per_site(spark: SparkSession, data_dir: str, top: int = 10) ->
     return ranked.select("website", F.col("rank").cast("int").alias("rank"), *CHANNEL, "credited")
 
 
-def approx_channel_reach(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+def approx_channel_reach(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct transactions (day and id) each channel touched per site.
 
     HyperLogLog sketches (DataSketches) merge map-side, so a hot channel costs

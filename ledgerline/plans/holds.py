@@ -135,15 +135,20 @@ def _snapshot(spark: SparkSession, rows: DataFrame, target: str | None, name: st
     return spark.read.parquet(target).select(*HOLD_DAY_COLUMNS)
 
 
-def hold_days(spark: SparkSession, data_dir: str, target: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The whole hold-day job; the table's contents are replaced."""
-    return _snapshot(spark, hold_day_rows(spark, data_dir, as_of=as_of), target, "hold_days")
+def hold_days(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: dt.datetime = AS_OF, max_days: int | None = MAX_STAY_DAYS
+) -> DataFrame:
+    """The whole hold-day job; the table's contents are replaced. A stay is cut after
+    ``max_days`` days; None keeps them all."""
+    return _snapshot(spark, hold_day_rows(spark, data_dir, as_of=as_of, max_days=max_days), target, "hold_days")
 
 
-def hold_days_corrected(spark: SparkSession, data_dir: str, target: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
+def hold_days_corrected(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: dt.datetime = AS_OF, max_days: int | None = MAX_STAY_DAYS
+) -> DataFrame:
     """Hold days with each release removed once, sentence-only disposition range
     and bare 'PR' notes recognized; the table's contents are replaced."""
-    return _snapshot(spark, hold_day_rows(spark, data_dir, corrected=True, as_of=as_of), target, "hold_days_corrected")
+    return _snapshot(spark, hold_day_rows(spark, data_dir, corrected=True, as_of=as_of, max_days=max_days), target, "hold_days_corrected")
 
 
 def merge_hold_days(
@@ -166,13 +171,17 @@ def merge_hold_days(
     touched = sinks.with_bucket(new_extract.select("booking_number").distinct(), "booking_number", buckets)
     # At most ``buckets`` values: they prune the table's partitions by value.
     hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-    old = spark.read.parquet(target).where(F.col("bucket").isin(hit))
+    table = spark.read.schema(fresh.select(*HOLD_DAY_COLUMNS, "bucket").schema)
+    old = table.parquet(target).where(F.col("bucket").isin(hit))
     kept = old.join(touched.select("booking_number"), "booking_number", "left_anti")
     merged = kept.select(*HOLD_DAY_COLUMNS, "bucket").unionByName(fresh.select(*HOLD_DAY_COLUMNS, "bucket"))
     staged = new_table_path(spark, "hold_days_merge")
     merged.write.mode("overwrite").parquet(staged)
-    sinks.replace_partitions(spark.read.parquet(staged), target, ["bucket"])
-    return spark.read.parquet(target).select(*HOLD_DAY_COLUMNS)
+    staged_rows = table.parquet(staged)
+    sinks.replace_partitions(staged_rows, target, ["bucket"])
+    filled = {r["bucket"] for r in staged_rows.select("bucket").distinct().collect()}
+    sinks.clear_partitions(staged_rows, target, "bucket", sorted(set(hit) - filled))
+    return table.parquet(target).select(*HOLD_DAY_COLUMNS)
 
 
 def build_hold_day_table(spark: SparkSession, target: str, extract: DataFrame, segments: DataFrame, as_of: dt.datetime = AS_OF, buckets: int = 64) -> None:
@@ -269,7 +278,7 @@ def daily_population_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("court_code", "booking_day").agg(F.count("inmate_number").alias("inmates"))
 
 
-def approx_daily_population(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+def approx_daily_population(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct inmates per court and day (HyperLogLog sketches,
     merged map-side; small groups stay in the sketch's exact list mode)."""
     days = _year_days(spark, data_dir)
@@ -375,3 +384,31 @@ def open_custody(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF)
     )
     days_held = (F.datediff(F.lit(as_of.date()), F.to_date("first_in")) + 1).cast("int")
     return per_booking.where(F.col("_open")).select("booking_number", "inmate_number", "first_in", days_held.alias("days_held"), "offenses")
+
+
+def hold_days_by_booking_range(
+    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Days each booking was held within a report range, with the first and the last:
+    the unit that billing is reconciled against. A day counts once, however many
+    offenses or courts it was held for."""
+    rows = hold_day_rows(spark, data_dir, as_of=as_of).where(F.col("booking_day").between(F.lit(start), F.lit(end)))
+    return rows.select("booking_number", "booking_day").distinct().groupBy("booking_number").agg(
+        F.count("*").alias("held_days"), F.min("booking_day").alias("first_day"), F.max("booking_day").alias("last_day")
+    )
+
+
+def transfer_days_per_booking(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Days each booking spent on transfer, and how many of them are hold days, to tell
+    transfers apart from temporary releases. Overlapping and repeated segments count once."""
+    moved = iv.fill_open_ends(_segments(spark, data_dir), ["credit_release_dt"], as_of).where(
+        F.col("booking_number").isNotNull() & (F.lower(F.rtrim("release_type")) == "transfer")
+    )
+    first, last = F.to_date("credit_arrive_dt"), F.to_date("credit_release_dt")
+    covered = moved.where(first <= last).select("booking_number", F.explode(F.sequence(first, last)).alias("booking_day")).distinct()
+    held = hold_day_rows(spark, data_dir, as_of=as_of).select("booking_number", "booking_day", F.lit(1).alias("held")).distinct()
+    days = covered.join(held, ["booking_number", "booking_day"], "left").groupBy("booking_number").agg(
+        F.count("*").alias("transfer_days"), F.count("held").alias("held_days")
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return moved.select("booking_number").distinct().join(days, "booking_number", "left").select("booking_number", count("transfer_days"), count("held_days"))

@@ -482,10 +482,16 @@ weekly AS (
     CAST(sum(revenue_proportion) AS DECIMAL(18, 5)) AS credited, CAST(count(*) AS BIGINT) AS credit_rows
   FROM credits GROUP BY ALL
 )
-SELECT w.*, p.credited AS previous, CAST(w.credited - p.credited AS DECIMAL(18, 5)) AS change
-FROM weekly w LEFT JOIN weekly p
-  ON p.website = w.website AND p.source = w.source AND p.medium = w.medium AND p.campaign = w.campaign
-  AND p.week = w.week - INTERVAL 7 DAY"""
+SELECT week, website, source, medium, campaign, CAST(sum(now) AS DECIMAL(18, 5)) AS credited, CAST(sum(n) AS BIGINT) AS credit_rows,
+  CASE WHEN week > (SELECT date_trunc('week', min(ga_date)) FROM conversion_paths) THEN CAST(sum(earlier) AS DECIMAL(18, 5)) END AS previous,
+  CASE WHEN week > (SELECT date_trunc('week', min(ga_date)) FROM conversion_paths) THEN CAST(sum(now) - sum(earlier) AS DECIMAL(18, 5)) END AS change
+FROM (
+  SELECT week, website, source, medium, campaign, credited AS now, credit_rows AS n, 0 AS earlier FROM weekly
+  UNION ALL
+  SELECT CAST(week + INTERVAL 7 DAY AS DATE), website, source, medium, campaign, 0, 0, credited FROM weekly
+)
+WHERE week <= (SELECT date_trunc('week', max(ga_date)) FROM conversion_paths)
+GROUP BY week, website, source, medium, campaign"""
 )
 
 # ------------------------------------------------------------------ more hold days

@@ -27,21 +27,25 @@ from ledgerline.schemas import CHANNEL_CREDITS
 from ledgerline.session import new_table_path
 from ledgerline.settings import REPORT_END, REPORT_START
 from ledgerline.sources import sinks
+from ledgerline.sources.pages import PAGE_KEYS, in_range
 from ledgerline.sources.sites import site_day_grid
 
 LEDGER_COLUMNS = ["view_id", "ga_date"]
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:
-    if sinks.table_exists(spark, path):
-        return spark.read.schema("view_id string, ga_date date, finished_at timestamp").parquet(path)
-    return spark.createDataFrame([], "view_id string, ga_date date, finished_at timestamp")
+    schema = "view_id string, ga_date date, pages bigint, finished_at timestamp"
+    return spark.read.schema(schema).parquet(path) if sinks.table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def pending_site_days(spark: SparkSession, sites: DataFrame, ledger_path: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Listed site-days of the range that the ledger does not hold yet."""
+def pending_site_days(spark: SparkSession, pages: DataFrame, sites: DataFrame, ledger_path: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Listed site-days of the range with saved pages, and how many, that the ledger does
+    not hold yet with as many. A page that arrives after its day was finished makes
+    the day pending again; a day without pages waits for them."""
     grid = site_day_grid(sites, start, end).select(*LEDGER_COLUMNS).distinct()
-    return grid.join(_ledger(spark, ledger_path).select(*LEDGER_COLUMNS), LEDGER_COLUMNS, "left_anti")
+    saved = in_range(pages, start, end).select(*PAGE_KEYS).distinct().groupBy(*LEDGER_COLUMNS).agg(F.count("*").alias("pages"))
+    known = _ledger(spark, ledger_path).select(*LEDGER_COLUMNS, "pages")
+    return saved.join(grid, LEDGER_COLUMNS, "left_semi").join(known, [*LEDGER_COLUMNS, "pages"], "left_anti")
 
 
 def run_resumable(
@@ -64,7 +68,7 @@ def run_resumable(
     day = start
     while day <= end:
         last = min(end, day + dt.timedelta(days=batch_days - 1))
-        todo = pending_site_days(spark, sites, ledger, day, last)
+        todo = pending_site_days(spark, pages, sites, ledger, day, last)
         if not todo.isEmpty():
             if max_batches is not None and done >= max_batches:
                 return done

@@ -18,7 +18,7 @@ from ledgerline.operators.ordering import with_positions
 from ledgerline.operators.tokens import request_tokens, split_to_rows as split_column
 from ledgerline.schemas import INMATE_OFFENSE_COLUMNS
 from ledgerline.session import new_table_path
-from ledgerline.settings import AS_OF, COURTS, LOCATIONS
+from ledgerline.settings import AS_OF, COURTS, LATER_AS_OF, LOCATIONS
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import load
 
@@ -189,3 +189,23 @@ __all__ = [
     "sort_roster",
     "split_to_rows",
 ]
+
+
+def roster_changes(
+    spark: SparkSession,
+    data_dir: str,
+    courts: str = COURTS,
+    locations: str = LOCATIONS,
+    as_of: dt.datetime = AS_OF,
+    later_as_of: dt.datetime = LATER_AS_OF,
+) -> DataFrame:
+    """Inmates who entered or left the exclusive roster between two extracts, each
+    judged at its own clock time."""
+
+    def on_roster(name: str, clock: dt.datetime) -> DataFrame:
+        rows = ro.exclusive_roster(load(spark, data_dir, name), split_list(courts), split_list(locations), clock)
+        return rows.select("inmate_number").distinct()
+
+    earlier, later = on_roster("inmate_offenses", as_of), on_roster("inmate_offenses_later", later_as_of)
+    left = earlier.join(later, "inmate_number", "left_anti").withColumn("change", F.lit("left"))
+    return left.union(later.join(earlier, "inmate_number", "left_anti").withColumn("change", F.lit("entered")))

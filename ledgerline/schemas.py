@@ -110,6 +110,7 @@ TABLES = {
     "booking_offenses": BOOKING_OFFENSES,
     "custody_segments": CUSTODY_SEGMENTS,
     "inmate_offenses": INMATE_OFFENSES,
+    "inmate_offenses_later": INMATE_OFFENSES,
     "report_requests": REPORT_REQUESTS,
 }
 

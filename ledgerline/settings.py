@@ -12,6 +12,9 @@ import datetime as dt
 # Clock time of the custody extracts: open stays and open billing periods end here.
 AS_OF = dt.datetime(2026, 1, 15, 12, 0, 0)
 
+# Clock time of the roster extract that followed.
+LATER_AS_OF = dt.datetime(2026, 1, 29, 12, 0, 0)
+
 # Reporting period of the attribution job and of the court reports, both ends included.
 REPORT_START = dt.date(2025, 1, 1)
 REPORT_END = dt.date(2025, 12, 31)

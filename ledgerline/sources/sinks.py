@@ -1,13 +1,14 @@
 """Writers for job outputs.
 
 Every writer goes through Spark's file commit protocol, so a failed or
-restarted job never leaves a half-written table: a snapshot replaces the
-whole table, an append adds whole files, and a partition replacement swaps
-exactly the partitions present in its input.
+restarted job never leaves a half-written table: a snapshot is written beside
+the table and takes its place when it is complete, an append adds whole files, and
+a partition replacement swaps exactly the partitions present in its input.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ def balanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Replaces the table's whole contents with ``df``.
 
+    The rows are written to a new folder beside ``path`` first. Only a complete table
+    takes the name ``path``; the one before it, if any, is kept as
+    ``path`` + ``.before-...`` for its owner to remove. ``df`` may read from ``path``.
     ``sort_by`` orders rows within each written file only (no global sort).
     """
     df = balanced(df, partition_by)
@@ -34,7 +38,23 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), s
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    mark, table = uuid.uuid4().hex[:12], path.rstrip("/")
+    writer.parquet(f"{table}.new-{mark}")
+    _switch(df.sparkSession, table, f"{table}.new-{mark}", f"{table}.before-{mark}")
+
+
+def _switch(spark: SparkSession, table: str, new: str, before: str) -> None:
+    """Renames ``table`` to ``before`` and ``new`` to ``table``, or leaves ``table`` as it was."""
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    files = paths(table).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    existed = files.exists(paths(table))
+    if existed and not files.rename(paths(table), paths(before)):
+        raise OSError(f"cannot rename {table}; the new table is in {new}")
+    if not files.rename(paths(new), paths(table)):
+        if existed:
+            files.rename(paths(before), paths(table))
+        raise OSError(f"cannot rename {new} to {table}")
+    spark.catalog.refreshByPath(table)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -59,6 +79,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def clear_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:
+    """Leaves no rows in the partitions of ``column`` that ``values`` name. ``df`` has the table's columns."""
+    nothing = df.drop(column).limit(0).coalesce(1)
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -67,7 +67,7 @@ class CreditRefresher:
         stored = spark.read.schema(MCF_PAGES).parquet(self.store).where(on_days).join(touched, SITE_DAY, "left_semi")
         credits = credits_from_pages(stored, self.sites, self.start, self.end, keep_view_id=True)
         sinks.replace_partitions(credits, self.credits, ["ga_date", "view_id"])
-        day_rows = spark.read.parquet(self.credits).where(on_days)
+        day_rows = spark.read.schema(credits.schema).parquet(self.credits).where(on_days)
         sinks.replace_partitions(daily_channel_credits_of(day_rows), self.daily, ["ga_date"])
 
 
