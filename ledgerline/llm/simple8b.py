@@ -18,6 +18,18 @@ _COUNTS = np.array([1] + [count for count, _ in PACKINGS], np.int64)
 _LONGEST = PACKINGS[0][0]
 
 
+def _first_wide_enough(ids: np.ndarray, largest: int) -> np.ndarray:
+    """The first selector that is wide enough for each id (15: none)."""
+    first = np.ones(ids.shape, np.uint8)
+    for _, width in PACKINGS:
+        if largest >> width:
+            first += ids >= ids.dtype.type(1 << width)
+    return first
+
+
+_NARROWEST = _first_wide_enough(np.arange(1 << 16, dtype=np.uint32), (1 << 16) - 1)
+
+
 def _selectors(narrowest: np.ndarray) -> np.ndarray:
     """For every place, the selector that packs most of the ids from there on.
     ``narrowest`` has the first selector wide enough for each id (15: none)."""
@@ -46,12 +58,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     full = np.zeros(n_blocks * BLOCK, np.uint64)
     full[: len(ids)] = ids
     padded[:, :BLOCK] = full.reshape(n_blocks, BLOCK)
-    narrowest = np.ones(padded.shape, np.uint8)
     largest = int(ids.max()) if len(ids) else 0
-    small = padded.astype(np.uint32) if largest < 1 << 32 else padded
-    for _, width in PACKINGS:
-        if largest >> width:
-            narrowest += small >= small.dtype.type(1 << width)
+    if largest < 1 << 16:
+        narrowest = _NARROWEST[padded.astype(np.uint16)]
+    else:
+        narrowest = _first_wide_enough(padded, largest)
     chosen = _selectors(narrowest)
     # All blocks walk from word to word together.
     starts = np.zeros(padded.shape, bool)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -38,11 +39,13 @@ def parts_of(text: str) -> list[str]:
 
 
 class TokenCounter:
-    def __init__(self, model: bytes, frequent: dict[str, int]):
+    """Counts with a table of ``frequent`` parts and the parts met so far."""
+
+    def __init__(self, model: bytes, frequent: dict[str, int] | None = None):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = (self.library.id_to_piece(i) for i in range(self.library.get_piece_size()))
         self.separable = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self.frequent, self.cache = frequent, dict(LAST_SPACE)
+        self.frequent, self.cache = frequent or {}, dict(LAST_SPACE)
 
     def _lengths(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self.library.encode(texts, num_threads=1)]
@@ -68,6 +71,12 @@ class TokenCounter:
         return totals
 
 
+@lru_cache(maxsize=1)
+def counter_of(model: bytes) -> TokenCounter:
+    """The worker process's counter; later tasks find the parts that earlier ones met."""
+    return TokenCounter(model)
+
+
 def frequent_parts(docs: DataFrame, model: bytes, text: str = "text") -> dict[str, int]:
     """Token counts of the commonest parts of about ``SAMPLE_ROWS`` random texts.
     The sample decides only which parts are quick to look up."""
@@ -85,7 +94,7 @@ def frequent_parts(docs: DataFrame, model: bytes, text: str = "text") -> dict[st
     sample = docs.sample(min(1.0, SAMPLE_ROWS / rows), seed=1)
     counted = map_columns(sample, [text], make, "part string, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
     parts = [row.part for row in counted.where("length(part) between 1 and 40").orderBy(F.desc("n"), "part").limit(FREQUENT_PARTS).collect()]
-    return dict(zip(parts, TokenCounter(model, {})._lengths(parts)))
+    return dict(zip(parts, TokenCounter(model)._lengths(parts)))
 
 
 def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,7 +108,9 @@ def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: st
     shared = docs.sparkSession.sparkContext.broadcast((model, frequent_parts(docs, model, text)))
 
     def make():
-        counter = TokenCounter(*shared.value)
+        model, frequent = shared.value
+        counter = counter_of(model)
+        counter.frequent = frequent
         return lambda keys, texts: (keys, [len(x.encode()) if x else 0 for x in texts], counter.counts(texts))
 
     return map_columns(docs, [key, text], make, f"{key} {docs.schema[key].dataType.simpleString()}, n_bytes bigint, n_tokens bigint")

@@ -17,6 +17,7 @@ Texts are encoded whole. An empty table gives an empty file.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,12 @@ class WordEncoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(config: str) -> WordEncoder:
+    """The worker process's encoder; later tasks find the words that earlier ones met."""
+    return WordEncoder(config)
+
+
 def _cut(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     raw = ids.tobytes()
     return [raw[a:b] for a, b in zip((starts * 4).tolist(), (ends * 4).tolist())]
@@ -132,7 +139,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     schema = f"part int, part_start bigint, keys array<{kind}>, sizes array<bigint>, n_ids bigint, words binary, block_starts binary, raw binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, done = WordEncoder(config.value), TaskContext.get().partitionId(), 0
+        encoder, part, done = encoder_of(config.value), TaskContext.get().partitionId(), 0
         keys, found, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
