@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4_000_000
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``SLICE_BYTES``, one row at least, so that what a
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``size`` bytes, one row at least, so that what a
     worker makes of them stays small."""
-    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+    rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
 
@@ -37,4 +37,3 @@ def map_columns(df: DataFrame, columns: list[str], make: Callable[[], Callable],
                 yield pa.RecordBatch.from_arrays([pa.array(x, type=f.type) for x, f in zip(out, arrow)], schema=arrow)
 
     return df.select(*columns).mapInArrow(run, schema)
-

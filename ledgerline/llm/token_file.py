@@ -21,27 +21,39 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
+from ledgerline.llm.batches import slices
 from ledgerline.llm.simple8b import pack, unpack
 
 SEGMENT_IDS = 1_000_000
-CACHED_WORDS = 500_000
-TEXTS_AT_ONCE = 128
+WORDS_AT_ONCE = 50_000
+TEXT_BYTES_AT_ONCE = 12_000_000
+MARKS = ".,;:!?"
+# Letters of ASCII and Latin-1.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]?$"
+
+
+def _join(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with these starts and sizes, one after the other."""
+    shift = starts - (np.cumsum(sizes) - sizes)
+    return ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer from the tokenizers library, word by word.
+    """Encodes texts with a tokenizer from the tokenizers library, each different word once.
 
-    Where the tokenizer treats words between spaces apart, each worker keeps the ids
-    of words it has met and gives the library only new ones, many in one call. Plain
-    words (Latin letters, perhaps one mark after them) skip the steps before the
-    library's model if those only put letters in lower case and cut off the mark.
-    Any other tokenizer gets whole texts.
+    Where the tokenizer treats words between spaces apart, Arrow lists the different
+    words of many texts, the library encodes that list, and the texts are put together
+    from it. Plain words (Latin letters, perhaps one mark after them) skip the steps
+    before the library's model if those only put letters in lower case and cut off the
+    mark. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, config: str):
@@ -50,13 +62,10 @@ class WordEncoder:
         plain = [token.content for token in added.values() if not (token.lstrip or token.rstrip or token.normalized)]
         self.by_word = len(plain) == len(added) > 0 and not any(map(str.isspace, "".join(plain))) and self._splits_at_spaces()
         self.between = plain[0] if self.by_word else ""
-        self.words: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, bytes] = {}
         self.model = None
         suffix = getattr(self.library.model, "end_of_word_suffix", None)
         if self.by_word and suffix and self._pieces("Word, LATIN.") == ["word", ",", "latin", "."]:
             self.model = Tokenizer(self.library.model)
-            self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
             self.ends = np.zeros(self.library.get_vocab_size() + 1, bool)
             self.ends[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
 
@@ -68,65 +77,82 @@ class WordEncoder:
             return False
         return self._pieces("one, two\nthree") == self._pieces("one,") + self._pieces("two") + self._pieces("three")
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: list[str]) -> None:
-        if self.model:
-            new = self._learn_plain(new)
-        for at in range(0, len(new), 4096):
-            some = [word for word in new[at : at + 4096] if self.between not in word]
-            ids = self._whole([self.between.join(some)])[0]
-            cuts = np.flatnonzero(ids == self.library.token_to_id(self.between))
-            self.words.update(zip(some, _cut(ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))))
-        for word in new:
-            if self.between in word:
-                self.words[word] = self._whole([word])[0].tobytes()
-
-    def _learn_plain(self, new: list[str]) -> list[str]:
-        """Learns the plain words and returns the others."""
-        plain, others = [], []
-        for word in new:
-            stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
-            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0100"):
-                plain.append((word, stem.lower(), mark))
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+
+    def _model_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of words that need the model alone."""
+        ids, sizes = [], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            text = " ".join(some.to_pylist())
+            self.model.pre_tokenizer = WhitespaceSplit() if text.isascii() else Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            found = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ids.append(found)
+            sizes.append(np.diff(np.flatnonzero(self.ends[found]), prepend=-1))
+        return np.concatenate(ids or [np.zeros(0, "<u4")]), np.concatenate(sizes or [np.zeros(0, np.int64)])
+
+    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of plain words: those of the letters, then those of the mark."""
+        letters = pc.utf8_rtrim(words, characters=MARKS)
+        marks = pc.utf8_ltrim(pc.utf8_slice_codeunits(words, start=-1), characters=LETTERS)
+        pieces = pa.chunked_array([pc.utf8_lower(letters), marks]).combine_chunks().dictionary_encode()
+        known = pieces.dictionary
+        filled = pc.not_equal(known, "").to_numpy(zero_copy_only=False)
+        ascii_only = pc.string_is_ascii(known).to_numpy(zero_copy_only=False)
+        # Words of ASCII letters come first, as they need no step for bytes.
+        order = np.concatenate([np.flatnonzero(filled & ascii_only), np.flatnonzero(~ascii_only)])
+        ids, found = self._model_words(known.take(pa.array(order)))
+        starts, sizes = np.zeros((2, len(known)), np.int64)
+        starts[order], sizes[order] = np.cumsum(found) - found, found
+        both = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        return _join(ids, starts[both], sizes[both]), sizes[both].reshape(-1, 2).sum(axis=1)
+
+    def _other_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of words that need all of the library's steps, many in one call."""
+        ids, sizes, words = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)], words.to_pylist()
+        border = self.library.token_to_id(self.between)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            if any(self.between in word for word in some):
+                found, size = self._whole(some)
             else:
-                others.append(word)
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces.clear()
-        missing = list({piece for _, *pair in plain for piece in pair if piece and piece not in self.pieces})
-        if missing:
-            ids = np.array(self.model.encode_batch_fast([" ".join(missing)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            self.pieces.update(zip(missing, _cut(ids, np.append(0, ends[:-1]), ends)))
-        self.pieces[""] = b""
-        self.words.update((word, self.pieces[stem] + self.pieces[mark]) for word, stem, mark in plain)
-        return others
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+                found, _ = self._whole([self.between.join(some)])
+                size = np.diff(np.append(np.flatnonzero(found == border), len(found)), prepend=-1) - 1
+                found = found[found != border]
+            ids.append(found)
+            sizes.append(size)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in one array, and how many each text has. A null text has none."""
+        texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return [ids.tobytes() for ids in self._whole([text or "" for text in texts])]
-        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        new = list({word for words in split for word in words if word not in self.words})
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words = {"": b""}
-            new = list({word for words in split for word in words if word})
-        self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            return self._whole(texts.to_pylist())
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary
+        plain = np.zeros(len(different), bool)
+        if self.model:
+            plain = pc.match_substring_regex(different, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        parts = [self._plain_words(different.filter(pa.array(plain)))] if plain.any() else []
+        parts.append(self._other_words(different.filter(pa.array(~plain))))
+        ids, found = (np.concatenate(x) for x in zip(*parts))
+        starts, sizes = np.zeros((2, len(different)), np.int64)
+        starts[order], sizes[order] = np.cumsum(found) - found, found
+        each = words.indices.to_numpy()
+        before = np.concatenate(([0], np.cumsum(sizes[each])))
+        return _join(ids, starts[each], sizes[each]), np.diff(before[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))])
 
 
 @lru_cache(maxsize=1)
 def encoder_of(config: str) -> WordEncoder:
-    """The worker process's encoder; later tasks find the words that earlier ones met."""
+    """The worker process's encoder, made once for all of its tasks."""
     return WordEncoder(config)
 
 
-def _cut(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    raw = ids.tobytes()
-    return [raw[a:b] for a, b in zip((starts * 4).tolist(), (ends * 4).tolist())]
-
-
 def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Writes the ids of all ``docs``, each followed by ``end_id``, to a new table at ``path``.
 
@@ -135,33 +161,32 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     with open(tokenizer_path, encoding="utf-8") as file:
         config = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema[key].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
     schema = f"part int, part_start bigint, keys array<{kind}>, sizes array<bigint>, n_ids bigint, words binary, block_starts binary, raw binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, done = encoder_of(config.value), TaskContext.get().partitionId(), 0
-        keys, found, size = [], [], 0
+        keys, found, sizes, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(found), "<u4")
+            ids = np.concatenate(found)
             words, starts, raw = pack(ids)
-            row = [part, done, keys, [len(x) // 4 for x in found], len(ids), words.astype("<u8").tobytes(), starts.astype("<u4").tobytes(), raw.astype("<u8").tobytes()]
+            row = [part, done, keys, np.concatenate(sizes), len(ids), words.astype("<u8").tobytes(), starts.astype("<u4").tobytes(), raw.astype("<u8").tobytes()]
             kinds = [pa.int32(), pa.int64(), pa.list_(key_type), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names)
 
         names = [field.split(" ")[0] for field in schema.split(", ")]
         for batch in batches:
             key_type = batch.column(0).type
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
-                new = [ids + end for ids in encoder.encode(some.column(1).to_pylist())]
+            for some in slices(batch, TEXT_BYTES_AT_ONCE):
+                ids, lengths = encoder.encode(some.column(1))
                 keys += some.column(0).to_pylist()
-                found += new
-                size += sum(map(len, new)) // 4
+                found.append(np.insert(ids, np.cumsum(lengths), end_id))
+                sizes.append(lengths + 1)
+                size += len(found[-1])
                 if size >= SEGMENT_IDS:
                     yield segment()
                     done += size
-                    keys, found, size = [], [], 0
+                    keys, found, sizes, size = [], [], [], 0
         if keys:
             yield segment()
 
