@@ -88,23 +88,22 @@ def day_rows(spans: DataFrame) -> DataFrame:
     return iv.explode_days(spans, "span_lo", "span_hi").select(*HOLD_DAY_COLUMNS)
 
 
-def eligible_days(
+def eligible_pieces(
     spans: DataFrame,
     recognizance: bool = True,
     disposition: bool = True,
     guard_sentenced: bool = False,
     bare_token: bool = False,
     day_range: tuple[dt.date, dt.date] | None = None,
-) -> DataFrame:
-    """Day rows of ``spans`` that pass the chosen tests; notes are cleaned when
-    the recognizance test runs.
+) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """``spans`` and, as (first day, last day) columns of it, the days that pass the
+    chosen tests; notes are cleaned when the recognizance test runs.
 
     The tests become intervals before any day exists: each span is capped by
     the report range and, for a recognizance offense, its billing period, then
     intersected with the two disposition intervals. Their union is cut into at
     most three disjoint pieces (the first interval, and the parts of the second
-    before and after it), and only the days of those pieces are generated, so
-    no day is tested or dropped afterwards.
+    before and after it), so no day is tested or dropped afterwards.
     """
     out = spans
     cap_lo, cap_hi = F.col("span_lo"), F.col("span_hi")
@@ -120,7 +119,7 @@ def eligible_days(
         cap_hi = F.least(cap_hi, F.lit(day_range[1]))
     out = out.withColumns({"_cap_lo": cap_lo, "_cap_hi": cap_hi})
     if not disposition:
-        return iv.explode_pieces(out, [(F.col("_cap_lo"), F.col("_cap_hi"))]).select(*HOLD_DAY_COLUMNS)
+        return out, [(F.col("_cap_lo"), F.col("_cap_hi"))]
     (a_lo, a_hi), (b_lo, b_hi) = disposition_intervals(guard_sentenced)
     lo, hi = F.col("_cap_lo"), F.col("_cap_hi")
 
@@ -133,12 +132,16 @@ def eligible_days(
     out = out.withColumns({"_a_lo": a1, "_a_hi": a2, "_b_lo": b1, "_b_hi": b2})
     a_lo, a_hi, b_lo, b_hi = (F.col(c) for c in ("_a_lo", "_a_hi", "_b_lo", "_b_hi"))
     has_a = F.coalesce(a_lo <= a_hi, F.lit(False))
-    pieces = [
+    return out, [
         (a_lo, a_hi),
         (b_lo, F.when(has_a, F.least(b_hi, F.date_sub(a_lo, 1))).otherwise(b_hi)),
         (F.when(has_a, F.greatest(b_lo, F.date_add(a_hi, 1))), b_hi),
     ]
-    return iv.explode_pieces(out, pieces).select(*HOLD_DAY_COLUMNS)
+
+
+def eligible_days(spans: DataFrame, **tests) -> DataFrame:
+    """One row per day that passes the tests of ``eligible_pieces``."""
+    return iv.explode_pieces(*eligible_pieces(spans, **tests)).select(*HOLD_DAY_COLUMNS)
 
 
 def hold_days(
@@ -170,3 +173,20 @@ def hold_days(
     pieces = iv.exclude_gaps_merged(spans, gaps) if merge_gaps else iv.exclude_gaps(spans, gaps)
     days = eligible_days(pieces, guard_sentenced=guard_sentenced, bare_token=bare_token, day_range=day_range)
     return iv.truncate_to_date(days, HOLD_DATE_COLUMNS)
+
+
+def hold_intervals(
+    offenses: DataFrame,
+    segments: DataFrame,
+    as_of: dt.datetime = AS_OF,
+    day_range: tuple[dt.date, dt.date] | None = None,
+    courts: Sequence[str] | None = None,
+    max_days: int | None = MAX_STAY_DAYS,
+) -> DataFrame:
+    """The days of ``hold_days`` as intervals: ``inmate_number``, ``booking_number``,
+    ``court_code``, ``lo`` and ``hi``. Reports count from these, without day rows."""
+    if courts is not None:
+        offenses = offenses.where(in_list("court_code", courts))
+    spans = iv.exclude_gaps(offense_day_spans(offenses, as_of, max_days), iv.release_gaps(segments, as_of))
+    held = iv.explode_intervals(*eligible_pieces(spans, day_range=day_range))
+    return held.select("inmate_number", "booking_number", "court_code", "lo", "hi")

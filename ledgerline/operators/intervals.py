@@ -83,6 +83,12 @@ def explode_pieces(df: DataFrame, pieces: list[tuple[Column, Column]], day: str
     return df.withColumn(day, F.explode(days))
 
 
+def explode_intervals(df: DataFrame, pieces: list[tuple[Column, Column]]) -> DataFrame:
+    """One row per (lo, hi) piece of each row that has a day, as ``lo`` and ``hi``."""
+    rows = F.array(*[F.struct(lo.alias("lo"), hi.alias("hi")) for lo, hi in pieces])
+    return df.select("*", F.inline(F.filter(rows, lambda piece: piece["lo"] <= piece["hi"])))
+
+
 def expand_days(df: DataFrame, start: str, end: str, max_days: int | None = MAX_STAY_DAYS, day: str = "booking_day") -> DataFrame:
     """One row per calendar day of each row's stay (repeated rows repeat)."""
     first, last, valid = stay_bounds(start, end, max_days)
@@ -107,6 +113,19 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
     return numbered.groupBy(*keys, "_island").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_island")
 
 
+def new_days(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str = "hi") -> DataFrame:
+    """Each distinct interval of a group of ``keys``, how many ``copies`` it has, and
+    ``new_lo``, its first day that no interval before it covers.
+
+    The stretches from ``new_lo`` to ``hi`` are disjoint and together all days of the
+    group, also within any range of days (a stretch is empty if ``new_lo`` is after
+    ``hi``). So distinct days can be counted without making a row for any of them.
+    """
+    counted = df.groupBy(*keys, lo, hi).agg(F.count("*").alias("copies"))
+    earlier = Window.partitionBy(*keys).orderBy(lo, hi).rowsBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("new_lo", F.greatest(F.col(lo), F.date_add(F.max(hi).over(earlier), 1)))
+
+
 def offense_spans(offenses: DataFrame, keys: Sequence[str], max_days: int | None = MAX_STAY_DAYS) -> DataFrame:
     """Distinct custody days of each group of identical ``keys`` as disjoint intervals.
 
@@ -254,5 +273,5 @@ def exclude_gaps_merged(spans: DataFrame, gaps: DataFrame) -> DataFrame:
 
 
 def interval_days(lo: Column, hi: Column) -> Column:
-    """Number of days of [lo, hi], both included."""
-    return (F.datediff(hi, lo) + 1).cast("long")
+    """Number of days of [lo, hi], both included; 0 if ``lo`` is after ``hi``."""
+    return F.greatest(F.datediff(hi, lo) + 1, F.lit(0)).cast("long")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_notes as clean_notes_col
@@ -198,15 +198,14 @@ def filter_holds(spark: SparkSession, data_dir: str, courts: str = COURTS, start
 # ---------------------------------------------------------------- counts
 
 
-def hold_counts(days: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: hold_rows, distinct (inmate, day) pairs and distinct inmates.
+def hold_intervals(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+    """The hold-day table's days as intervals, with court codes in their standard form."""
+    held = hd.hold_intervals(_offenses(spark, data_dir), _segments(spark, data_dir), **kwargs)
+    return held.withColumn("court_code", normalize_code("court_code"))
 
-    Counted in three map-side-combined aggregations (per inmate-day, per
-    inmate, per key) rather than one with two distinct counts, so a court
-    holding a third of all rows is spread over inmates and days.
-    """
-    per_day = days.groupBy(*keys, "inmate_number", "booking_day").agg(F.count("*").alias("rows"))
-    per_inmate = per_day.groupBy(*keys, "inmate_number").agg(F.count("*").alias("days"), F.sum("rows").alias("rows"))
+
+def _per_court(per_inmate: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds up ``rows`` and ``days`` of inmates; days without an inmate number count as rows only."""
     known = F.col("inmate_number").isNotNull()
     return per_inmate.groupBy(*keys).agg(
         F.sum("rows").cast("long").alias("hold_rows"),
@@ -215,10 +214,23 @@ def hold_counts(days: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def hold_counts(held: DataFrame) -> DataFrame:
+    """Per court: hold_rows, distinct (inmate, day) pairs and distinct inmates.
+
+    Rows are sums of interval lengths and inmate-days come from the new days of each
+    inmate's intervals, so a court holding a third of all rows is spread over inmates.
+    """
+    lo, hi = F.col("lo"), F.col("hi")
+    per_inmate = iv.new_days(held, ["court_code", "inmate_number"]).groupBy("court_code", "inmate_number").agg(
+        F.sum(F.col("copies") * iv.interval_days(lo, hi)).alias("rows"),
+        F.sum(iv.interval_days(F.col("new_lo"), hi)).alias("days"),
+    )
+    return _per_court(per_inmate, ["court_code"])
+
+
 def count_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold rows, inmate-days and inmates per court over the whole hold-day table."""
-    days = hold_day_rows(spark, data_dir).withColumn("court_code", normalize_code("court_code"))
-    return hold_counts(days, ["court_code"])
+    return hold_counts(hold_intervals(spark, data_dir))
 
 
 def _chosen_courts(spark: SparkSession, courts: str) -> DataFrame:
@@ -228,8 +240,8 @@ def _chosen_courts(spark: SparkSession, courts: str) -> DataFrame:
 
 def hold_count_report(spark: SparkSession, data_dir: str, courts: str = COURTS, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """The court report: rows, inmate-days and inmates per chosen court in the range."""
-    days = filter_holds(spark, data_dir, courts, start, end).withColumn("court_norm", normalize_code("court_code"))
-    counts = hold_counts(days.drop("court_code"), ["court_norm"])
+    held = hold_intervals(spark, data_dir, courts=split_list(courts), day_range=(start, end))
+    counts = hold_counts(held).withColumnRenamed("court_code", "court_norm")
     chosen = _chosen_courts(spark, courts)
     joined = chosen.join(counts, "court_norm", "left")
     return joined.select(
@@ -240,27 +252,22 @@ def hold_count_report(spark: SparkSession, data_dir: str, courts: str = COURTS,
 def hold_counts_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The court report for every stored request, each with its own courts and range.
 
-    Hold days are first reduced to (court, day, inmate) with a row count, then
-    joined to the requests' court tokens and range, so each request reads the
-    reduced table instead of the day rows.
+    The intervals are merged per court and inmate once; each request then clips those
+    that overlap its range and adds up their lengths.
     """
     requests = load(spark, data_dir, "report_requests")
     tokens = request_tokens(requests, "courts").where(F.col("norm").isNotNull() & (F.col("norm") != ""))
-    wanted = tokens.select("request_id", F.col("norm").alias("court_code"), "range_start", "range_end").distinct()
-    days = hold_day_rows(spark, data_dir).withColumn("court_code", normalize_code("court_code"))
-    reduced = days.where(F.col("court_code").isNotNull()).groupBy("court_code", "booking_day", "inmate_number").agg(
-        F.count("*").alias("rows")
-    )
-    in_range = wanted.join(reduced, "court_code").where(F.col("booking_day").between(F.col("range_start"), F.col("range_end")))
-    per_inmate = in_range.groupBy("request_id", "court_code", "inmate_number").agg(
-        F.count("*").alias("days"), F.sum("rows").alias("rows")
-    )
-    known = F.col("inmate_number").isNotNull()
-    counts = per_inmate.groupBy("request_id", "court_code").agg(
-        F.sum("rows").alias("hold_rows"),
-        F.sum(F.when(known, F.col("days"))).alias("inmate_days"),
-        F.count("inmate_number").alias("inmates"),
+    wanted = tokens.select("request_id", F.col("norm").alias("court"), "range_start", "range_end").distinct()
+    held = iv.new_days(hold_intervals(spark, data_dir), ["court_code", "inmate_number"])
+    start, end, lo, hi = (F.col(c) for c in ("range_start", "range_end", "lo", "hi"))
+    overlap = (F.col("court_code") == F.col("court")) & (lo <= end) & (hi >= start) & (start <= end)
+    first, last = (lambda lo: F.greatest(lo, start)), F.least(hi, end)
+    per_inmate = held.join(wanted, overlap).groupBy("request_id", "court_code", "inmate_number").agg(
+        F.sum(F.col("copies") * iv.interval_days(first(lo), last)).alias("rows"),
+        F.sum(iv.interval_days(first(F.col("new_lo")), last)).alias("days"),
     )
+    wanted = wanted.withColumnRenamed("court", "court_code")
+    counts = _per_court(per_inmate, ["request_id", "court_code"])
     out = wanted.select("request_id", "court_code").distinct().join(counts, ["request_id", "court_code"], "left")
     return out.select(
         "request_id", "court_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("hold_rows", "inmate_days", "inmates")]
@@ -272,10 +279,26 @@ def _year_days(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START
     return days.withColumn("court_code", normalize_code("court_code")).where(F.col("court_code").isNotNull())
 
 
+def _year_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hold_intervals(spark, data_dir, day_range=(REPORT_START, REPORT_END)).where(F.col("court_code").isNotNull())
+
+
 def daily_population_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct inmates each court held on each day of the year."""
-    pairs = _year_days(spark, data_dir).select("court_code", "booking_day", "inmate_number").distinct()
-    return pairs.groupBy("court_code", "booking_day").agg(F.count("inmate_number").alias("inmates"))
+    """Distinct inmates each court held on each day of the year.
+
+    Every stretch of an inmate's days adds one on its first day and takes it away after
+    its last; a running sum over a court's days gives the population. ``open`` also
+    counts stretches without an inmate number, whose days are listed too.
+    """
+    held = iv.new_days(_year_intervals(spark, data_dir), ["court_code", "inmate_number"]).where("new_lo <= hi")
+    known = F.col("inmate_number").isNotNull().cast("long")
+    change = lambda day, sign: F.struct(day.alias("day"), F.lit(sign).alias("open"), (known * sign).alias("inmates"))
+    changes = held.select("court_code", F.inline(F.array(change(F.col("new_lo"), 1), change(F.date_add("hi", 1), -1))))
+    daily = changes.groupBy("court_code", "day").agg(F.sum("open").alias("open"), F.sum("inmates").alias("inmates"))
+    by_day = Window.partitionBy("court_code").orderBy("day")  # a court has one row per day at most
+    steps = daily.select("court_code", "day", F.lead("day").over(by_day).alias("next"), *[F.sum(c).over(by_day).alias(c) for c in ("open", "inmates")])
+    days = F.explode(F.sequence(F.col("day"), F.date_sub("next", 1))).alias("booking_day")
+    return steps.where("open > 0").select("court_code", days, "inmates")
 
 
 def approx_daily_population(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
@@ -303,12 +326,19 @@ def peak_population_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("court_code", F.col("booking_day").alias("peak_day"), "inmates")
 
 
+def _held_days() -> list[Column]:
+    """How many days the ``new_days`` of a group have, the first and the last."""
+    return [
+        F.sum(iv.interval_days(F.col("new_lo"), F.col("hi"))).alias("held_days"),
+        F.min("lo").alias("first_day"),
+        F.max("hi").alias("last_day"),
+    ]
+
+
 def hold_days_per_inmate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each inmate was held for each court during the year."""
-    pairs = _year_days(spark, data_dir).select("inmate_number", "court_code", "booking_day").distinct()
-    return pairs.groupBy("inmate_number", "court_code").agg(
-        F.count("*").alias("held_days"), F.min("booking_day").alias("first_day"), F.max("booking_day").alias("last_day")
-    )
+    held = iv.new_days(_year_intervals(spark, data_dir), ["inmate_number", "court_code"])
+    return held.groupBy("inmate_number", "court_code").agg(*_held_days())
 
 
 # ---------------------------------------------------------------- per booking
@@ -330,6 +360,14 @@ def booking_custody_days(spark: SparkSession, data_dir: str, as_of: dt.datetime
     )
 
 
+def overlap_days(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
+    """Per booking, the days (``name``) that intervals of both sides cover. Each side's
+    intervals (``lo``, ``hi``) are disjoint, so every day counts once."""
+    other = b.select("booking_number", F.col("lo").alias("other_lo"), F.col("hi").alias("other_hi"))
+    days = iv.interval_days(F.greatest("lo", "other_lo"), F.least("hi", "other_hi"))
+    return a.join(other, "booking_number").groupBy("booking_number").agg(F.sum(days).alias(name))
+
+
 def released_days_per_booking(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Custody days of each booking spent out on temporary release.
 
@@ -338,19 +376,12 @@ def released_days_per_booking(spark: SparkSession, data_dir: str, as_of: dt.date
     """
     islands = _booking_islands(spark, data_dir, as_of)
     gaps = _gaps(spark, data_dir, as_of)
-    released = iv.merge_intervals(iv.released_intervals(gaps), ["booking_number"], "out_lo", "out_hi")
-    overlap = islands.join(released, "booking_number").select(
-        "booking_number",
-        F.greatest(F.col("lo"), F.col("out_lo")).alias("a"),
-        F.least(F.col("hi"), F.col("out_hi")).alias("b"),
-    )
-    overlap_days = overlap.where(F.col("a") <= F.col("b")).groupBy("booking_number").agg(
-        F.sum(iv.interval_days(F.col("a"), F.col("b"))).alias("released_days")
-    )
+    released = iv.merge_intervals(iv.released_intervals(gaps), ["booking_number"], "out_lo", "out_hi").toDF("booking_number", "lo", "hi")
+    released_days = overlap_days(islands, released, "released_days")
     with_gap = gaps.where(F.col("booking_number").isNotNull()).select("booking_number").distinct()
     with_days = islands.select("booking_number").distinct()
     both = with_days.join(with_gap, "booking_number")
-    out = both.join(overlap_days, "booking_number", "left")
+    out = both.join(released_days, "booking_number", "left")
     return out.select("booking_number", F.coalesce(F.col("released_days"), F.lit(0)).cast("long").alias("released_days"))
 
 
@@ -392,10 +423,8 @@ def hold_days_by_booking_range(
     """Days each booking was held within a report range, with the first and the last:
     the unit that billing is reconciled against. A day counts once, however many
     offenses or courts it was held for."""
-    rows = hold_day_rows(spark, data_dir, as_of=as_of).where(F.col("booking_day").between(F.lit(start), F.lit(end)))
-    return rows.select("booking_number", "booking_day").distinct().groupBy("booking_number").agg(
-        F.count("*").alias("held_days"), F.min("booking_day").alias("first_day"), F.max("booking_day").alias("last_day")
-    )
+    held = iv.new_days(hold_intervals(spark, data_dir, as_of=as_of, day_range=(start, end)), ["booking_number"])
+    return held.groupBy("booking_number").agg(*_held_days())
 
 
 def transfer_days_per_booking(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -404,11 +433,10 @@ def transfer_days_per_booking(spark: SparkSession, data_dir: str, as_of: dt.date
     moved = iv.fill_open_ends(_segments(spark, data_dir), ["credit_release_dt"], as_of).where(
         F.col("booking_number").isNotNull() & (F.lower(F.rtrim("release_type")) == "transfer")
     )
-    first, last = F.to_date("credit_arrive_dt"), F.to_date("credit_release_dt")
-    covered = moved.where(first <= last).select("booking_number", F.explode(F.sequence(first, last)).alias("booking_day")).distinct()
-    held = hold_day_rows(spark, data_dir, as_of=as_of).select("booking_number", "booking_day", F.lit(1).alias("held")).distinct()
-    days = covered.join(held, ["booking_number", "booking_day"], "left").groupBy("booking_number").agg(
-        F.count("*").alias("transfer_days"), F.count("held").alias("held_days")
-    )
+    stays = moved.select("booking_number", F.to_date("credit_arrive_dt").alias("lo"), F.to_date("credit_release_dt").alias("hi")).where("lo <= hi")
+    covered = iv.merge_intervals(stays, ["booking_number"], "lo", "hi")
+    held = iv.merge_intervals(hold_intervals(spark, data_dir, as_of=as_of), ["booking_number"], "lo", "hi")
+    total = covered.groupBy("booking_number").agg(F.sum(iv.interval_days(F.col("lo"), F.col("hi"))).alias("transfer_days"))
+    days = total.join(overlap_days(covered, held, "held_days"), "booking_number", "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return moved.select("booking_number").distinct().join(days, "booking_number", "left").select("booking_number", count("transfer_days"), count("held_days"))

@@ -43,28 +43,19 @@ def non_empty_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("rows").isNotNull() & (F.size("rows") > 0))
 
 
-def by_site_day(pages: DataFrame) -> DataFrame:
-    """Distinct non-empty pages, hash-partitioned by site-day.
-
-    This is the only shuffle of page data: de-duplication, page numbering and
-    every later per-transaction step keep to this partitioning. A site-day is
-    a bounded group (its pages hold one day's conversions of one view).
-    """
-    return non_empty_pages(pages).repartition("view_id", "ga_date").dropDuplicates(PAGE_KEYS)
-
-
 def page_rows(pages: DataFrame) -> DataFrame:
     """One row per reported conversion, numbered from 1 within its site-day.
 
-    ``row_seq`` follows page order, then position in the page: each page's
-    offset is the running total of the row counts of the pages before it.
+    ``row_seq`` follows page order, then position in the page: each page's offset is
+    the running total of the row counts of the pages before it. Pages are dealt out
+    one by one, so that a busy site-day is shared by many tasks; only the pages' row
+    counts are gathered per site-day.
     """
-    site_day = Window.partitionBy("view_id", "ga_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = by_site_day(pages).select(
-        *PAGE_KEYS,
-        "rows",
-        F.coalesce(F.sum(F.size("rows")).over(site_day), F.lit(0)).cast("long").alias("page_offset"),
-    )
+    contents = non_empty_pages(pages).select(*PAGE_KEYS, "rows").repartition(*PAGE_KEYS).dropDuplicates(PAGE_KEYS)
+    earlier = Window.partitionBy("view_id", "ga_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    counts = contents.select(*PAGE_KEYS, F.size("rows").cast("long").alias("n_rows"))
+    offsets = counts.select(*PAGE_KEYS, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("page_offset"))
+    numbered = contents.join(offsets.repartition(*PAGE_KEYS), PAGE_KEYS)
     rows = numbered.select("view_id", "ga_date", "page_offset", F.posexplode("rows").alias("pos", "cells"))
     cell = F.col("cells")
     return rows.select(
