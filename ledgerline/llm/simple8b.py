@@ -54,8 +54,8 @@ def _selectors(narrowest: np.ndarray) -> np.ndarray:
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, each block's first word, raw ids of the escapes), all unsigned."""
     n_blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros((n_blocks, BLOCK + _LONGEST), np.uint64)
-    full = np.zeros(n_blocks * BLOCK, np.uint64)
+    padded = np.zeros((n_blocks, BLOCK + _LONGEST), ids.dtype)
+    full = np.zeros(n_blocks * BLOCK, ids.dtype)
     full[: len(ids)] = ids
     padded[:, :BLOCK] = full.reshape(n_blocks, BLOCK)
     largest = int(ids.max()) if len(ids) else 0
@@ -81,7 +81,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for s, (count, width) in enumerate(PACKINGS, 1):
         mine = np.flatnonzero(selector == s)
         for k in range(count if len(mine) else 0):
-            words[mine] |= values[place[mine] + k] << np.uint64(k * width)
+            words[mine] |= values[place[mine] + k].astype(np.uint64) << np.uint64(k * width)
     escaped = np.flatnonzero(selector == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
     per_block = np.bincount(place // padded.shape[1], minlength=n_blocks)

@@ -32,8 +32,8 @@ from ledgerline.llm.batches import slices
 from ledgerline.llm.simple8b import pack, unpack
 
 SEGMENT_IDS = 1_000_000
-WORDS_AT_ONCE = 50_000
-TEXT_BYTES_AT_ONCE = 12_000_000
+WORDS_AT_ONCE = 20_000
+TEXT_BYTES_AT_ONCE = 10_000_000
 MARKS = ".,;:!?"
 # Letters of ASCII and Latin-1.
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
@@ -42,8 +42,11 @@ PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]?$"
 
 def _join(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The stretches of ``ids`` with these starts and sizes, one after the other."""
-    shift = starts - (np.cumsum(sizes) - sizes)
-    return ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+    total = int(sizes.sum())
+    kind = np.int32 if max(total, len(ids)) < 1 << 31 else np.int64
+    places = np.repeat((starts - (np.cumsum(sizes) - sizes)).astype(kind), sizes)
+    places += np.arange(total, dtype=kind)
+    return ids[places]
 
 
 class WordEncoder:
