@@ -1,21 +1,16 @@
-"""Finding benchmark items in documents, also when some words were changed.
-
-Edit distance is hard to index, Hamming distance is not. The CGK embedding turns
-one into the other: a walk over a word sequence writes down the current word at
-each step and moves on or stays by a random bit that depends on the step and the
-word. Two sequences with few edits soon walk in step again, so most of what they
-write is equal. A few steps, sampled at random, make a key; sequences that agree there
-meet. ``REPETITIONS`` walks with fresh bits and samples bring recall to its target.
-
-Windows are as long as the items: 4, 8, 16 or 32 words, the largest that an item
-surely covers wherever windows begin (every quarter of a window). Each place where a
-window's key is an item's is then checked by the exact edit distance between the whole
-item and the words around.
-
-Results: one row per document and item found there, with the fewest edits; none for
-clean documents. Null and empty texts and items match nothing. Items of fewer than
-``MIN_ITEM_WORDS`` words are no evidence and are not sought. Words are compared
-without ASCII case and punctuation. Repeated rows each give their own result.
+"""Finding benchmark items in documents, also when up to a fifth of their words were changed.
+
+No such item is missed. An item that may have k edits is cut into k + 1 pieces: each
+edit touches one piece at most, so a document that holds the item has one piece
+unchanged. Pieces have three or four words. Wherever a piece stands in a document,
+the exact edit distance between the whole item and the words around is taken, unless
+too few of those words are the item's.
+
+Results: one row per document and item found there, with the fewest edits and the first
+place that has them; none for clean documents. Null and empty texts and items match
+nothing. Items of fewer than ``MIN_ITEM_WORDS`` words are no evidence and are not sought.
+Words are compared without ASCII case and punctuation. Repeated rows each give their
+own result.
 """
 
 from __future__ import annotations
@@ -31,33 +26,18 @@ from ledgerline.llm.shingles import WHITE_SPACE, folding, hashed_words, mixed
 
 MIN_ITEM_WORDS = 8
 SIMILARITY = 0.8
-REPETITIONS = 6
-SAMPLED_STEPS = 6
-WINDOWS = (32, 16, 8, 4)
+PIECE_WORDS = 4
 ITEM_CHARS_AT_ONCE = 2_000_000
 FILTER_BITS = 21
 _PLAIN_WORDS = folding(WHITE_SPACE + bytes(c for c in range(33, 127) if not chr(c).isalnum()))
 
 
-def stride(window: int) -> int:
-    return max(1, window // 4)
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, window: int, repetition: int) -> np.ndarray:
-    """Keys of the windows of ``words`` at ``starts``. Past its end a window reads as blank."""
-    chosen = np.random.default_rng((window, repetition))
-    sampled = set(chosen.choice(2 * window, SAMPLED_STEPS, replace=False).tolist())
-    bits = mixed(words * np.uint64(chosen.integers(1 << 62) * 2 + 1))
-    at, key = starts.astype(np.int64), np.full(len(starts), window, np.uint64)
-    end = at + window
-    for step in range(max(sampled) + 1):
-        here = bits.take(at, mode="clip")
-        if step >= window:
-            here[at >= end] = 0
-        if step in sampled:
-            key = key * np.uint64(0x9E3779B97F4A7C15) + here
-        at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
-    return mixed(key)
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A key of the run of ``length`` words from each place on."""
+    keys = np.full(max(0, len(words) - length + 1), length, np.uint64)
+    for k in range(length):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(keys)]
+    return mixed(keys)
 
 
 def fewest_edits(item: list[int], words: list[int]) -> tuple[int, int]:
@@ -82,61 +62,64 @@ def fewest_edits(item: list[int], words: list[int]) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Keys of all windows of the items, and the search for them in texts."""
+    """Keys of the pieces of all items, and the search for the items in texts."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.names, self.items, keys, entries = [], [], [], []
+        self.names, self.items, keys, entries, lengths = [], [], [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)], set()
         texts = [text for _, text in items]
         for first, words, limits in hashed_words(texts, _PLAIN_WORDS):
             for i, (a, b) in enumerate(zip(limits[:-1], limits[1:]), first):
                 if b - a < MIN_ITEM_WORDS:
                     continue
                 item = words[a:b]
-                window = next(w for w in WINDOWS if w + stride(w) - 1 <= len(item))
-                offsets = np.arange(len(item) - window + 1)
-                for repetition in range(REPETITIONS):
-                    keys.append(walk_keys(item, offsets, window, repetition))
-                    entries.append(np.stack([np.full(len(offsets), len(self.items)), offsets], axis=1))
+                allowed = int(len(item) * (1 - SIMILARITY) + 1e-9)
+                length = min(PIECE_WORDS, len(item) // (allowed + 1))
+                offsets = np.arange(allowed + 1) * length
+                keys.append(run_keys(item, length)[offsets])
+                entries.append(np.stack([np.full(len(offsets), len(self.items)), offsets], axis=1))
+                lengths.add(length)
                 self.names.append(items[i][0])
-                self.items.append((item.tolist(), window))
-        self.keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+                self.items.append((item.tolist(), frozenset(item.tolist()), allowed))
+        self.keys = np.concatenate(keys)
         order = np.argsort(self.keys)
-        self.keys, self.entries = self.keys[order], np.concatenate(entries)[order] if entries else None
-        self.windows = sorted({window for _, window in self.items})
+        self.keys, self.entries, self.lengths = self.keys[order], np.concatenate(entries)[order], sorted(lengths)
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def _hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, place in ``words`` where it would begin) for every equal key, once."""
-        found = []
-        for window in self.windows:
-            starts = np.arange(0, len(words), stride(window))
-            for repetition in range(REPETITIONS):
-                keys = walk_keys(words, starts, window, repetition)
-                some = np.flatnonzero(self.maybe[keys >> np.uint64(64 - FILTER_BITS)])
-                low, high = np.searchsorted(self.keys, keys[some], "left"), np.searchsorted(self.keys, keys[some], "right")
-                for start, a, b in zip(starts[some[low < high]], low[low < high], high[low < high]):
-                    found.append(self.entries[a:b] * (1, -1) + (0, start))
-        return map(tuple, np.unique(np.concatenate(found), axis=0).tolist()) if found else iter(())
+    def _hits(self, words: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, place in ``words`` where the item would begin) for every piece found, once."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length in self.lengths:
+            keys = run_keys(words, length)
+            places = np.flatnonzero(self.maybe[keys >> np.uint64(64 - FILTER_BITS)])
+            texts = np.searchsorted(limits, places, "right") - 1
+            inside = places + length <= limits[texts + 1]
+            places, texts = places[inside], texts[inside]
+            low, high = (np.searchsorted(self.keys, keys[places], side) for side in ("left", "right"))
+            for text, place, a, b in zip(*(x[low < high] for x in (texts, places, low, high))):
+                numbers, offsets = self.entries[a:b].T
+                found.append(np.stack([np.full(b - a, text), numbers, place - offsets], axis=1))
+        return map(tuple, np.unique(np.concatenate(found), axis=0).tolist())
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, object, int, int]]:
         """(text number, item, edits, last word's number) for each item in each text."""
         for first, words, limits in hashed_words(texts, _PLAIN_WORDS):
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for number, begin in self._hits(words):
-                item, _ = self.items[number]
-                allowed = int(len(item) * (1 - SIMILARITY) + 1e-9)
-                # The window lies in one text; its item may be moved by the edits before it.
-                text = int(np.searchsorted(limits, min(max(begin + len(item) // 2, 0), len(words) - 1), "right")) - 1
-                for t in {text, max(text - 1, 0), min(text + 1, len(limits) - 2)}:
-                    a, b = max(begin - allowed, limits[t]), min(begin + len(item) + allowed, limits[t + 1])
-                    if b - a < len(item) - allowed or best.get((t, number), (allowed + 1,))[0] == 0:
-                        continue
-                    edits, end = fewest_edits(item, words[a:b].tolist())
-                    if edits <= allowed and edits < best.get((t, number), (allowed + 1,))[0]:
-                        best[t, number] = edits, int(a + end - limits[t])
-            for (t, number), (edits, end) in best.items():
-                yield first + t, self.names[number], edits, end
+            for text, number, begin in self._hits(words, limits):
+                item, known, allowed = self.items[number]
+                least = best.get((text, number), (allowed + 1, 0))
+                if least[0] == 0:
+                    continue
+                # The edits before a piece may have moved the item's begin, those after it its end.
+                a, b = max(begin - allowed, int(limits[text])), min(begin + len(item) + allowed, int(limits[text + 1]))
+                around = words[a:b].tolist()
+                if sum(map(known.__contains__, around)) < len(item) - allowed:
+                    continue
+                edits, end = fewest_edits(item, around)
+                if (edits, a + end - int(limits[text])) < least:
+                    best[text, number] = edits, a + end - int(limits[text])
+            for (text, number), (edits, end) in best.items():
+                yield first + text, self.names[number], edits, end
 
 
 def item_blocks(items: DataFrame, item_key: str, text: str) -> Iterator[list[tuple[object, str]]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerline.llm.chat import escape, format_conversations, read_back, render, unescape
 from ledgerline.llm.components import connected
-from ledgerline.llm.decontamination import fewest_edits, find_leaks
+from ledgerline.llm.decontamination import ItemIndex, fewest_edits, find_leaks
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 
@@ -107,6 +107,21 @@ def test_leaks(spark):
     assert find_leaks(documents, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leaks_with_a_fifth_of_the_words_edited():
+    """Items and edits are made up here. Every item must be found, as the whole text's edit distance has it."""
+    pick = random.Random(10)
+    words = [f"v{i}" for i in range(3000)]
+    items = [pick.choices(words, k=k) for k in [*range(8, 40), *range(40, 61), *range(40, 61), 75, 100, 150, 300]]
+    texts = []
+    for item in items:
+        changed = list(item)
+        for place in sorted(pick.sample(range(len(item)), len(item) // 5), reverse=True):
+            changed[place : place + 1] = pick.choice([["new"], [], [changed[place], "new"]])
+        texts.append([*pick.choices(words, k=pick.randrange(60)), *changed, *pick.choices(words, k=pick.randrange(60))])
+    found = {(text, item): rest for text, item, *rest in ItemIndex([*enumerate(map(" ".join, items))]).search([*map(" ".join, texts)])}
+    assert found == {(i, i): [*fewest_edits(item, text)] for i, (item, text) in enumerate(zip(items, texts))}
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "text " * 5, "big" if i % 4 else None if i % 8 else "small", "x") for i in range(16_000)]
     docs = spark.createDataFrame(rows, f"{TABLE}, source string, lots string")
