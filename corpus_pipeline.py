@@ -18,26 +18,36 @@ from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.queries import held_out, table, token_index
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the ids in ``dropped``. The ids are written first, so that Spark knows
-    their size and moves the documents only if the ids are too many to broadcast."""
-    return docs.join(saved(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` less those whose ``_row`` is in ``dropped``. These are written first, so that Spark
+    knows their size and moves the documents only if they are too many to broadcast."""
+    return rows.join(saved(dropped.select("_row").distinct()), "_row", "left_anti").drop("_row")
+
+
+def by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a digest of the text as ``_row``, for stages that judge a document by its
+    text alone: ids may be null or repeated."""
+    return docs.withColumn("_row", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language is found, such as rows of digits."""
-    found = identify_language(docs, learn_samples(docs, ~held_out()))
-    return without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    rows = by_text(docs)
+    found = identify_language(rows, learn_samples(docs, ~held_out()), key="_row")
+    return without(rows, found.where(F.col("lang_pred") == UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keeps one document of each group of near duplicates. Rows are numbered, and written so
+    that the numbers last, because even equal rows must be told apart here."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return without(rows, near_duplicates(rows, key="_row").where("not kept"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    return without(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")))
+    rows = by_text(docs)
+    return without(rows, find_leaks(rows, table(spark, sf_dir, "benchmark"), key="_row"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

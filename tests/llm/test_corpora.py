@@ -185,3 +185,15 @@ def test_pipeline_stages(spark, small_dir):
     index = stages["token ids"](spark, mixed, small_dir)
     last = index.orderBy(F.desc("start")).first()
     assert index.count() == mixed.count() and last.start + last.n_tokens == index.agg(F.sum("n_tokens")).first()[0]
+
+
+def test_stages_do_not_need_unique_ids(spark, small_dir):
+    """Documents made up for the test, with null and repeated ids."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    item = spark.read.parquet(f"{small_dir}/benchmark.parquet").first().text
+    story, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("story", "other"))
+    made_up = lambda *rows: spark.createDataFrame([(i, text, "en", "made up", 0) for i, text in rows], docs.schema)
+    texts = lambda stage, rows: sorted(row.text for row in dict(corpus_pipeline.STAGES)[stage](spark, rows, small_dir).where("source = 'made up'").collect())
+    assert texts("language", docs.union(made_up((None, "12 34"), (None, None), (-1, "56"), (-1, story), (None, other)))) == [other, story]
+    assert texts("near duplicates", made_up((None, story), (None, story), (-1, other), (-1, other), (-1, story), (-2, f"{other} end"))) in ([other, story], [f"{other} end", story])
+    assert texts("benchmarks", made_up((None, f"so {item}"), (-1, item), (-1, story), (None, other))) == [other, story]
