@@ -2,19 +2,21 @@
 
 No such item is missed. An item that may have k edits is cut into k + 1 pieces: each
 edit touches one piece at most, so a document that holds the item has one piece
-unchanged. Pieces have three or four words. Wherever a piece stands in a document,
+unchanged. Pieces have three or four words, or
+all of a shorter item. Wherever a piece stands in a document,
 the exact edit distance between the whole item and the words around is taken, unless
 too few of those words are the item's.
 
 Results: one row per document and item found there, with the fewest edits and the first
 place that has them; none for clean documents. Null and empty texts and items match
-nothing. Items of fewer than ``MIN_ITEM_WORDS`` words are no evidence and are not sought.
-Words are compared without ASCII case and punctuation. Repeated rows each give their
-own result.
+nothing. Items of fewer than ``MIN_EDITED_WORDS`` words must stand there unchanged. Words
+are compared without ASCII case and punctuation. In scripts written without spaces each
+character is a word. Repeated rows each give their own result.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +26,19 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import map_columns
 from ledgerline.llm.shingles import WHITE_SPACE, folding, hashed_words, mixed
 
-MIN_ITEM_WORDS = 8
+MIN_EDITED_WORDS = 8
 SIMILARITY = 0.8
 PIECE_WORDS = 4
 ITEM_CHARS_AT_ONCE = 2_000_000
 FILTER_BITS = 21
 _PLAIN_WORDS = folding(WHITE_SPACE + bytes(c for c in range(33, 127) if not chr(c).isalnum()))
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters, or else full-width punctuation.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])|[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
+
+
+def spaced(text: str | None) -> str | None:
+    """``text`` with spaces around each character of a script that is written without them."""
+    return text if not text or text.isascii() else _UNSPACED.sub(r" \1 ", text)
 
 
 def run_keys(words: np.ndarray, length: int) -> np.ndarray:
@@ -66,13 +75,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str]]):
         self.names, self.items, keys, entries, lengths = [], [], [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)], set()
-        texts = [text for _, text in items]
+        texts = [spaced(text) for _, text in items]
         for first, words, limits in hashed_words(texts, _PLAIN_WORDS):
             for i, (a, b) in enumerate(zip(limits[:-1], limits[1:]), first):
-                if b - a < MIN_ITEM_WORDS:
+                if a == b:
                     continue
                 item = words[a:b]
-                allowed = int(len(item) * (1 - SIMILARITY) + 1e-9)
+                allowed = int(len(item) * (1 - SIMILARITY) + 1e-9) if len(item) >= MIN_EDITED_WORDS else 0
                 length = min(PIECE_WORDS, len(item) // (allowed + 1))
                 offsets = np.arange(allowed + 1) * length
                 keys.append(run_keys(item, length)[offsets])
@@ -103,7 +112,7 @@ class ItemIndex:
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, object, int, int]]:
         """(text number, item, edits, last word's number) for each item in each text."""
-        for first, words, limits in hashed_words(texts, _PLAIN_WORDS):
+        for first, words, limits in hashed_words([spaced(text) for text in texts], _PLAIN_WORDS):
             best: dict[tuple[int, int], tuple[int, int]] = {}
             for text, number, begin in self._hits(words, limits):
                 item, known, allowed = self.items[number]

@@ -97,6 +97,7 @@ def test_leaks(spark):
         docs.append(", ".join([*around(), *changed, *around()]))
         edited.add((len(docs) - 1, i))
         docs.append(" ".join([*around(), *item[: len(item) // 2], *around()]))
+    exact.add((-3, -3))
     rows = [*enumerate(docs), (-1, None), (-2, ""), (-3, "short item")]
     benchmark = [*((i, " ".join(item)) for i, item in enumerate(items)), (-1, None), (-2, ""), (-3, "short item")]
     documents = spark.createDataFrame(rows, TABLE)
@@ -122,6 +123,14 @@ def test_leaks_with_a_fifth_of_the_words_edited():
     assert found == {(i, i): [*fewest_edits(item, text)] for i, (item, text) in enumerate(zip(items, texts))}
 
 
+def test_short_leaks_and_scripts_without_spaces():
+    """Items and texts are made up here. Short items are found if nothing in them was changed."""
+    items = ["Who wrote it?", "one two three four five six seven", "水は何度で沸騰しますか。", "你好吗？", "...", "ประเทศไทย"]
+    texts = ["They asked who wrote it.", "who wrote that", "one two three four five six seven", "one two three four five six eight", "問題：水は何度で沸騰するますか？答え", "他说你好吗", "你好", "ในประเทศไทยมี"]
+    found = {(text, item): edits for text, item, edits, _ in ItemIndex([*enumerate(items)]).search(texts)}
+    assert found == {(0, 0): 0, (2, 1): 0, (4, 2): 2, (5, 3): 0, (7, 5): 0}
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "text " * 5, "big" if i % 4 else None if i % 8 else "small", "x") for i in range(16_000)]
     docs = spark.createDataFrame(rows, f"{TABLE}, source string, lots string")
