@@ -14,7 +14,8 @@ until every two classes of a bucket are either in one group or compared. A compa
 looks at one bit of each of 512 coordinates first, then at the whole sets.
 
 Results: one row per document, repeated rows included. Texts without words have an
-empty set and are linked with nothing. A component is named by its smallest key.
+empty set and are linked with nothing. A component is named by its smallest key. Keys may
+be null or repeated: classes have numbers of their own until the end.
 """
 
 from __future__ import annotations
@@ -88,28 +89,27 @@ def shingles_of(texts: DataFrame) -> DataFrame:
     return map_columns(texts, ["id", "text"], make, f"id {kind}, shingles array<bigint>")
 
 
-def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: ``id``, ``n_shingles``, ``same`` (equal for equal sets), ``buckets`` and ``bits``."""
+def describe(texts: DataFrame) -> DataFrame:
+    """Per row: ``id``, ``digest``, ``n_shingles``, ``same`` (equal for equal sets), ``buckets`` and ``bits``."""
 
     def make():
         minhash = CirculantMinHash()
 
-        def step(keys, texts):
-            sets = shingle_sets(texts)
+        def step(keys, digests, found):
+            sets = shingle_sets(found)
             same = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
-            return keys, [len(x) for x in sets], same, *zip(*(minhash.describe(x) if len(x) else ([], []) for x in sets))
+            return keys, digests, [len(x) for x in sets], same, *zip(*(minhash.describe(x) if len(x) else ([], []) for x in sets))
 
         return step
 
-    return map_columns(docs, [key, text], make, f"id {docs.schema[key].dataType.simpleString()}, n_shingles bigint, same binary, buckets array<bigint>, bits array<bigint>")
+    return map_columns(texts, ["id", "digest", "text"], make, f"id {texts.schema['id'].dataType.simpleString()}, digest binary, n_shingles bigint, same binary, buckets array<bigint>, bits array<bigint>")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets share ``percent`` of their union.
-    ``texts`` has ``id`` and ``text`` of every class."""
-    wanted = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-    both = pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+    ``texts`` has ``id`` and ``text`` of every class in them."""
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
 
     def make():
@@ -137,17 +137,28 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` (the component's first) per row of ``docs``."""
-    described = saved(describe(docs, key, text))
-    classes = saved(described.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("class")))
-    firsts = described.join(classes.select(F.col("class").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
+    texts = docs.select(F.col(key).alias("id"), F.unhex(F.md5(F.col(text).cast("binary"))).alias("digest"), F.col(text).alias("text"))
+    described = saved(describe(texts))
+    classes = saved(described.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("name")).withColumn("class", F.monotonically_increasing_id()))
+    named = classes.withColumnRenamed("same", "set")
+    firsts = described.join(named, (F.col("same") == F.col("set")) & F.col("id").eqNullSafe(F.col("name"))).dropDuplicates(["class"])
+    firsts = firsts.select(F.col("class").alias("id"), "name", "digest", "buckets", "bits")
     placed = firsts.select("id", F.explode("buckets").alias("bucket")).repartition("bucket")
     shared = placed.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = saved(placed.join(shared.select("bucket", "hub"), "bucket"))
-    bits = saved(firsts.join(met.select("id").distinct(), "id", "left_semi").select("id", "bits"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    compared = saved(firsts.join(met.select("id").distinct(), "id", "left_semi").select("id", "name", "digest", "bits"))
+    bits = compared.select("id", "bits")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """``id`` and one ``text`` of each of these classes."""
+        wanted = compared.join(ids.distinct(), "id", "left_semi").select(F.col("id").alias("class"), "name", F.col("digest").alias("wanted"))
+        found = texts.join(wanted, F.col("id").eqNullSafe(F.col("name")) & (F.col("digest") == F.col("wanted")))
+        return found.select(F.col("class").alias("id"), "text").dropDuplicates(["id"])
+
     pairs = met.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     likely = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b").where(may_be_similar(F.col("bits_a"), F.col("bits_b"), percent))
-    links = saved(confirm(likely.select("a", "b"), texts, percent))
+    likely = likely.select("a", "b")
+    links = saved(confirm(likely, texts_of(likely.select(F.explode(F.array("a", "b")).alias("id"))), percent))
     live, hubs, sets, roots = met.where("id <> hub").select("bucket", "id"), FIRST_HUBS, None, connected(links)
     while True:
         grouped = live.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
@@ -156,7 +167,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
         if live.isEmpty():
             break
         if sets is None:
-            sets = saved(bits.join(shingles_of(texts.join(live.select("id").distinct(), "id", "left_semi")), "id"))
+            sets = saved(bits.join(shingles_of(texts_of(live.select("id"))), "id"))
         # Outside the bucket's main group, about ``hubs`` members a bucket, by hash, meet all the others.
         chance = F.pmod(F.xxhash64("id", "bucket", F.lit(hubs)), F.lit(1 << 20)) * F.col("n") < F.lit(hubs << 20)
         chosen = live.where((F.col("root") != F.col("main")) & chance)
@@ -165,8 +176,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
         links = saved(links.union(met_there.select("a.id", "b.id").distinct()))
         live = live.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
         roots, hubs = connected(links), hubs * 16
-    named = described.where("n_shingles > 0").join(classes, "same").join(roots.withColumnRenamed("id", "class"), "class", "left")
-    result = named.select("id", "n_shingles", F.coalesce("root", "class").alias("component_id")).union(
+    names = roots.join(classes.select(F.col("class").alias("id"), "name"), "id").groupBy("root").agg(F.min("name").alias("component"))
+    members = roots.join(names, "root").select(F.col("id").alias("class"), "component")
+    placed = described.where("n_shingles > 0").join(classes, "same").join(members, "class", "left")
+    result = placed.select("id", "n_shingles", F.coalesce("component", "name").alias("component_id")).union(
         described.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     )
-    return result.select(F.col("id").alias(key), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return result.select(F.col("id").alias(key), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

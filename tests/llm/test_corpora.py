@@ -61,6 +61,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    """Documents made up for the test."""
+    a, b, c = (" ".join(f"{word}{i}" for i in range(60)) for word in "abc")
+    rows = [(1, a), (1, b), (5, f"{a} end"), (7, f"{b} end"), (None, c), (None, c), (None, f"{c} end"), (9, f"{c} the end"), (None, "nothing here is like the others"), (None, None)]
+    got = Counter((row.doc_id, row.n_shingles, row.component_id, row.kept) for row in near_duplicates(spark.createDataFrame(rows, TABLE)).collect())
+    assert got == Counter([(1, 56, 1, True)] * 2 + [(5, 57, 1, False), (7, 57, 1, False), (9, 58, 9, True), (None, 57, 9, False), (None, 2, None, True), (None, 0, None, True)] + [(None, 56, 9, False)] * 2)
+
+
 def test_components_of_chains_and_stars(spark):
     pick = random.Random(6)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(20, 60)] + [(pick.randrange(200, 300), pick.randrange(200, 300)) for _ in range(70)]
