@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_columns
 from ledgerline.llm.chat import format_conversations, read_back, unescape
+from ledgerline.llm.clustering import cluster_vectors
 from ledgerline.llm.decontamination import find_leaks
 from ledgerline.llm.html_text import extract_text
 from ledgerline.llm.language import identify_language, learn_samples
@@ -17,8 +18,10 @@ from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.quality import judge_quality, learn_lines
 from ledgerline.llm.secret_scan import scan_secrets
+from ledgerline.llm.sharding import document_size, into_shards
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.token_file import read_token_file, write_token_file
+from ledgerline.llm.whitening import whiten
 from ledgerline.session import new_table_path
 
 MODEL_LENGTH = 4096
@@ -117,3 +120,28 @@ def conversation_digests(log: DataFrame) -> DataFrame:
     kind = log.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return map_columns(format_conversations(log), ["conv_id", "formatted", "loss_spans"], make, schema)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies when the corpus is cut into 24 shards of equal size."""
+    return into_shards(table(spark, data_dir, "documents")).select(
+        "doc_id", document_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, with how tight the clusters are and a digest of their centroids."""
+    found, centroids = cluster_vectors(table(spark, data_dir, "embeddings"))
+    digests = [(i, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for i, centroid in enumerate(centroids.tolist())]
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row per cluster
+    per_cluster = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return found.join(F.broadcast(per_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every embedding, each with variance 1."""
+    found = whiten(table(spark, data_dir, "embeddings"))
+    # An exact sum of squares outgrows 64 bits with hundreds of millions of vectors; it is NULL here then.
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
