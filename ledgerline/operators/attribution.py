@@ -19,6 +19,8 @@ superset of those keys and reuse that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,12 @@ def touch_arrays(paths: DataFrame) -> DataFrame:
     )
 
 
-def credited_transactions(paths: DataFrame, site: str = "website", strip_slashes_in_paths: bool = False) -> DataFrame:
+def credited_transactions(paths: DataFrame, site: str = "website", strip_slashes_in_paths: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per credited transaction with its touches after direct removal.
 
     Columns: ``site``, ``ga_date``, ``tx_key`` (the id as grouped),
-    ``transaction_id`` (as output), ``touches`` (channel keys in path order)
-    and ``n`` (their count).
+    ``transaction_id`` (as output), ``touches`` (channel keys in path order),
+    ``n`` (their count) and the kept report's columns that ``keep`` names.
     """
     firsts = first_per_transaction(paths, site).withColumn("tx_key", F.col("transaction_id"))
     if strip_slashes_in_paths:
@@ -67,17 +69,17 @@ def credited_transactions(paths: DataFrame, site: str = "website", strip_slashes
         cleaned = blank_slashes(firsts)
     arrays = touch_arrays(cleaned)
     touches = drop_direct(channel_keys(F.col("src"), F.col("med"), F.col("cmp")))
-    return arrays.select(site, "ga_date", "tx_key", "transaction_id", touches.alias("touches")).withColumn(
+    return arrays.select(site, "ga_date", "tx_key", "transaction_id", touches.alias("touches"), *keep).withColumn(
         "n", F.size("touches")
     )
 
 
-def touch_rows(credited: DataFrame, site: str = "website") -> DataFrame:
+def touch_rows(credited: DataFrame, site: str = "website", keep: Sequence[str] = ()) -> DataFrame:
     """One row per remaining touch: ``position`` from 1, ``n`` and ``channel``."""
     # The outer form keeps Spark from copying the touches expression into an
     # inferred non-empty filter; a path always has at least one touch.
     exploded = credited.select(
-        site, "ga_date", "tx_key", "transaction_id", "n", F.posexplode_outer("touches").alias("pos", "channel")
+        site, "ga_date", "tx_key", "transaction_id", "n", *keep, F.posexplode_outer("touches").alias("pos", "channel")
     ).where(F.col("channel").isNotNull())
     return exploded.withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
 
@@ -88,13 +90,13 @@ def touch_weights(credited: DataFrame, site: str = "website", weights: PositionW
     return rows.withColumn("weight", touch_weight(F.col("position"), F.col("n"), weights))
 
 
-def channel_positions(credited: DataFrame, site: str = "website") -> DataFrame:
+def channel_positions(credited: DataFrame, site: str = "website", keep: Sequence[str] = ()) -> DataFrame:
     """Per transaction and channel: whether it holds the first and the last
     touch, its number of middle touches, and the path's touch count."""
-    rows = touch_rows(credited, site)
+    rows = touch_rows(credited, site, keep)
     is_first = F.col("position") == 1
     is_last = F.col("position") == F.col("n")
-    return rows.groupBy(site, "ga_date", "tx_key", "transaction_id", "channel").agg(
+    return rows.groupBy(site, "ga_date", "tx_key", "transaction_id", "channel", *keep).agg(
         F.max(is_first).alias("holds_first"),
         F.max(is_last).alias("holds_last"),
         F.sum(F.when(~is_first & ~is_last, 1).otherwise(0)).alias("middles"),
@@ -102,10 +104,10 @@ def channel_positions(credited: DataFrame, site: str = "website") -> DataFrame:
     )
 
 
-def channel_credit(credited: DataFrame, site: str = "website", weights: PositionWeights = DEFAULT_WEIGHTS) -> DataFrame:
+def channel_credit(credited: DataFrame, site: str = "website", weights: PositionWeights = DEFAULT_WEIGHTS, keep: Sequence[str] = ()) -> DataFrame:
     """Per transaction and channel: ``share`` (exact, DOUBLE) and ``units``
     (rounded, in 0.00001)."""
-    pos = channel_positions(credited, site)
+    pos = channel_positions(credited, site, keep)
     args = (F.col("holds_first"), F.col("holds_last"), F.col("middles"), F.col("n"))
     return pos.select(
         site,
@@ -116,10 +118,11 @@ def channel_credit(credited: DataFrame, site: str = "website", weights: Position
         channel_share(*args, weights).alias("share"),
         credit_units(*args, weights).alias("units"),
         F.col("holds_last"),
+        *keep,
     )
 
 
-def credit_rows(credits: DataFrame, site: str = "website") -> DataFrame:
+def credit_rows(credits: DataFrame, site: str = "website", keep: Sequence[str] = ()) -> DataFrame:
     """The credit table's seven columns; source, medium and campaign are the
     channel key's first three '/'-separated parts."""
     return credits.select(
@@ -130,6 +133,7 @@ def credit_rows(credits: DataFrame, site: str = "website") -> DataFrame:
         channel_part("channel", 1).alias("medium"),
         channel_part("channel", 2).alias("campaign"),
         units_to_decimal(F.col("units")).alias("revenue_proportion"),
+        *keep,
     )
 
 
@@ -138,15 +142,17 @@ def position_attribution(
     site: str = "website",
     strip_slashes_in_paths: bool = False,
     weights: PositionWeights = DEFAULT_WEIGHTS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Credit share of each channel on each credited transaction's path.
 
     Returns ``ga_date, <site>, transaction_id, source, medium, campaign,
     revenue_proportion`` (DECIMAL(6,5)); with ``site='view_id'`` the site
     column keeps its name so that a site list can be joined on afterwards.
+    Columns that ``keep`` names come from the report that was kept.
     """
-    credits = channel_credit(credited_transactions(paths, site, strip_slashes_in_paths), site, weights)
-    out = credit_rows(credits, site)
+    credits = channel_credit(credited_transactions(paths, site, strip_slashes_in_paths, keep), site, weights, keep)
+    out = credit_rows(credits, site, keep)
     return out if site == "website" else out.withColumnRenamed("website", site)
 
 

@@ -12,6 +12,7 @@ list file).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -350,19 +351,29 @@ def incomplete_site_days(spark: SparkSession, data_dir: str, refetch_path: str |
 
 
 def credits_from_pages(
-    pages: DataFrame, sites: DataFrame, start: dt.date | None, end: dt.date | None, keep_view_id: bool = False
+    pages: DataFrame,
+    sites: DataFrame,
+    start: dt.date | None,
+    end: dt.date | None,
+    keep_view_id: bool = False,
+    keep: Sequence[str] = (),
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Credit rows of every listed site-day, computed from saved pages.
 
-    Pages of unlisted views are dropped before the shuffle; credits are
-    computed per view and day, then each site-list line attaches its website
-    (a line listed twice yields its rows twice).
+    Pages of unlisted views are dropped first. Pages are unnested where they are read (only
+    a few large files are dealt out first), and conversions are shuffled once, by view, day and transaction. Then each site-list line attaches
+    its website (a line listed twice yields its rows twice). ``keep`` names columns of
+    the kept conversion to pass on, such as ``conversion_value``. ``only`` limits the work to
+    its site-days (``view_id``, ``ga_date``).
     """
     listed = sites.select("view_id").distinct()
-    pages = pg.in_range(pages, start, end).join(listed, "view_id", "left_semi")
-    paths = pg.flatten_paths(pg.page_rows(pages))
-    credits = attr.position_attribution(paths, site="view_id")
-    return credits.join(sites, "view_id").select(*CREDIT_COLUMNS, *(["view_id"] if keep_view_id else []))
+    pages = pg.spread_out(pg.in_range(pages, start, end)).join(listed, "view_id", "left_semi")
+    if only is not None:
+        pages = pages.join(only, ["view_id", "ga_date"], "left_semi")
+    paths = pg.flatten_paths(pg.ordered_rows(pages), keep)
+    credits = attr.position_attribution(paths, site="view_id", keep=keep)
+    return credits.join(sites, "view_id").select(*CREDIT_COLUMNS, *keep, *(["view_id"] if keep_view_id else []))
 
 
 def attribution_etl(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_notes as clean_notes_col
 from ledgerline.functions.text import mentions_recognizance as pr_col, normalize_code, split_list
+from ledgerline.operators import blocks as bl
 from ledgerline.operators import holds as hd
 from ledgerline.operators import intervals as iv
 from ledgerline.operators.tokens import request_tokens
@@ -22,6 +23,7 @@ from ledgerline.schemas import BOOKING_OFFENSES, HOLD_DATE_COLUMNS, HOLD_DAY_COL
 from ledgerline.session import new_table_path
 from ledgerline.settings import AS_OF, COURTS, MAX_STAY_DAYS, REPORT_END, REPORT_START
 from ledgerline.sources import sinks
+from ledgerline.sources.jdbc import balanced_ranges
 from ledgerline.sources.tables import load
 
 BOOKING_COLUMNS = [f.name for f in BOOKING_OFFENSES.fields]
@@ -274,11 +276,6 @@ def hold_counts_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _year_days(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
-    days = hold_day_rows(spark, data_dir, day_range=(start, end))
-    return days.withColumn("court_code", normalize_code("court_code")).where(F.col("court_code").isNotNull())
-
-
 def _year_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold_intervals(spark, data_dir, day_range=(REPORT_START, REPORT_END)).where(F.col("court_code").isNotNull())
 
@@ -302,11 +299,30 @@ def daily_population_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_population(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct inmates per court and day (HyperLogLog sketches,
-    merged map-side; small groups stay in the sketch's exact list mode)."""
-    days = _year_days(spark, data_dir)
-    return days.groupBy("court_code", "booking_day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("inmate_number", lg_config_k)).cast("double").alias("inmates")
+    """Approximate distinct inmates per court and day.
+
+    Each stretch of days is cut into blocks of 1, 2, 4, ... days, and every block gets one
+    HyperLogLog sketch of its inmates, merged map-side. A day's estimate joins the sketches of the few
+    blocks that hold it, so there is no row per inmate and day. Small sketches are exact.
+    """
+    held = _year_intervals(spark, data_dir).select("court_code", "inmate_number", F.inline(bl.day_blocks("lo", "hi")))
+    sketches = held.groupBy("court_code", "length", "number").agg(F.hll_sketch_agg("inmate_number", lg_config_k).alias("sketch"))
+    daily = sketches.select("court_code", "sketch", F.explode(bl.block_days("length", "number")).alias("booking_day"))
+    return daily.groupBy("court_code", "booking_day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("inmates"))
+
+
+def court_bed_days(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Bed-days that each court owes per month: a day on which several courts hold an inmate is shared
+    equally among them. ``sole_days`` are those on which no other court held the inmate.
+
+    An inmate's days for a court are one bit mask a month; whole numbers of days are added up by the number
+    of courts sharing them, and divided last.
+    """
+    held = hold_intervals(spark, data_dir, as_of=as_of).where("court_code IS NOT NULL")
+    masks = bl.month_days(held, ["inmate_number", "court_code"])
+    counted = bl.shared_days(masks, ["inmate_number", "month"], "court_code").groupBy("month", "court_code", "sharers").agg(F.sum("n_days").alias("n_days"))
+    return counted.groupBy("month", "court_code").agg(
+        F.sum(F.col("n_days") / F.col("sharers")).alias("bed_days"), F.coalesce(F.sum(F.when(F.col("sharers") == 1, F.col("n_days"))), F.lit(0)).alias("sole_days")
     )
 
 
@@ -440,3 +456,9 @@ def transfer_days_per_booking(spark: SparkSession, data_dir: str, as_of: dt.date
     days = total.join(overlap_days(covered, held, "held_days"), "booking_number", "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return moved.select("booking_number").distinct().join(days, "booking_number", "left").select("booking_number", count("transfer_days"), count("held_days"))
+
+
+def balanced_extract_ranges(spark: SparkSession, data_dir: str, most: int = 16) -> DataFrame:
+    """Ranges of booking numbers that split the custody segments evenly, for pulling the next
+    extract in parallel."""
+    return balanced_ranges(_segments(spark, data_dir), "booking_number", most).toDF("first_booking", "last_booking", "segments")

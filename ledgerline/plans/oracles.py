@@ -669,6 +669,47 @@ WHERE r.inmate_number IS NOT NULL
       AND ({_REQUEST_ACTIVE} OR {_PENDING})
       AND NOT EXISTS (SELECT 1 FROM ct WHERE ct.request_id = q.request_id AND ct.c = upper(rtrim(o.court))))"""
 
+# ------------------------------------------------------------------ money, corrections, models
+
+CHANNEL_REVENUE = (
+    "WITH " + _ETL_PATHS + "," + _CREDITED_TOUCHES.format(**dict(_BLANKED, table="site_paths")) + "," + _CHANNEL_UNITS + "," + _SITES + """,
+first_values AS (
+  SELECT p.view_id, p.ga_date, p.transaction_id, arg_min(coalesce(struct_pack(v := p.conversion_value), struct_pack(v := NULL)), p.row_seq).v AS value
+  FROM page_rows p GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', u.ga_date) AS DATE) AS month, s.website,
+  split_part(u.channel, '/', 1) AS source, split_part(u.channel, '/', 2) AS medium, split_part(u.channel, '/', 3) AS campaign,
+  CAST(sum(coalesce(TRY_CAST(f.value AS DECIMAL(18, 2)), 0) * CAST(u.units AS DECIMAL(12, 0))) / 100000 AS DECIMAL(28, 7)) AS revenue
+FROM units u JOIN (SELECT DISTINCT website, view_id FROM sites) s ON s.view_id = u.website
+JOIN first_values f ON f.view_id = u.website AND f.ga_date = u.ga_date AND f.transaction_id IS NOT DISTINCT FROM u.tx_key
+GROUP BY ALL"""
+)
+
+_SEEN = "(SELECT * FROM mcf_pages WHERE fetched_at <= ga_date + INTERVAL 36 HOUR)"
+
+CREDIT_CORRECTIONS = (
+    "WITH correct AS (" + ATTRIBUTION_ETL + "), loaded AS (" + ATTRIBUTION_ETL.replace("FROM mcf_pages", "FROM " + _SEEN) + """)
+SELECT 'add' AS change, * FROM (SELECT * FROM correct EXCEPT ALL SELECT * FROM loaded)
+UNION ALL
+SELECT 'remove' AS change, * FROM (SELECT * FROM loaded EXCEPT ALL SELECT * FROM correct)"""
+)
+
+ATTRIBUTION_MODEL_COMPARISON = (
+    "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + """
+SELECT website, channel,
+  sum(CASE WHEN n = 1 THEN 1.0 WHEN n = 2 THEN (CASE pos WHEN 1 THEN 3.0 ELSE 4.0 END) / 7 WHEN pos = 1 THEN 0.3 WHEN pos = n THEN 0.4
+    ELSE 0.3::DOUBLE / (n - 2) END::DOUBLE) AS position_based,
+  CAST(count(*) FILTER (pos = 1) AS BIGINT) AS first_touch, CAST(count(*) FILTER (pos = n) AS BIGINT) AS last_touch, sum(1::DOUBLE / n) AS linear
+FROM numbered GROUP BY ALL"""
+)
+
+COURT_BED_DAYS = (
+    "WITH held AS (SELECT DISTINCT inmate_number, booking_day, upper(rtrim(court_code)) AS court_code FROM (" + HOLD_DAYS + """) WHERE court_code IS NOT NULL),
+shared AS (SELECT *, count(*) OVER (PARTITION BY inmate_number, booking_day) AS k FROM held)
+SELECT CAST(date_trunc('month', booking_day) AS DATE) AS month, court_code, sum(1::DOUBLE / k) AS bed_days, CAST(count(*) FILTER (k = 1) AS BIGINT) AS sole_days
+FROM shared GROUP BY ALL"""
+)
+
 ORACLES: dict[str, str] = {
     "position_attribution": POSITION_ATTRIBUTION,
     "position_attribution_stripped": POSITION_ATTRIBUTION_STRIPPED,
@@ -738,4 +779,8 @@ ORACLES: dict[str, str] = {
     "roster_by_request": ROSTER_BY_REQUEST,
     "weekly_channel_credits": WEEKLY_CHANNEL_CREDITS,
     "attribution_etl_resume": ATTRIBUTION_ETL,
+    "channel_revenue": CHANNEL_REVENUE,
+    "credit_corrections": CREDIT_CORRECTIONS,
+    "attribution_model_comparison": ATTRIBUTION_MODEL_COMPARISON,
+    "court_bed_days": COURT_BED_DAYS,
 }

@@ -8,8 +8,9 @@ page may have been saved more than once; copies are identical.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.paths import path_string
@@ -43,25 +44,22 @@ def non_empty_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("rows").isNotNull() & (F.size("rows") > 0))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per reported conversion, numbered from 1 within its site-day.
+def spread_out(pages: DataFrame) -> DataFrame:
+    """``pages`` dealt out one by one if they lie in fewer splits than there are cores to
+    unnest them; else as they are, without a shuffle. ``pages`` must be a plain scan."""
+    if pages.rdd.getNumPartitions() >= pages.sparkSession.sparkContext.defaultParallelism:
+        return pages
+    return pages.repartition(*PAGE_KEYS)
 
-    ``row_seq`` follows page order, then position in the page: each page's offset is
-    the running total of the row counts of the pages before it. Pages are dealt out
-    one by one, so that a busy site-day is shared by many tasks; only the pages' row
-    counts are gathered per site-day.
-    """
-    contents = non_empty_pages(pages).select(*PAGE_KEYS, "rows").repartition(*PAGE_KEYS).dropDuplicates(PAGE_KEYS)
-    earlier = Window.partitionBy("view_id", "ga_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    counts = contents.select(*PAGE_KEYS, F.size("rows").cast("long").alias("n_rows"))
-    offsets = counts.select(*PAGE_KEYS, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("page_offset"))
-    numbered = contents.join(offsets.repartition(*PAGE_KEYS), PAGE_KEYS)
-    rows = numbered.select("view_id", "ga_date", "page_offset", F.posexplode("rows").alias("pos", "cells"))
+
+def _conversions(pages: DataFrame, row_seq: Column) -> DataFrame:
+    """The cells of every row of ``pages``. ``row_seq`` may use ``pos``, the row's place in its page."""
+    rows = pages.select("*", F.posexplode("rows").alias("pos", "cells"))
     cell = F.col("cells")
     return rows.select(
         "view_id",
         "ga_date",
-        (F.col("page_offset") + F.col("pos") + 1).alias("row_seq"),
+        row_seq.alias("row_seq"),
         F.get(cell, 0)["conversionPathValue"]["nodeValue"].alias("source_nodes"),
         F.get(cell, 1)["conversionPathValue"]["nodeValue"].alias("medium_nodes"),
         F.get(cell, 2)["conversionPathValue"]["nodeValue"].alias("campaign_nodes"),
@@ -70,8 +68,33 @@ def page_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_paths(rows: DataFrame) -> DataFrame:
-    """The flat path table: three path strings and the transaction id per conversion."""
+def ordered_rows(pages: DataFrame) -> DataFrame:
+    """One row per reported conversion, with a ``row_seq`` that grows in response order within
+    its site-day but leaves gaps. Nothing is shuffled; a page saved twice gives its rows twice,
+    with equal ``row_seq``, which does no harm where one row per transaction is kept."""
+    place = F.shiftleft(F.col("page").cast("long"), 32) + F.col("pos")
+    return _conversions(non_empty_pages(pages).select(*PAGE_KEYS, "rows"), place)
+
+
+def page_rows(pages: DataFrame) -> DataFrame:
+    """One row per reported conversion, numbered from 1 without gaps within its site-day.
+
+    ``row_seq`` follows page order, then position in the page: each page's offset is
+    the running total of the row counts of the pages before it. Contents are shuffled once,
+    page by page, so that a busy site-day is shared by many tasks; the offsets
+    come from a scan of their own, which passes on no more than a count per page.
+    """
+    pages = non_empty_pages(pages)
+    counts = pages.groupBy(*PAGE_KEYS).agg(F.max(F.size("rows")).cast("long").alias("n_rows"))
+    earlier = Window.partitionBy("view_id", "ga_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*PAGE_KEYS, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("page_offset"))
+    contents = pages.select(*PAGE_KEYS, "rows").repartition(*PAGE_KEYS).dropDuplicates(PAGE_KEYS)
+    return _conversions(contents.join(offsets, PAGE_KEYS), F.col("page_offset") + F.col("pos") + 1)
+
+
+def flatten_paths(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The flat path table: three path strings and the transaction id per conversion.
+    ``keep`` names further columns of ``rows`` to pass on."""
     return rows.select(
         "view_id",
         "ga_date",
@@ -80,6 +103,7 @@ def flatten_paths(rows: DataFrame) -> DataFrame:
         path_string("medium_nodes").alias("medium_path"),
         path_string("campaign_nodes").alias("campaign_path"),
         "transaction_id",
+        *keep,
     )
 
 

@@ -55,3 +55,14 @@ def test_pages_scan_prunes_columns_and_days(spark, small_dir):
     plan = physical_plan(A.credits_from_pages(A._pages(spark, small_dir), sites, A.REPORT_START, A.REPORT_END))
     assert "fetched_at" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "GreaterThanOrEqual(ga_date,2025-01-01)" in plan
+
+
+def exchanges_of(df, column: str) -> int:
+    """How many exchanges of the plan carry ``column``."""
+    return len(re.findall(rf"^\(\d+\) Exchange[^\n]*\nInput [^\n]*\b{column}#", physical_plan(df), re.M))
+
+
+def test_page_contents_are_shuffled_once_at_most(spark, small_dir):
+    assert exchanges_of(A.page_rows(spark, small_dir), "rows") == 1
+    sites, _ = A._sites(spark, small_dir)
+    assert exchanges_of(A.credits_from_pages(A._pages(spark, small_dir), sites, A.REPORT_START, A.REPORT_END), "rows") <= 1

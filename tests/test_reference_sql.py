@@ -7,6 +7,8 @@ import pytest
 
 from ledgerline.plans import attribution as A
 from ledgerline.plans import holds as H
+from ledgerline.plans import models as M
+from ledgerline.plans import revenue as V
 from ledgerline.plans import roster as R
 from ledgerline.plans.oracles import ORACLES
 from ledgerline.plans.resume import attribution_etl_resume
@@ -82,6 +84,10 @@ QUERIES = {
     "roster_by_request": R.roster_by_request,
     "weekly_channel_credits": A.weekly_channel_credits,
     "attribution_etl_resume": attribution_etl_resume,
+    "channel_revenue": V.channel_revenue,
+    "credit_corrections": V.credit_corrections,
+    "attribution_model_comparison": M.attribution_model_comparison,
+    "court_bed_days": H.court_bed_days,
 }
 
 
