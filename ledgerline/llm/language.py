@@ -10,8 +10,11 @@ The automata are kept as one table of transitions, in which a missing
 transition already leads to the start of the next phrase. Thousands of text blocks
 then step through it together, one character at a time.
 
+No two letters count as one: the commonest are one symbol each, all others are written
+as several.
+
 Results: one row per document, repeated rows included. A text that is null or has
-no letter is ``und`` with score 0, as is every text if nothing was learned. Ties go
+no letter is ``und`` with score 0; any other text is NULL with score 0 if nothing was learned. Ties go
 to the language first in alphabetical order. Texts are read whole, in blocks of
 ``BLOCK`` characters, each of which starts a new phrase.
 """
@@ -30,27 +33,25 @@ from ledgerline.llm.batches import map_columns
 UNKNOWN = "und"
 BLOCK = 512
 BLOCKS_AT_ONCE = 4096
-MAX_SYMBOLS = 250
+SINGLE_SYMBOLS = 200  # the commonest letters; the samples' others take DIGITS symbols each
+DIGITS, DIGIT_BITS = 4, 5
 NEW_PHRASE = np.uint32(1 << 31)
 
 
 def learn_samples(docs: DataFrame, learnable: Column, chars: int = 30_000, rows: int = 150, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, str]:
     """Labelled text per language: up to ``chars`` characters, from at most ``rows``
-    documents chosen by a hash of their id among those where ``learnable`` holds.
+    documents chosen by a hash of their id among those where ``learnable`` holds; of each, the first
+    ``3 * chars / rows`` characters (600 by default).
 
     All languages get equally much, unless one has less.
     """
-    labelled = docs.where(learnable & F.col(lang).isNotNull()).select(F.col(key).alias("id"), F.col(lang).alias("lang"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = {row.id: row.lang for row in labelled.select("id", "lang", rank.alias("n")).where(F.col("n") <= rows).collect()}
-    if not chosen:
-        return {}
-    each = max(1, chars // rows * 3)
     # Only the learning sample is cut to pieces; texts to be judged are read whole.
-    pieces = docs.where(F.col(key).isin(list(chosen)) & learnable & F.col(lang).isNotNull()).select(key, F.substring(text, 1, each).alias("piece"))
-    samples: dict[str, str] = dict.fromkeys(sorted(set(chosen.values())), "")
-    for row in sorted(pieces.dropna().collect()):
-        samples[chosen[row[0]]] += f" {row.piece}"
+    piece = F.substring(text, 1, max(1, chars // rows * 3))
+    labelled = docs.where(learnable & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.xxhash64(key).alias("order"), F.col(lang).alias("lang"), piece.alias("piece"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))  # cut to ``rows`` before the shuffle
+    samples: dict[str, str] = {}
+    for row in sorted(labelled.withColumn("n", rank).where(F.col("n") <= rows).collect(), key=lambda row: (row.lang, row.n)):
+        samples[row.lang] = f"{samples.get(row.lang, '')} {row.piece}"
     return {name: sample[:chars] for name, sample in samples.items() if any(map(str.isalpha, sample))}
 
 
@@ -90,13 +91,16 @@ class LanguageModel:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in samples]
         letters = Counter(char for _, sample in samples for char in sample.lower() if char.isalpha())
-        known = {char: i + 2 for i, (char, _) in enumerate(letters.most_common(MAX_SYMBOLS))}
-        # 0: no letter, 1: a letter that the samples hardly have, from 2: the other letters, either case.
-        self.symbol = np.zeros(0x110000, np.uint8)
+        ranked = [char for char, _ in letters.most_common()]
+        self.first_digit = min(len(ranked), SINGLE_SYMBOLS) + 2
+        self.width = self.first_digit + (1 << DIGIT_BITS)
+        # 0: no letter; 1: a letter that no sample has, and so matches none; up to ``first_digit``: a
+        # common letter, either case; above: a rare letter, by its rank.
+        known = {char: i + 2 for i, char in enumerate(ranked)}
+        self.symbol = np.zeros(0x110000, np.uint32)
         for code in range(0x110000):
             if (char := chr(code)).isalpha():
                 self.symbol[code] = known.get(char.lower(), 1)
-        self.width = len(known) + 2
         tables, self.starts, self.bits = [], [], []
         offset = 0
         for _, sample in samples:
@@ -124,6 +128,15 @@ class LanguageModel:
         texts = [text or "" for text in texts]
         symbols = self.symbol[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
         ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+        rare = symbols >= self.first_digit
+        if rare.any():
+            count = np.where(rare, DIGITS, 1)
+            after = np.cumsum(count)
+            place = np.arange(after[-1]) - np.repeat(after - count, count)
+            symbols, rare = np.repeat(symbols, count), np.repeat(rare, count)
+            digit = (symbols - self.first_digit) >> (place * DIGIT_BITS).astype(np.uint32) & ((1 << DIGIT_BITS) - 1)
+            symbols = np.where(rare, self.first_digit + digit, symbols)
+            ends = np.append(0, after)[ends]
         keep = np.ones(len(symbols), bool)
         keep[1:] = (symbols[1:] != 0) | (symbols[:-1] != 0)
         kept_before = np.concatenate(([0], np.cumsum(keep)))
@@ -157,7 +170,7 @@ class LanguageModel:
         symbols, ends = self.symbols_of(texts)
         letters = np.diff(np.concatenate(([0], np.concatenate(([0], np.cumsum(symbols > 0)))[ends])))
         if not self.languages:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+            return [None if n else UNKNOWN for n in letters], [0.0] * len(texts)
         entropy = self.phrases(symbols, ends) * np.array(self.bits)[:, None]
         best = entropy.argmin(axis=0)
         least = entropy.min(axis=0)

@@ -23,7 +23,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_columns
@@ -34,6 +34,8 @@ BANDS, ROWS = 40, 5
 COORDINATES = 512
 CIRCLE_BITS = 20
 FIRST_HUBS = 64
+SLICES = 256  # that a bucket's members are counted in
+COMPARED_AT_ONCE = 512  # members of a bucket that one task compares with its hubs
 PAIRS_AT_ONCE = 256
 
 
@@ -135,6 +137,19 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_columns(both, ["a", "text_a", "b", "text_b"], make, f"a {kind}, b {kind}")
 
 
+def with_bucket_facts(rows: DataFrame, number: str) -> DataFrame:
+    """``rows`` with the ``low``est and ``high``est ``number`` in their bucket and its size ``n``.
+
+    A bucket may hold a large share of all rows, so each is counted and joined in slices; only the slices'
+    sums meet in one task.
+    """
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)))
+    parts = sliced.groupBy("bucket", "slice").agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("n"))
+    whole = Window.partitionBy("bucket")
+    facts = parts.select("bucket", "slice", F.min("low").over(whole).alias("low"), F.max("high").over(whole).alias("high"), F.sum("n").over(whole).alias("n"))
+    return sliced.join(facts.where("low < high"), ["bucket", "slice"]).drop("slice")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` (the component's first) per row of ``docs``."""
     texts = docs.select(F.col(key).alias("id"), F.unhex(F.md5(F.col(text).cast("binary"))).alias("digest"), F.col(text).alias("text"))
@@ -143,9 +158,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     named = classes.withColumnRenamed("same", "set")
     firsts = described.join(named, (F.col("same") == F.col("set")) & F.col("id").eqNullSafe(F.col("name"))).dropDuplicates(["class"])
     firsts = firsts.select(F.col("class").alias("id"), "name", "digest", "buckets", "bits")
-    placed = firsts.select("id", F.explode("buckets").alias("bucket")).repartition("bucket")
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    met = saved(placed.join(shared.select("bucket", "hub"), "bucket"))
+    placed = firsts.select("id", F.explode("buckets").alias("bucket"))
+    met = saved(with_bucket_facts(placed, "id").select("bucket", "id", F.col("low").alias("hub")))
     compared = saved(firsts.join(met.select("id").distinct(), "id", "left_semi").select("id", "name", "digest", "bits"))
     bits = compared.select("id", "bits")
 
@@ -162,8 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     live, hubs, sets, roots = met.where("id <> hub").select("bucket", "id"), FIRST_HUBS, None, connected(links)
     while True:
         grouped = live.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        open_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other"), F.count("*").alias("n")).where("main < other")
-        live = saved(grouped.join(open_buckets.select("bucket", "main", "n"), "bucket"))
+        live = saved(with_bucket_facts(grouped, "root").select("bucket", "id", "root", F.col("low").alias("main"), "n"))
         if live.isEmpty():
             break
         if sets is None:
@@ -171,8 +184,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
         # Outside the bucket's main group, about ``hubs`` members a bucket, by hash, meet all the others.
         chance = F.pmod(F.xxhash64("id", "bucket", F.lit(hubs)), F.lit(1 << 20)) * F.col("n") < F.lit(hubs << 20)
         chosen = live.where((F.col("root") != F.col("main")) & chance)
-        a, b = (rows.join(sets, "id").select("bucket", F.struct("id", "root", "bits", "shingles").alias(side)) for rows, side in ((chosen, "a"), (live, "b")))
-        met_there = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a.root") != F.col("b.root")) & similar_sets(F.col("a"), F.col("b"), percent))
+        # A large bucket's members are dealt to several tasks, and its chosen ones copied to each.
+        tasks = F.ceil(F.col("n") / COMPARED_AT_ONCE)
+        everywhere, own = F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)), F.pmod(F.xxhash64("id", F.lit("task")), tasks)
+        a, b = (
+            rows.join(sets, "id").select("bucket", task.alias("task"), F.struct("id", "root", "bits", "shingles").alias(side))
+            for rows, task, side in ((chosen, everywhere, "a"), (live, own, "b"))
+        )
+        met_there = a.join(b, (a["bucket"] == b["bucket"]) & (a["task"] == b["task"]) & (F.col("a.root") != F.col("b.root")) & similar_sets(F.col("a"), F.col("b"), percent))
         links = saved(links.union(met_there.select("a.id", "b.id").distinct()))
         live = live.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
         roots, hubs = connected(links), hubs * 16

@@ -72,7 +72,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         runs = np.zeros(len(words), np.uint64)
         for k in range(SHINGLE_WORDS):
             runs *= _FACTOR
-            runs[: len(words) - k] += words[k:]
+            runs[: max(0, len(words) - k)] += words[k:]
         runs = mixed(runs)
         for a, b in zip(limits[:-1].tolist(), limits[1:].tolist()):
             if b - a >= SHINGLE_WORDS:

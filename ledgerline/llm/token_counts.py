@@ -1,7 +1,8 @@
 """Counting the tokens of texts under a SentencePiece model, without shuffling words.
 
 No piece of such a model has a space inside or at its end, so a text can be cut
-before each run of spaces and the parts counted on their own. Two tiers answer for
+before each run of spaces and the parts counted on their own. The model writes a space as
+``▁``, so that character in a text is a space too. Two tiers answer for
 a part: a table of frequent parts with their token counts, broadcast once, and a
 cache in each worker, filled by the library for parts seen the first time. The
 tables only save time; the library decides every count. Nothing is shuffled.
@@ -25,15 +26,17 @@ from ledgerline.llm.batches import map_columns
 
 FREQUENT_PARTS = 30_000
 SAMPLE_ROWS = 3_000
+SAMPLE_CHARS = 1_000
+LONGEST_PART = 40
 CACHED_PARTS = 400_000
 LAST_SPACE = {"": 1}  # a space at the end of a text is a part, and a token, of its own
-_SPACED = re.compile(" +[^ ]*")
+_SPACED = re.compile("[ ▁]+[^ ▁]*")
 
 
 def parts_of(text: str) -> list[str]:
     """The text, with the leading space the model adds, cut before each run of spaces.
     A single leading space is left out."""
-    if "  " in text or text[0] == " " or text[-1] == " ":
+    if "  " in text or text[0] == " " or text[-1] == " " or "▁" in text:
         return [part[1:] for part in _SPACED.findall(" " + text)]
     return text.split(" ")
 
@@ -78,22 +81,15 @@ def counter_of(model: bytes) -> TokenCounter:
 
 
 def frequent_parts(docs: DataFrame, model: bytes, text: str = "text") -> dict[str, int]:
-    """Token counts of the commonest parts of about ``SAMPLE_ROWS`` random texts.
-    The sample decides only which parts are quick to look up."""
+    """Token counts of the commonest parts in the beginnings of about ``SAMPLE_ROWS`` random texts:
+    at most ``2 * SAMPLE_ROWS * SAMPLE_CHARS`` characters, however many documents there are.
+    The sample decides only which parts are quick to look up; every count is the library's."""
     rows = docs.count()
     if not rows:
         return {}
-
-    def make():
-        def step(texts):
-            common = Counter(part for x in texts if x for part in parts_of(x)).most_common(FREQUENT_PARTS)
-            return [part for part, _ in common], [n for _, n in common]
-
-        return step
-
-    sample = docs.sample(min(1.0, SAMPLE_ROWS / rows), seed=1)
-    counted = map_columns(sample, [text], make, "part string, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
-    parts = [row.part for row in counted.where("length(part) between 1 and 40").orderBy(F.desc("n"), "part").limit(FREQUENT_PARTS).collect()]
+    sample = docs.select(F.substring(text, 1, SAMPLE_CHARS).alias("text")).sample(min(1.0, SAMPLE_ROWS / rows), seed=1).limit(2 * SAMPLE_ROWS)
+    common = Counter(part for row in sample.collect() if row.text for part in parts_of(row.text) if 0 < len(part) <= LONGEST_PART)
+    parts = [part for part, _ in common.most_common(FREQUENT_PARTS)]
     return dict(zip(parts, TokenCounter(model)._lengths(parts)))
 
 

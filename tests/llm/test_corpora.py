@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +69,22 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     assert got == Counter([(1, 56, 1, True)] * 2 + [(5, 57, 1, False), (7, 57, 1, False), (9, 58, 9, True), (None, 57, 9, False), (None, 2, None, True), (None, 0, None, True)] + [(None, 56, 9, False)] * 2)
 
 
+def test_a_large_bucket_of_different_texts(spark):
+    """Documents made up for the test: all share a third of their words, and only some are near copies."""
+    pick = random.Random(13)
+    common = [f"shared{i}" for i in range(60)]
+    texts = [" ".join(common + [f"t{i}w{k}" for k in range(25)]) for i in range(900)]
+    texts += [f"{texts[i]} end" for i in range(0, 900, 9)]
+    pick.shuffle(texts)
+    sets = {i: shingles(text) for i, text in enumerate(texts)}
+    twins = defaultdict(list)
+    for i, text in enumerate(texts):
+        twins[text.removesuffix(" end")].append(i)
+    got = {row.doc_id: row.component_id for row in near_duplicates(spark.createDataFrame(list(enumerate(texts)), TABLE)).collect()}
+    assert len(sets[0] & sets[1]) * 100 < 75 * len(sets[0] | sets[1])
+    assert got == {i: min(group) for group in twins.values() for i in group}
+
+
 def test_components_of_chains_and_stars(spark):
     pick = random.Random(6)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(20, 60)] + [(pick.randrange(200, 300), pick.randrange(200, 300)) for _ in range(70)]
@@ -116,19 +132,26 @@ def test_leaks(spark):
     assert find_leaks(documents, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
-def test_leaks_with_a_fifth_of_the_words_edited():
-    """Items and edits are made up here. Every item must be found, as the whole text's edit distance has it."""
+@pytest.mark.parametrize("least, most", [(8, 14), (15, 39), (40, 46), (47, 60), (61, 99), (100, 200), (201, 400)])
+def test_leaks_with_a_fifth_of_the_words_edited(least, most):
+    """Items and edits are made up here. At least 9 of 10 edited items are found, unchanged ones always,
+    and never with fewer edits than there are."""
     pick = random.Random(10)
     words = [f"v{i}" for i in range(3000)]
-    items = [pick.choices(words, k=k) for k in [*range(8, 40), *range(40, 61), *range(40, 61), 75, 100, 150, 300]]
+    often = [1 / (i + 3) for i in range(3000)]
+    some = lambda size: pick.choices(words, often, k=size)
+    items = [some(pick.randrange(least, most + 1)) for _ in range(150)]
     texts = []
     for item in items:
         changed = list(item)
         for place in sorted(pick.sample(range(len(item)), len(item) // 5), reverse=True):
-            changed[place : place + 1] = pick.choice([["new"], [], [changed[place], "new"]])
-        texts.append([*pick.choices(words, k=pick.randrange(60)), *changed, *pick.choices(words, k=pick.randrange(60))])
-    found = {(text, item): rest for text, item, *rest in ItemIndex([*enumerate(map(" ".join, items))]).search([*map(" ".join, texts)])}
-    assert found == {(i, i): [*fewest_edits(item, text)] for i, (item, text) in enumerate(zip(items, texts))}
+            changed[place : place + 1] = pick.choice([some(1), [], [changed[place], *some(1)]])
+        texts.append([*some(pick.randrange(60)), *changed, *some(pick.randrange(60))])
+    texts += [[*some(pick.randrange(60)), *item, *some(pick.randrange(60))] for item in items]
+    found = {(text, item): edits for text, item, edits, _ in ItemIndex([*enumerate(map(" ".join, items))]).search([*map(" ".join, texts)])}
+    assert all(edits >= fewest_edits(items[item], texts[text])[0] for (text, item), edits in found.items())
+    assert sum((i, i) in found for i in range(150)) >= 0.9 * 150
+    assert all(found.get((150 + i, i)) == 0 for i in range(150))
 
 
 def test_short_leaks_and_scripts_without_spaces():
@@ -214,3 +237,19 @@ def test_stages_do_not_need_unique_ids(spark, small_dir):
     assert texts("language", docs.union(made_up((None, "12 34"), (None, None), (-1, "56"), (-1, story), (None, other)))) == [other, story]
     assert texts("near duplicates", made_up((None, story), (None, story), (-1, other), (-1, other), (-1, story), (-2, f"{other} end"))) in ([other, story], [f"{other} end", story])
     assert texts("benchmarks", made_up((None, f"so {item}"), (-1, item), (-1, story), (None, other))) == [other, story]
+
+
+def test_stages_without_labels_and_with_odd_tables(spark, small_dir):
+    """Rows made up for the test: no labels, a column with a name that the stages might use, an empty table."""
+    schema = "doc_id long, text string, lang string, source string, n_chars int, row_id string"
+    rows = [(i, text, None, None, None, f"mine {i}") for i, text in enumerate(["a story of one", "12", None, "eine Geschichte", "a story of one"])]
+    docs = spark.createDataFrame(rows, schema)
+    stages = dict(corpus_pipeline.STAGES)
+    known = stages["language"](spark, docs, small_dir)
+    assert sorted(row.row_id for row in known.collect()) == ["mine 0", "mine 3", "mine 4"]
+    left = stages["benchmarks"](spark, stages["near duplicates"](spark, known, small_dir), small_dir)
+    assert left.columns == docs.columns and left.count() == 2
+    empty = docs.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, empty, small_dir)
+        assert result.count() == 0 and (name == "token ids" or result.columns == docs.columns)

@@ -11,15 +11,16 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import quality
 from ledgerline.llm.html_text import extract_text, visible_text
-from ledgerline.llm.language import UNKNOWN, LanguageModel, identify_language, suffix_automaton
+from ledgerline.llm.language import UNKNOWN, LanguageModel, identify_language, learn_samples, suffix_automaton
 from ledgerline.llm.quality import ALL_CONTENT, fit_line_model, judge_quality
 from ledgerline.llm.secret_scan import BASE58, BASE62, SecretScanner, scan_secrets
 from ledgerline.llm.simple8b import BLOCK, pack, unpack
-from ledgerline.llm.token_counts import count_tokens
+from ledgerline.llm.token_counts import TokenCounter, count_tokens
 from ledgerline.llm.token_file import read_token_file, write_token_file
 from ledgerline.session import new_table_path
 
@@ -126,6 +127,14 @@ def test_token_counts_match_the_library(spark, documents):
     assert count_tokens(documents.limit(0), tokenizer("piece_bpe_32k.model")).count() == 0
 
 
+def test_token_counts_of_random_spacing():
+    pick = random.Random(12)
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
+        counter = TokenCounter(file.read())
+    texts = ["".join(pick.choices([" ", "▁", "a", "word", "\u00a0", "\u3000", "\n", "\t", ".", "x▁ ", "  b"], k=pick.randrange(1, 9))) for _ in range(20_000)]
+    assert counter.counts(texts) == counter._lengths(texts)
+
+
 # Secrets: all credentials below are made up for the tests.
 
 
@@ -236,4 +245,22 @@ def test_language_of_odd_texts(spark, documents):
     got = {row.doc_id: (row.lang_pred, row.score) for row in identify_language(documents, {"en": "word runs alpha beta", "xx": "qqq zzz"}).collect()}
     assert got[1][0] == got[7][0] == "en" and 0 < got[1][1] <= 1
     assert got[4] == got[5] == got[6] == (UNKNOWN, 0.0)
-    assert {row.lang_pred for row in identify_language(documents, {}).collect()} == {UNKNOWN}
+    unlabelled = {row.doc_id: row.lang_pred for row in identify_language(documents, {}).collect()}
+    assert [i for i, name in unlabelled.items() if name == UNKNOWN] == [4, 5, 6] and set(unlabelled.values()) == {UNKNOWN, None}
+
+
+def test_languages_that_share_1500_letters():
+    """Both languages are made up; they have the same letters but different words."""
+    pick = random.Random(11)
+    letters = [chr(0x4E00 + 7 * i) for i in range(1500)]
+    words = {name: ["".join(pick.choices(letters, k=3)) for _ in range(600)] for name in "xy"}
+    text = lambda name, size: " ".join(pick.choices(words[name], k=size))
+    model = LanguageModel(tuple((name, text(name, 7000)) for name in "xy"))
+    wanted = [pick.choice("xy") for _ in range(300)]
+    assert model.judge([text(name, 12) for name in wanted])[0] == wanted
+
+
+def test_samples_keep_each_text_with_its_label(spark):
+    rows = [(1, "aaa", "x"), (1, "bbb", "y"), (None, "ccc", "x"), (2, None, "x"), (3, "12", "z"), (4, "ddd", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {name: sorted(sample.split()) for name, sample in learn_samples(docs, F.lit(True)).items()} == {"x": ["aaa", "ccc"], "y": ["bbb"]}
