@@ -3,11 +3,14 @@
 A tolerant tree builder supplies the end tags that HTML lets authors leave out and
 ignores those that match nothing. Elements are laid out as they close: paragraphs
 are set apart, list items get their marker and indent, table cells are put in
-columns. Text that is not shown (head, scripts, styles, templates, hidden
-attributes, ``display:none``, closed details) is left out; all other text is kept.
+columns, spanning ones included. Text that is not shown (head, scripts, styles, templates, hidden
+attributes, ``display:none``, ``visibility:hidden`` unless made visible again inside, closed details and
+dialogs, what stands in for media that cannot be played) is left out; all other text is kept.
 
 Results: one row per page, repeated rows included; null and empty pages have an empty
-text. Pages are read whole, and nesting may be of any depth.
+text. Pages are read whole, and nesting may be of any depth; beyond ``DEEPEST`` levels of
+lists, quotes and tables text is no longer indented. A cell wider than ``WIDEST_COLUMN`` keeps its line, and
+the cells to its right follow on the next one, in their columns.
 """
 
 from __future__ import annotations
@@ -24,13 +27,13 @@ _TAG = re.compile(
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-_UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe".split())
-UNSEEN = frozenset("head script style title noscript template iframe object svg datalist".split())
+UNSEEN = frozenset("head script style title noscript template iframe object datalist video audio canvas defs desc metadata".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
-BLOCKS = SPACED | frozenset("address article aside body details dialog div dd dt fieldset figcaption footer form header html legend li main nav section summary caption".split())
+BLOCKS = SPACED | frozenset("address article aside body details dialog div dd dt fieldset figcaption footer form header html legend li main nav section summary caption svg text".split())
 # Start tag: (open elements that it ends, elements that these searches stop at).
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "table"}),
@@ -46,7 +49,10 @@ ENDS = {
     "body": ({"head"}, set()),
 }
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
-WIDEST_PADDED = 40
+OWN_FLOW = frozenset("li td th table caption blockquote".split())
+WIDEST_COLUMN = 120
+DEEPEST = 50
+MOST_SPANNED = 1000, 65_534  # columns, rows
 
 
 class Flow:
@@ -99,40 +105,70 @@ class Flow:
         return self.lines
 
 
-def in_columns(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Table rows of (cell lines, columns spanned) as lines with aligned cells."""
+def in_columns(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Table rows of (cell lines, columns spanned, rows spanned) as lines with aligned cells."""
     widths: dict[int, int] = {}
-    for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths.get(column, 0), min(max(map(len, lines), default=0), WIDEST_PADDED))
-            column += span
+    free_from: dict[int, int] = {}  # first row in which a column is free again
+    placed, spanning = [], []
+    for at, row in enumerate(rows):
+        column, cells = 0, []
+        for lines, across, down in row:
+            while free_from.get(column, 0) > at:
+                column += 1
+            width = min(max(map(len, lines), default=0), WIDEST_COLUMN)
+            if across == 1:
+                widths[column] = max(widths.get(column, 0), width)
+            else:
+                spanning.append((column, across, width))
+            if down > 1:
+                free_from.update(dict.fromkeys(range(column, column + across), at + down))
+            cells.append((column, lines))
+            column += across
+        placed.append(cells)
+    for column, across, width in spanning:  # the last column spanned makes up for what is missing
+        last = column + across - 1
+        there = sum(widths.get(c, 0) for c in range(column, last + 1)) + 2 * (across - 1)
+        widths[last] = widths.get(last, 0) + max(0, width - there)
+    starts, left = {}, 0
+    for column in range(max((cells[-1][0] for cells in placed if cells), default=0) + 1):
+        starts[column] = left
+        left += widths.get(column, 0) + 2
     out = []
-    for row in rows:
-        for i in range(max((len(lines) for lines, _ in row), default=0)):
-            column, parts = 0, []
-            for lines, span in row:
-                width = sum(widths.get(c, 0) for c in range(column, column + span)) + 2 * (span - 1)
-                parts.append((lines[i] if i < len(lines) else "").ljust(width))
-                column += span
-            out.append("  ".join(parts).rstrip())
+    for cells in placed:
+        for i in range(max((len(lines) for _, lines in cells), default=0)):
+            line = ""
+            for column, lines in cells:
+                if i < len(lines) and lines[i]:
+                    if len(line) > max(0, starts[column] - 1):
+                        out.append(line)
+                        line = ""
+                    line = line.ljust(starts[column]) + lines[i]
+            out.append(line.rstrip())
     return out
 
 
+def _number(written: str | None, most: int, otherwise: int = 1) -> int:
+    return min(int(written), most) if written and written.isdecimal() and len(written) < 10 else otherwise
+
+
 class Element:
-    __slots__ = ("name", "flow", "unseen", "as_is", "marker", "count", "rows", "span", "shown")
+    __slots__ = ("name", "flow", "level", "unseen", "invisible", "as_is", "marker", "count", "rows", "across", "down", "shown")
 
     def __init__(self, name: str, parent: Element | None, attributes: dict[str, str]):
         self.name = name
-        self.flow = Flow() if parent is None or name in ("li", "td", "th", "table", "caption", "blockquote") else parent.flow
+        own = parent is None or name in OWN_FLOW and parent.level < DEEPEST
+        self.flow = Flow() if own else parent.flow
+        self.level = parent.level + own if parent is not None else 0
         self.shown = name != "details" or "open" in attributes
-        unseen = name in UNSEEN or "hidden" in attributes or bool(_UNSEEN_STYLE.search(attributes.get("style", "")))
+        style = {what.lower(): value.lower() for what, value in _STYLE.findall(attributes.get("style", ""))}
+        unseen = name in UNSEEN or "hidden" in attributes or style.get("display") == "none" or name == "dialog" and "open" not in attributes
         self.unseen = parent is not None and (parent.unseen or unseen or not parent.shown and name != "summary")
+        self.invisible = style["visibility"] in ("hidden", "collapse") if style.get("visibility", "inherit") != "inherit" else parent is not None and parent.invisible
         self.as_is = name == "pre" or parent is not None and parent.as_is
-        self.count = int(attributes["start"]) if attributes.get("start", "").isdecimal() else 1
+        self.count = _number(attributes.get("start"), 10**9)
         self.rows = [] if name == "table" else parent.rows if parent is not None else None
-        self.span = min(int(attributes["colspan"]), 1000) if attributes.get("colspan", "").isdecimal() and int(attributes["colspan"]) else 1
+        self.across = max(1, _number(attributes.get("colspan"), MOST_SPANNED[0]))
+        self.down = _number(attributes.get("rowspan"), MOST_SPANNED[1]) or MOST_SPANNED[1]  # 0: to the end
         self.marker = "- "
 
 
@@ -147,6 +183,7 @@ class Page:
 
     def __init__(self):
         self.open = [Element("", None, {})]
+        self.places: dict[str, list[int]] = {}  # of the open elements of each name in ``open``
 
     def start(self, name: str, written: str) -> None:
         ends, stops = ENDS.get(name, ((), ()))
@@ -165,33 +202,38 @@ class Page:
             return
         if name in ("td", "th", "tr") and top.rows is None:
             name = "div"  # a cell outside any table
-        element = Element(name, top, _attributes(written))
-        if name == "li":
-            owner = next((x for x in reversed(self.open) if x.name in ("ol", "ul")), None)
-            if owner is not None and owner.name == "ol":
-                element.marker = f"{owner.count}. "
-                owner.count += 1
+        attributes = _attributes(written)
+        element = Element(name, top, attributes)
+        if name == "li" and self._last("ol") > self._last("ul"):
+            owner = self.open[self._last("ol")]
+            number = _number(attributes.get("value"), 10**9, owner.count)
+            element.marker, owner.count = f"{number}. ", number + 1
         if not element.unseen:
             if name in BLOCKS and element.flow is top.flow:
                 element.flow.block(name in SPACED)
             if name == "tr":
                 element.rows.append([])
+        self.places.setdefault(name, []).append(len(self.open))
         self.open.append(element)
 
+    def _last(self, name: str) -> int:
+        """The place of the innermost open element of this name, or 0."""
+        places = self.places.get(name)
+        return places[-1] if places else 0
+
     def _end_first(self, names, stops) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].name in names:
-                while len(self.open) > i:
-                    self.close()
-                return
-            if self.open[i].name in stops:
-                return
+        """Closes the innermost open element of ``names`` and all inside it, unless one of ``stops`` is between."""
+        place = max(map(self._last, names))
+        if place and place > max(map(self._last, stops), default=0):
+            while len(self.open) > place:
+                self.close()
 
     def end(self, name: str) -> None:
         self._end_first({name}, () if name in TABLE_PARTS else {"td", "th", "table"})
 
     def close(self) -> None:
         element, top = self.open.pop(), self.open[-1]
+        self.places[element.name].pop()
         if element.unseen:
             return
         flow = element.flow
@@ -203,7 +245,7 @@ class Page:
         if element.name in ("td", "th"):
             if not element.rows:
                 element.rows.append([])
-            element.rows[-1].append((lines, element.span))
+            element.rows[-1].append((lines, element.across, element.down))
             return
         if element.name == "li":
             lines = [(element.marker if not i else " " * len(element.marker)) + line if line or not i else "" for i, line in enumerate(lines)]
@@ -218,7 +260,7 @@ class Page:
 
     def text(self, text: str) -> None:
         top = self.open[-1]
-        if text and top.shown and not top.unseen:
+        if text and top.shown and not top.unseen and not top.invisible:
             top.flow.add(unescape(text), top.as_is)
 
     def result(self) -> str:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -200,6 +201,14 @@ def test_secret_scan_keeps_every_row(documents):
         ("<details><summary>S</summary>hidden</details><details open><summary>T</summary>shown</details>", "S\nT\nshown"),
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("a </p> b </div> <c", "a b <c"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<td>d</table>", "a  b\n   c  d"),
+        ("<table><tr><td rowspan=0 colspan=2>both<td>b<tr><td>c<tr><td>d</table>", "both  b\n      c\n      d"),
+        (f"<table><tr><td>{'w' * 60}<td>b<tr><td>a<td>c</table>", f"{'w' * 60}  b\na{' ' * 61}c"),
+        (f"<table><tr><td>{'w' * 130}<td>b<tr><td>a<td>c</table>", f"{'w' * 130}\n{' ' * 122}b\na{' ' * 121}c"),
+        ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b><i>no</i></div>", "yes"),
+        ("<dialog>no</dialog><dialog open>yes</dialog><video>no</video><canvas>no</canvas>", "yes"),
+        ("<svg><title>no</title><text>one</text><text>two</text></svg>", "one\ntwo"),
+        ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
         ("<a title=\"x > y\">in</a> out", "in out"),
     ],
 )
@@ -208,11 +217,71 @@ def test_layout(html, text):
 
 
 def test_deep_nesting_and_rows(spark):
+    began = time.process_time()
     assert visible_text("<div>" * 50_000 + "x") == "x"
+    assert visible_text("<p><button>" + "<div>" * 50_000 + "x") == "x"
+    assert time.process_time() - began < 5
+    for tags in ("<ul><li>a", "<blockquote>a", "<table><tr><td>a", "<ol><li><div>a"):
+        assert visible_text(tags * 5_000).count("a") == 5_000
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (2, None)], "page_id long, html string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "a"), (1, "a"), (2, "")]
 
 
+def random_page(pick: random.Random, depth: int = 0) -> tuple[str, list[str] | str]:
+    """A made-up element as HTML, and what it shows: a string for text within a line, or else whole lines."""
+    word = "".join(pick.choices("abc", k=pick.randrange(1, 6)))
+    kind = pick.choice(["text", "b", "hidden", "div", "ul", "ol", "table"][: 7 if depth < 3 else 3])
+    if kind == "text":
+        return f" {word} ", f" {word} "
+    if kind == "b":
+        return f"<b>{word}</b>", word
+    if kind == "hidden":
+        return pick.choice([f"<i hidden>{word}</i>", f"<script>{word}</script>", f"<div style='display:none'><p>{word}</div>"]), ""
+    if kind == "table":
+        cells = [["".join(pick.choices("abc", k=pick.randrange(1, 9))) for _ in range(3)] for _ in range(pick.randrange(1, 4))]
+        widths = [max(len(row[i]) for row in cells) for i in range(3)]
+        lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in cells]
+        return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in cells) + "</table>", ["", *lines, ""]
+    parts = [random_page(pick, depth + 1) for _ in range(pick.randrange(1, 4))]
+    if kind == "div":
+        return f"<div>{''.join(html for html, _ in parts)}</div>", plain_lines([shown for _, shown in parts])
+    html, lines = "", []
+    for i, (inside, shown) in enumerate(parts, 1):
+        marker = f"{i}. " if kind == "ol" else "- "
+        item = plain_lines([shown])
+        while item and not item[0]:
+            item.pop(0)
+        while item and not item[-1]:
+            item.pop()
+        lines += [(" " * len(marker) if k else marker) + line if line or not k else "" for k, line in enumerate(item)]
+        html += f"<li>{inside}"
+    return f"<{kind}>{html}</{kind}>", ["", *lines, ""]
+
+
+def plain_lines(shown: list[list[str] | str]) -> list[str]:
+    """Strings next to each other share a line."""
+    lines, line = [], ""
+    for part in [*shown, []]:
+        if isinstance(part, str):
+            line += part
+            continue
+        if line.strip():
+            lines.append(" ".join(line.split()))
+        line = ""
+        lines += part
+    return lines
+
+
+def test_random_pages_match_a_plain_layout():
+    pick = random.Random(14)
+    for _ in range(3000):
+        parts = [random_page(pick) for _ in range(pick.randrange(1, 5))]
+        # Empty lines set blocks apart: one at most, and none at either end.
+        want = re.sub("\n\n+", "\n\n", "\n".join(plain_lines([shown for _, shown in parts]))).strip("\n")
+        page = "".join(html for html, _ in parts)
+        assert re.sub(" +$", "", visible_text(page), flags=re.M) == re.sub(" +$", "", want, flags=re.M), page
+
+
 # Languages
 
 
