@@ -172,7 +172,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     pairs = met.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     likely = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b").where(may_be_similar(F.col("bits_a"), F.col("bits_b"), percent))
     likely = likely.select("a", "b")
-    links = saved(confirm(likely, texts_of(likely.select(F.explode(F.array("a", "b")).alias("id"))), percent))
+    # Written first, so that Spark can split the pairs of a hub that has very many.
+    likely_texts = saved(texts_of(likely.select(F.explode(F.array("a", "b")).alias("id"))))
+    links = saved(confirm(likely, likely_texts, percent))
     live, hubs, sets, roots = met.where("id <> hub").select("bucket", "id"), FIRST_HUBS, None, connected(links)
     while True:
         grouped = live.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
