@@ -96,9 +96,10 @@ def expand_days(df: DataFrame, start: str, end: str, max_days: int | None = MAX_
     return explode_days(spans, "_lo", "_hi", day)
 
 
-def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> DataFrame:
+def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str, any_of: Sequence[str] = ()) -> DataFrame:
     """Unions the day intervals [lo, hi] of each group of ``keys`` into disjoint,
-    non-adjacent intervals (NULL keys group together).
+    non-adjacent intervals (NULL keys group together). The flags that ``any_of`` names
+    hold for a union if they do for any interval in it.
 
     Gaps-and-islands: ordered by start, an interval opens a new island when it
     begins after the day following the furthest end seen so far. Repeated
@@ -106,11 +107,13 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
     and the final grouping share one shuffle on ``keys``.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(lo), F.col(hi))
-    reached = df.select(*keys, lo, hi).distinct().withColumn("_reach", F.max(F.col(hi)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    reached = df.select(*keys, lo, hi, *any_of).distinct().withColumn("_reach", F.max(F.col(hi)).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     reach = F.col("_reach")
     flagged = reached.withColumn("_opens", F.when(reach.isNull() | (F.col(lo) > F.date_add(reach, 1)), 1).otherwise(0))
     numbered = flagged.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "_island").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_island")
+    return numbered.groupBy(*keys, "_island").agg(
+        F.min(lo).alias(lo), F.max(hi).alias(hi), *(F.max(flag).alias(flag) for flag in any_of)
+    ).drop("_island")
 
 
 def new_days(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str = "hi") -> DataFrame:

@@ -710,6 +710,38 @@ SELECT CAST(date_trunc('month', booking_day) AS DATE) AS month, court_code, sum(
 FROM shared GROUP BY ALL"""
 )
 
+# ------------------------------------------------------------------ spells in custody, day by day
+
+_SPELLS = f"""
+held AS (
+  SELECT {{keys}}, out_date IS NULL AS is_open,
+    unnest(generate_series(CAST(in_date AS DATE), CAST(coalesce(out_date, {AS_OF_SQL}) AS DATE), INTERVAL 1 DAY)) AS day
+  FROM booking_offenses WHERE {{where}}
+),
+days AS (SELECT {{names}}, CAST(day AS DATE) AS day, bool_or(is_open) AS is_open FROM held GROUP BY ALL),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY {{names}} ORDER BY day) AS INTEGER) AS run FROM days),
+spells AS (SELECT {{names}}, min(day) AS lo, max(day) AS hi, bool_or(is_open) AS is_open FROM runs GROUP BY {{names}}, run)"""
+
+RETURN_TO_CUSTODY = (
+    "WITH " + _SPELLS.format(keys="inmate_number", names="inmate_number", where="in_date IS NOT NULL") + """
+SELECT CAST(date_trunc('month', a.hi) AS DATE) AS release_month, CAST(count(*) AS BIGINT) AS releases,
+  CAST(count(*) FILTER (EXISTS (SELECT 1 FROM spells b WHERE b.inmate_number = a.inmate_number AND b.lo > a.hi AND b.lo <= a.hi + 365)) AS BIGINT) AS returned
+FROM spells a WHERE NOT a.is_open AND a.hi <= DATE '2025-01-15' GROUP BY 1"""
+)
+
+STAY_LENGTH_BY_COURT = (
+    "WITH " + _SPELLS.format(
+        keys="upper(rtrim(court_code)) AS court_code, inmate_number", names="court_code, inmate_number", where="in_date IS NOT NULL AND court_code IS NOT NULL"
+    ) + """,
+lengths AS (SELECT court_code, CAST(hi - lo + 1 AS INTEGER) AS stay_days, is_open FROM spells),
+ends AS (SELECT court_code, stay_days, CAST(count(*) AS BIGINT) AS ended FROM lengths WHERE NOT is_open GROUP BY ALL),
+risks AS (
+  SELECT e.court_code, e.stay_days, CAST(count(*) AS BIGINT) AS at_risk, e.ended
+  FROM ends e JOIN lengths l ON l.court_code = e.court_code AND l.stay_days >= e.stay_days GROUP BY ALL
+)
+SELECT *, product(1 - ended::DOUBLE / at_risk) OVER (PARTITION BY court_code ORDER BY stay_days) AS still_held FROM risks"""
+)
+
 ORACLES: dict[str, str] = {
     "position_attribution": POSITION_ATTRIBUTION,
     "position_attribution_stripped": POSITION_ATTRIBUTION_STRIPPED,
@@ -783,4 +815,6 @@ ORACLES: dict[str, str] = {
     "credit_corrections": CREDIT_CORRECTIONS,
     "attribution_model_comparison": ATTRIBUTION_MODEL_COMPARISON,
     "court_bed_days": COURT_BED_DAYS,
+    "return_to_custody": RETURN_TO_CUSTODY,
+    "stay_length_by_court": STAY_LENGTH_BY_COURT,
 }

@@ -10,6 +10,7 @@ from ledgerline.plans import holds as H
 from ledgerline.plans import models as M
 from ledgerline.plans import revenue as V
 from ledgerline.plans import roster as R
+from ledgerline.plans import spells as P
 from ledgerline.plans.oracles import ORACLES
 from ledgerline.plans.resume import attribution_etl_resume
 
@@ -88,6 +89,8 @@ QUERIES = {
     "credit_corrections": V.credit_corrections,
     "attribution_model_comparison": M.attribution_model_comparison,
     "court_bed_days": H.court_bed_days,
+    "return_to_custody": P.return_to_custody,
+    "stay_length_by_court": P.stay_length_by_court,
 }
 
 
