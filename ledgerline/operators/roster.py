@@ -115,3 +115,28 @@ def roster_for_requests(offenses: DataFrame, court_tokens: DataFrame, location_t
     places = location_tokens.where(F.col("norm").isNotNull()).select("request_id", F.col("norm").alias("place")).distinct()
     rows = offenses.withColumn("place", normalize_code("category1")).join(qualified, "inmate_number")
     return rows.join(places, ["request_id", "place"]).select("request_id", *INMATE_OFFENSE_COLUMNS)
+
+
+def court_sets(offenses: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """How many ``inmates`` are held by each set of ``courts`` (sorted) and no other. Only inmates with
+    an active sentence from a known court count."""
+    active = is_active_sentence(as_of)
+    holding = offenses.where(F.col("inmate_number").isNotNull() & F.col("court").isNotNull() & (active | is_pending()))
+    courts = F.array_sort(F.collect_set(normalize_code("court"))).alias("courts")
+    held = holding.groupBy("inmate_number").agg(courts, F.max(active).alias("active")).where("active")
+    return held.groupBy("courts").agg(F.count("*").alias("inmates"))
+
+
+def movable_inmates(sets: DataFrame) -> DataFrame:
+    """``exact_inmates`` and ``movable_inmates`` per row of ``sets`` (see ``court_sets``): those held by just these
+    courts, and those held by no court outside them.
+
+    A set can only lie within sets that have its rarest court, so it is compared with those alone.
+    """
+    members = sets.select("courts", F.explode("courts").alias("court"))
+    spread = members.groupBy("court").agg(F.count("*").alias("sets"))
+    rarest = members.join(spread, "court").groupBy("courts").agg(F.min(F.struct("sets", "court")).alias("rarest"))
+    inner = sets.join(rarest, "courts").select(F.col("rarest.court").alias("court"), F.col("courts").alias("inner"), "inmates")
+    within = members.join(inner, "court").where(F.size(F.array_except("inner", "courts")) == 0)
+    exact = F.sum(F.when(F.col("inner") == F.col("courts"), F.col("inmates")))
+    return within.groupBy("courts").agg(exact.alias("exact_inmates"), F.sum("inmates").alias("movable_inmates"))

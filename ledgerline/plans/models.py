@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.credit import touch_weight
 from ledgerline.operators import attribution as attr
+from ledgerline.operators import sequences
 from ledgerline.operators.journeys import removal_effects
 from ledgerline.sources.tables import load
 
@@ -35,3 +36,8 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observed journeys depend on each channel of a site, and the conversions that this
     credits it with: a check on the fixed position weights."""
     return removal_effects(attr.credited_transactions(load(spark, data_dir, "conversion_paths")))
+
+
+def recurring_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel sequences that recur on the way to a sale, per site: which channels hand buyers on to which."""
+    return sequences.recurring_journeys(attr.credited_transactions(load(spark, data_dir, "conversion_paths")))

@@ -742,6 +742,34 @@ risks AS (
 SELECT *, product(1 - ended::DOUBLE / at_risk) OVER (PARTITION BY court_code ORDER BY stay_days) AS still_held FROM risks"""
 )
 
+MOVABLE_BY_COURT_SET = f"""
+WITH held AS (
+  SELECT inmate_number, list_sort(list_distinct(list(upper(rtrim(court))))) AS courts
+  FROM inmate_offenses o WHERE inmate_number IS NOT NULL AND court IS NOT NULL AND ({_ACTIVE} OR {_PENDING})
+  GROUP BY 1 HAVING coalesce(bool_or({_ACTIVE}), false)
+),
+sets AS (SELECT courts, count(*) AS n FROM held GROUP BY 1)
+SELECT s.courts, s.n, CAST(sum(t.n) AS BIGINT) FROM sets s JOIN sets t ON list_has_all(s.courts, t.courts) GROUP BY 1, 2"""
+
+OFFENSE_HISTORY = """
+WITH earlier AS (SELECT DISTINCT * FROM inmate_offenses), later AS (SELECT DISTINCT * FROM inmate_offenses_later)
+SELECT *, TIMESTAMP '2026-01-15 12:00:00', NULL FROM (SELECT * FROM earlier INTERSECT SELECT * FROM later)
+UNION ALL
+SELECT *, TIMESTAMP '2026-01-15 12:00:00', TIMESTAMP '2026-01-29 12:00:00' FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)
+UNION ALL
+SELECT *, TIMESTAMP '2026-01-29 12:00:00', NULL FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)"""
+
+RECURRING_JOURNEYS = "WITH " + _CREDITED_TOUCHES.format(**_BLANKED) + """,
+paths AS (SELECT website, ga_date, tx_key, list(channel ORDER BY pos) AS touches FROM numbered GROUP BY 1, 2, 3),
+totals AS (SELECT website, count(*) AS paths FROM paths GROUP BY 1),
+starts AS (SELECT *, unnest(generate_series(1, len(touches))) AS i FROM paths),
+parts AS (
+  SELECT DISTINCT website, ga_date, tx_key, touches[i:j] AS journey
+  FROM (SELECT *, unnest(generate_series(i, len(touches))) AS j FROM starts)
+)
+SELECT website, journey, count(*) AS transactions FROM parts JOIN totals USING (website)
+GROUP BY website, journey, paths HAVING count(*) >= 5 AND 100 * count(*) >= paths"""
+
 ORACLES: dict[str, str] = {
     "position_attribution": POSITION_ATTRIBUTION,
     "position_attribution_stripped": POSITION_ATTRIBUTION_STRIPPED,
@@ -817,4 +845,7 @@ ORACLES: dict[str, str] = {
     "court_bed_days": COURT_BED_DAYS,
     "return_to_custody": RETURN_TO_CUSTODY,
     "stay_length_by_court": STAY_LENGTH_BY_COURT,
+    "movable_by_court_set": MOVABLE_BY_COURT_SET,
+    "offense_history": OFFENSE_HISTORY,
+    "recurring_journeys": RECURRING_JOURNEYS,
 }

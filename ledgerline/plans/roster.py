@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import in_list, normalize_code, split_list
 from ledgerline.operators import roster as ro
 from ledgerline.operators.groups import keep_groups_with
+from ledgerline.operators.history import record_extract
 from ledgerline.operators.ordering import with_positions
 from ledgerline.operators.tokens import request_tokens, split_to_rows as split_column
 from ledgerline.schemas import INMATE_OFFENSE_COLUMNS
@@ -209,3 +210,20 @@ def roster_changes(
     earlier, later = on_roster("inmate_offenses", as_of), on_roster("inmate_offenses_later", later_as_of)
     left = earlier.join(later, "inmate_number", "left_anti").withColumn("change", F.lit("left"))
     return left.union(later.join(earlier, "inmate_number", "left_anti").withColumn("change", F.lit("entered")))
+
+
+def movable_by_court_set(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """How many current inmates could be moved under an agreement with each combination of courts
+    that now holds someone, whatever the facility."""
+    return ro.movable_inmates(ro.court_sets(_offenses(spark, data_dir), as_of))
+
+
+def offense_history(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, later_as_of: dt.datetime = LATER_AS_OF, history: str | None = None
+) -> DataFrame:
+    """The history of current inmates' offenses after both extracts, for explaining past rosters. It is kept
+    as a table at ``history``."""
+    path = history or new_table_path(spark, "offense_history")
+    record_extract(_offenses(spark, data_dir), path, as_of)
+    record_extract(load(spark, data_dir, "inmate_offenses_later"), path, later_as_of)
+    return sinks.read_table(spark, path)

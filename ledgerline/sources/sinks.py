@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ledgerline.session import new_table_path
+
 
 def balanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``df`` rebalanced for a partitioned write: adaptive execution gathers
@@ -93,6 +95,13 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df``, written to the shared work folder and read again, so that later steps don't repeat its work."""
+    path = new_table_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable table exists at ``path``."""
     try:

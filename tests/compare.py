@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "view_list", "mcf_pages", "conversion_paths", "booking_offenses", "custody_segments", "inmate_offenses",
-    "report_requests",
+    "inmate_offenses_later", "report_requests",
 ]
 
 

@@ -91,6 +91,9 @@ QUERIES = {
     "court_bed_days": H.court_bed_days,
     "return_to_custody": P.return_to_custody,
     "stay_length_by_court": P.stay_length_by_court,
+    "movable_by_court_set": R.movable_by_court_set,
+    "offense_history": R.offense_history,
+    "recurring_journeys": M.recurring_journeys,
 }
 
 
