@@ -23,7 +23,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_columns
@@ -34,7 +34,6 @@ BANDS, ROWS = 40, 5
 COORDINATES = 512
 CIRCLE_BITS = 20
 FIRST_HUBS = 64
-SLICES = 256  # that a bucket's members are counted in
 COMPARED_AT_ONCE = 512  # members of a bucket that one task compares with its hubs
 PAIRS_AT_ONCE = 256
 
@@ -138,16 +137,14 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def with_bucket_facts(rows: DataFrame, number: str) -> DataFrame:
-    """``rows`` with the ``low``est and ``high``est ``number`` in their bucket and its size ``n``.
+    """``rows`` with the ``low``est and ``high``est ``number`` in their bucket and its size ``n``; buckets
+    with one ``number`` alone go.
 
-    A bucket may hold a large share of all rows, so each is counted and joined in slices; only the slices'
-    sums meet in one task.
+    A bucket may hold a large share of all rows. Each task sends one row a bucket for its facts. These are
+    written before the join, so that Spark can split a large bucket's part of it.
     """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)))
-    parts = sliced.groupBy("bucket", "slice").agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("n"))
-    whole = Window.partitionBy("bucket")
-    facts = parts.select("bucket", "slice", F.min("low").over(whole).alias("low"), F.max("high").over(whole).alias("high"), F.sum("n").over(whole).alias("n"))
-    return sliced.join(facts.where("low < high"), ["bucket", "slice"]).drop("slice")
+    facts = rows.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("n"))
+    return rows.join(saved(facts.where("low < high")), "bucket")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
