@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import clean_notes, in_list, mentions_recognizance, normalize_code
 from ledgerline.operators import intervals as iv
 from ledgerline.schemas import HOLD_DATE_COLUMNS, HOLD_DAY_COLUMNS, OFFENSE_DAY_KEYS
-from ledgerline.settings import AS_OF, MAX_STAY_DAYS
+from ledgerline.settings import MAX_STAY_DAYS
 
 SENTENCED_CODE = "SEN"
 
@@ -73,7 +73,7 @@ def disposition_intervals(guard_sentenced: bool = False) -> tuple[tuple[Column,
     return pick(c1, c2a), second
 
 
-def offense_day_spans(offenses: DataFrame, as_of: dt.datetime = AS_OF, max_days: int | None = MAX_STAY_DAYS) -> DataFrame:
+def offense_day_spans(offenses: DataFrame, as_of: dt.datetime, max_days: int | None = MAX_STAY_DAYS) -> DataFrame:
     """The distinct custody days of each offense row, as disjoint spans.
 
     Open stays and billing periods end at ``as_of`` first; rows that differ
@@ -147,7 +147,7 @@ def eligible_days(spans: DataFrame, **tests) -> DataFrame:
 def hold_days(
     offenses: DataFrame,
     segments: DataFrame,
-    as_of: dt.datetime = AS_OF,
+    as_of: dt.datetime | None = None,
     merge_gaps: bool = False,
     guard_sentenced: bool = False,
     bare_token: bool = False,
@@ -156,7 +156,7 @@ def hold_days(
     max_days: int | None = MAX_STAY_DAYS,
 ) -> DataFrame:
     """Eligible hold days per offense, with offense, sentence and billing dates
-    as calendar dates.
+    as calendar dates. Stays and releases still open end at ``as_of``, by default now.
 
     Defaults follow the original procedure: each release is tested on its own
     (so bookings with several releases keep repeated days), the
@@ -168,6 +168,7 @@ def hold_days(
     """
     if courts is not None:
         offenses = offenses.where(in_list("court_code", courts))
+    as_of = iv.clock_time(as_of)
     spans = offense_day_spans(offenses, as_of, max_days)
     gaps = iv.release_gaps(segments, as_of)
     pieces = iv.exclude_gaps_merged(spans, gaps) if merge_gaps else iv.exclude_gaps(spans, gaps)
@@ -178,7 +179,7 @@ def hold_days(
 def hold_intervals(
     offenses: DataFrame,
     segments: DataFrame,
-    as_of: dt.datetime = AS_OF,
+    as_of: dt.datetime | None = None,
     day_range: tuple[dt.date, dt.date] | None = None,
     courts: Sequence[str] | None = None,
     max_days: int | None = MAX_STAY_DAYS,
@@ -187,6 +188,7 @@ def hold_intervals(
     ``court_code``, ``lo`` and ``hi``. Reports count from these, without day rows."""
     if courts is not None:
         offenses = offenses.where(in_list("court_code", courts))
+    as_of = iv.clock_time(as_of)
     spans = iv.exclude_gaps(offense_day_spans(offenses, as_of, max_days), iv.release_gaps(segments, as_of))
     held = iv.explode_intervals(*eligible_pieces(spans, day_range=day_range))
     return held.select("inmate_number", "booking_number", "court_code", "lo", "hi")

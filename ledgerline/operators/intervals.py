@@ -40,6 +40,11 @@ def timestamp_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def clock_time(as_of: dt.datetime | None) -> dt.datetime:
+    """``as_of``, or the current time when none is given."""
+    return as_of or dt.datetime.now()
+
+
 def fill_open_ends(df: DataFrame, columns: Sequence[str], as_of: dt.datetime) -> DataFrame:
     """NULLs in ``columns`` (open custody or billing periods) become ``as_of``."""
     now = timestamp_literal(as_of)

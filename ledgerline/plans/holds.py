@@ -125,10 +125,10 @@ def filter_disposition_guarded(spark: SparkSession, data_dir: str, as_of: dt.dat
 # ---------------------------------------------------------------- the hold-day table
 
 
-def hold_day_rows(spark: SparkSession, data_dir: str, corrected: bool = False, **kwargs) -> DataFrame:
+def hold_day_rows(spark: SparkSession, data_dir: str, corrected: bool = False, as_of: dt.datetime = AS_OF, **kwargs) -> DataFrame:
     """The hold-day table's rows (not written)."""
     flags = {"merge_gaps": True, "guard_sentenced": True, "bare_token": True} if corrected else {}
-    return hd.hold_days(_offenses(spark, data_dir), _segments(spark, data_dir), **flags, **kwargs)
+    return hd.hold_days(_offenses(spark, data_dir), _segments(spark, data_dir), as_of, **flags, **kwargs)
 
 
 def _snapshot(spark: SparkSession, rows: DataFrame, target: str | None, name: str) -> DataFrame:
@@ -158,17 +158,21 @@ def merge_hold_days(
     target: str,
     new_extract: DataFrame,
     segments: DataFrame,
-    as_of: dt.datetime = AS_OF,
+    as_of: dt.datetime | None = None,
     buckets: int = 64,
 ) -> DataFrame:
     """Replaces, in the hold-day table at ``target``, all rows of every booking in
     ``new_extract`` by hold days computed from it; other bookings keep their rows.
+    Open stays end at ``as_of``, by default now.
 
     The table is partitioned by a hash bucket of ``booking_number``; only the
-    buckets of bookings in the new extract are rewritten (copy-on-write), and
-    the rewrite is staged in the work folder first, so a failed merge leaves
-    the table as it was and a repeated merge changes nothing.
+    buckets of bookings in the new extract are rewritten (copy-on-write). The rewrite is
+    staged whole before the table is touched: a merge that fails earlier leaves the table
+    as it was, and one that is cut off later is completed by the next merge before it
+    begins (or by ``sinks.finish_switches``). Merging the
+    same extract again with the same ``as_of`` changes nothing.
     """
+    sinks.finish_switches(spark, target)
     fresh = sinks.with_bucket(hd.hold_days(new_extract, segments, as_of), "booking_number", buckets)
     touched = sinks.with_bucket(new_extract.select("booking_number").distinct(), "booking_number", buckets)
     # At most ``buckets`` values: they prune the table's partitions by value.
@@ -177,16 +181,11 @@ def merge_hold_days(
     old = table.parquet(target).where(F.col("bucket").isin(hit))
     kept = old.join(touched.select("booking_number"), "booking_number", "left_anti")
     merged = kept.select(*HOLD_DAY_COLUMNS, "bucket").unionByName(fresh.select(*HOLD_DAY_COLUMNS, "bucket"))
-    staged = new_table_path(spark, "hold_days_merge")
-    merged.write.mode("overwrite").parquet(staged)
-    staged_rows = table.parquet(staged)
-    sinks.replace_partitions(staged_rows, target, ["bucket"])
-    filled = {r["bucket"] for r in staged_rows.select("bucket").distinct().collect()}
-    sinks.clear_partitions(staged_rows, target, "bucket", sorted(set(hit) - filled))
+    sinks.switch_partitions(merged, target, "bucket", hit)
     return table.parquet(target).select(*HOLD_DAY_COLUMNS)
 
 
-def build_hold_day_table(spark: SparkSession, target: str, extract: DataFrame, segments: DataFrame, as_of: dt.datetime = AS_OF, buckets: int = 64) -> None:
+def build_hold_day_table(spark: SparkSession, target: str, extract: DataFrame, segments: DataFrame, as_of: dt.datetime | None = None, buckets: int = 64) -> None:
     """Writes the hold-day table from ``extract``, partitioned for later merges."""
     rows = sinks.with_bucket(hd.hold_days(extract, segments, as_of), "booking_number", buckets)
     sinks.write_snapshot(rows, target, partition_by=["bucket"])
@@ -200,9 +199,9 @@ def filter_holds(spark: SparkSession, data_dir: str, courts: str = COURTS, start
 # ---------------------------------------------------------------- counts
 
 
-def hold_intervals(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+def hold_intervals(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, **kwargs) -> DataFrame:
     """The hold-day table's days as intervals, with court codes in their standard form."""
-    held = hd.hold_intervals(_offenses(spark, data_dir), _segments(spark, data_dir), **kwargs)
+    held = hd.hold_intervals(_offenses(spark, data_dir), _segments(spark, data_dir), as_of, **kwargs)
     return held.withColumn("court_code", normalize_code("court_code"))
 
 

@@ -4,6 +4,9 @@ Every writer goes through Spark's file commit protocol, so a failed or
 restarted job never leaves a half-written table: a snapshot is written beside
 the table and takes its place when it is complete, an append adds whole files, and
 a partition replacement swaps exactly the partitions present in its input.
+Replaced partitions are deleted shortly before the new ones take their place. A job that can
+compute them again repeats the replacement after a failure; one that cannot
+uses ``switch_partitions``, which keeps the new rows aside until all are in place.
 """
 
 from __future__ import annotations
@@ -36,7 +39,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), s
     """
     df = balanced(df, partition_by)
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        # The partition columns lead: the write would otherwise sort by them again and undo this order.
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,8 +74,9 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replaces exactly the partitions that ``df`` holds rows for; others stay.
 
-    Writing the same rows again leaves the table unchanged, so the write can be
-    retried after any failure.
+    Writing the same rows again leaves the table unchanged. A write that is cut off may
+    leave some of these partitions missing until it is repeated, so ``df`` must not
+    depend on them.
     """
     (
         balanced(df, partition_by).write.mode("overwrite")
@@ -88,6 +93,44 @@ def clear_partitions(df: DataFrame, path: str, column: str, values: Sequence) ->
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def _switches(table: str) -> str:
+    """Where the switches of a table's partitions are noted, begun ones and finished ones."""
+    return f"{table.rstrip('/')}.switches"
+
+
+SWITCH_COLUMNS = "staged string, column string, partitions array<bigint>, done boolean"
+
+
+def switch_partitions(df: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
+    """Makes ``df`` the whole contents of the partitions of ``column`` that ``values`` name, even if
+    the job is cut off on the way. ``df`` may read from ``path``; its rows all lie in those partitions.
+
+    The rows are written beside the table and the switch is noted before the table is touched, so
+    ``finish_switches`` can complete it. One job at a time may switch a table's partitions.
+    """
+    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staged)
+    note = df.sparkSession.createDataFrame([(staged, column, list(values), False)], SWITCH_COLUMNS)
+    append_rows(note.coalesce(1), _switches(path))
+    finish_switches(df.sparkSession, path)
+
+
+def finish_switches(spark: SparkSession, path: str) -> int:
+    """Completes the switches of partitions that were begun on the table and not finished; returns
+    how many. Repeating one that was nearly done does no harm."""
+    if not table_exists(spark, _switches(path)):
+        return 0
+    notes = spark.read.schema(SWITCH_COLUMNS).parquet(_switches(path))
+    open_ones = notes.groupBy("staged", "column", "partitions").agg(F.max("done").alias("done")).where("NOT done").drop("done").collect()
+    for staged, column, partitions in open_ones:
+        rows = spark.read.parquet(staged)
+        replace_partitions(rows, path, [column])
+        filled = {row[0] for row in rows.select(column).distinct().collect()}
+        clear_partitions(rows, path, column, sorted(set(partitions) - filled))
+        append_rows(spark.createDataFrame([(staged, column, partitions, True)], SWITCH_COLUMNS).coalesce(1), _switches(path))
+    return len(open_ones)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -52,12 +52,18 @@ class CreditRefresher:
         self.end = end
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         listed = self.sites.select("view_id").distinct()
         fresh = pg.in_range(batch, self.start, self.end).join(listed, "view_id", "left_semi")
-        touched = fresh.select(*SITE_DAY).distinct()
+        touched = fresh.select(*SITE_DAY).distinct().persist()
+        try:
+            self._refresh(fresh, touched)
+        finally:
+            touched.unpersist()
+
+    def _refresh(self, fresh: DataFrame, touched: DataFrame) -> None:
         if touched.isEmpty():
             return
+        spark = fresh.sparkSession
         sinks.append_rows(fresh, self.store, partition_by=["ga_date"])
         # The days a batch touches lie in the report range (at most one value per
         # calendar day), so they prune the store's and the credit table's day

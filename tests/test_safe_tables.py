@@ -8,6 +8,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.holds import hold_days as hold_rows
 from ledgerline.plans import attribution, holds, resume, roster
 from ledgerline.schemas import BOOKING_OFFENSES, CUSTODY_SEGMENTS, MCF_PAGES
 from ledgerline.session import new_table_path
@@ -53,6 +54,30 @@ def test_merge_drops_rows_of_a_booking_left_without_any(spark):
     assert holds.merge_hold_days(spark, path, held, nothing).count() == 5
 
 
+def test_merge_cut_off_between_delete_and_rename_loses_nothing(spark, monkeypatch):
+    path, nothing = new_table_path(spark, "holds"), spark.createDataFrame([], CUSTODY_SEGMENTS)
+    old, new = (stay(spark, n, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2 + n)) for n in (7, 8))
+    holds.build_hold_day_table(spark, path, old, nothing, buckets=1)
+
+    def cut_off(df, table, partition_by):
+        sinks.clear_partitions(df, table, "bucket", [0])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(sinks, "replace_partitions", cut_off)
+        holds.merge_hold_days(spark, path, new, nothing, buckets=1)
+    assert spark.read.schema("booking_number long").parquet(path).count() == 0
+    assert sinks.finish_switches(spark, path) == 1 and sinks.finish_switches(spark, path) == 0
+    held = lambda rows: sorted((row.booking_number, row["count"]) for row in rows.groupBy("booking_number").count().collect())
+    assert held(spark.read.parquet(path)) == [(7, 9), (8, 10)] == held(holds.merge_hold_days(spark, path, new, nothing, buckets=1))
+
+
+def test_open_stays_last_until_now_by_default(spark):
+    since = dt.datetime.now() - dt.timedelta(days=3)
+    held = hold_rows(stay(spark, 7, since, None), spark.createDataFrame([], CUSTODY_SEGMENTS))
+    assert held.count() in (4, 5)  # 5 if midnight passes on the way
+
+
 def test_long_stays_are_cut_only_by_default(spark, tmp_path):
     stay(spark, 7, dt.datetime(1990, 1, 1), dt.datetime(2025, 3, 5)).write.parquet(str(tmp_path / "booking_offenses.parquet"))
     spark.createDataFrame([], CUSTODY_SEGMENTS).write.parquet(str(tmp_path / "custody_segments.parquet"))

@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerline.sources import sinks
 from ledgerline.sources.pages import flatten_paths, page_rows, read_pages
 from ledgerline.sources.sites import parse_site_lines, read_site_lines, site_day_grid
@@ -71,6 +73,18 @@ def test_snapshot_append_and_partition_replace(spark):
     assert sinks.table_exists(spark, path) and not sinks.table_exists(spark, path + "-missing")
 
 
+def test_snapshot_files_are_sorted(spark):
+    path = os.path.join(scratch(), "t")
+    rows = spark.range(0, 1000, 1, 4).select((F.col("id") % 3).alias("k"), F.hash("id").alias("v"), "id")
+    sinks.write_snapshot(rows, path, partition_by=["k"], sort_by=["v"])
+    files = spark.read.parquet(path).select("_metadata.file_path", "v", F.monotonically_increasing_id().alias("place")).collect()
+    by_file = {}
+    for row in sorted(files, key=lambda row: row.place):
+        by_file.setdefault(row.file_path, []).append(row.v)
+    assert len(files) == 1000 and len(by_file) >= 3
+    assert all(values == sorted(values) for values in by_file.values())
+
+
 def test_saved_pages_in_partition_folders(spark):
     root = scratch()
     for view, day, page, tid in [("1", "2019-04-01", 0, "A"), ("1", "2019-04-01", 1, "B"), ("2", "2019-04-02", 0, "C")]:
