@@ -3,8 +3,7 @@
 Shares are fractions with small integer numerators and denominators, so they
 are computed exactly in integer units of 0.00001 and rounded once. An exact
 half rounds up only for the channel that holds the path's last touch and down
-otherwise, the way the original float-built weights fall on either side of the
-half.
+otherwise, the way float-built weights fall on either side of the half.
 """
 
 from __future__ import annotations

@@ -158,11 +158,10 @@ def hold_days(
     """Eligible hold days per offense, with offense, sentence and billing dates
     as calendar dates. Stays and releases still open end at ``as_of``, by default now.
 
-    Defaults follow the original procedure: each release is tested on its own
-    (so bookings with several releases keep repeated days), the
-    offense-to-disposition range admits every disposition, and notes that are
+    By default each release is tested on its own (so bookings with several
+    releases keep repeated days), the offense-to-disposition range admits every disposition, and notes that are
     exactly 'PR' are not recognizance. ``merge_gaps``, ``guard_sentenced`` and
-    ``bare_token`` apply the stated intents instead. ``day_range`` and
+    ``bare_token`` change that. ``day_range`` and
     ``courts`` restrict the result the way the court report does, before any
     day is generated.
     """
