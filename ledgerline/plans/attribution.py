@@ -350,6 +350,18 @@ def incomplete_site_days(spark: SparkSession, data_dir: str, refetch_path: str |
 # ---------------------------------------------------------------- the whole job
 
 
+def listed_pages(pages: DataFrame, sites: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Pages of listed views, and of the site-days (``view_id``, ``ga_date``) in ``only`` if given."""
+    pages = pg.spread_out(pages).join(sites.select("view_id").distinct(), "view_id", "left_semi")
+    return pages if only is None else pages.join(F.broadcast(only), ["view_id", "ga_date"], "left_semi")
+
+
+def credits_of_views(paths: DataFrame, sites: DataFrame, keep: Sequence[str] = (), keep_view_id: bool = False) -> DataFrame:
+    """Credit rows of conversions by view; each site-list line attaches its website."""
+    credits = attr.position_attribution(paths, site="view_id", keep=keep)
+    return credits.join(sites, "view_id").select(*CREDIT_COLUMNS, *keep, *(["view_id"] if keep_view_id else []))
+
+
 def credits_from_pages(
     pages: DataFrame,
     sites: DataFrame,
@@ -357,23 +369,16 @@ def credits_from_pages(
     end: dt.date | None,
     keep_view_id: bool = False,
     keep: Sequence[str] = (),
-    only: DataFrame | None = None,
 ) -> DataFrame:
     """Credit rows of every listed site-day, computed from saved pages.
 
     Pages of unlisted views are dropped first. Pages are unnested where they are read (only
     a few large files are dealt out first), and conversions are shuffled once, by view, day and transaction. Then each site-list line attaches
     its website (a line listed twice yields its rows twice). ``keep`` names columns of
-    the kept conversion to pass on, such as ``conversion_value``. ``only`` limits the work to
-    its site-days (``view_id``, ``ga_date``).
+    the kept conversion to pass on, such as ``conversion_value``.
     """
-    listed = sites.select("view_id").distinct()
-    pages = pg.spread_out(pg.in_range(pages, start, end)).join(listed, "view_id", "left_semi")
-    if only is not None:
-        pages = pages.join(only, ["view_id", "ga_date"], "left_semi")
-    paths = pg.flatten_paths(pg.ordered_rows(pages), keep)
-    credits = attr.position_attribution(paths, site="view_id", keep=keep)
-    return credits.join(sites, "view_id").select(*CREDIT_COLUMNS, *keep, *(["view_id"] if keep_view_id else []))
+    pages = listed_pages(pg.in_range(pages, start, end), sites)
+    return credits_of_views(pg.flatten_paths(pg.ordered_rows(pages), keep), sites, keep, keep_view_id)
 
 
 def attribution_etl(

@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import attribution as attr
 from ledgerline.operators.differences import row_changes
 from ledgerline.operators.intervals import timestamp_literal
-from ledgerline.plans.attribution import CHANNEL, CREDIT_COLUMNS, _pages, _sites, credits_from_pages
+from ledgerline.plans.attribution import CHANNEL, CREDIT_COLUMNS, _pages, _sites, credits_from_pages, credits_of_views, listed_pages
 from ledgerline.schemas import CHANNEL_CREDITS
 from ledgerline.session import new_table_path
 from ledgerline.settings import REPORT_END, REPORT_START
@@ -89,18 +90,32 @@ def channel_revenue(spark: SparkSession, data_dir: str, start: dt.date = REPORT_
     )
 
 
+def reports_with_late_ones(reports: DataFrame) -> DataFrame:
+    """All reports of each transaction that has a ``late`` one.
+
+    Most transactions on late pages stand on no other page. Those that do are found first, by a hash of
+    their keys, so that only their reports are fetched from the other pages; two
+    transactions with equal hashes do no harm, as unchanged credits cancel out.
+    """
+    hashed = attr.drop_unset_transactions(reports).withColumn("_tx", F.xxhash64("view_id", "ga_date", "transaction_id"))
+    both = hashed.groupBy("_tx").agg(F.max("late").alias("any"), F.min("late").alias("all")).where("any AND NOT all").select("_tx")
+    # Written first: its true size decides whether it is sent to the reports or they are shuffled.
+    earlier = hashed.where("NOT late").join(sinks.staged(both), "_tx", "left_semi")
+    return sinks.staged(hashed.where("late").unionByName(earlier).drop("_tx"))
+
+
 def credit_corrections(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """Credit rows to ``add`` to the table that the daily runs loaded, and to ``remove`` from it.
 
     A day's run saw the pages fetched by noon of the next day. Credits of a site-day depend on
-    its own pages only, so just those with a later page are computed again, from what
-    the run saw and from all pages.
+    its own pages only, and within it those of a transaction on its own reports. So just transactions
+    that a later page reports are computed again, from what the run saw and from all pages.
     """
     pages = pg.in_range(_pages(spark, data_dir), start, end)
     sites, _ = _sites(spark, data_dir)
     late = F.col("fetched_at") > F.col("ga_date").cast("timestamp_ntz") + F.expr(f"INTERVAL {RUN_HOURS_AFTER} HOURS")
     days = pages.where(late).select("view_id", "ga_date").distinct()
-    loaded, wanted = (
-        credits_from_pages(some, sites, None, None, only=days) for some in (pages.where(~late), pages)
-    )
+    marked = listed_pages(pages, sites, only=days).withColumn("late", F.coalesce(late, F.lit(True)))
+    reports = reports_with_late_ones(pg.flatten_paths(pg.ordered_rows(marked, ["late"]), ["late"]))
+    loaded, wanted = (credits_of_views(some, sites) for some in (reports.where("NOT late"), reports))
     return row_changes(loaded, wanted)

@@ -52,8 +52,9 @@ def spread_out(pages: DataFrame) -> DataFrame:
     return pages.repartition(*PAGE_KEYS)
 
 
-def _conversions(pages: DataFrame, row_seq: Column) -> DataFrame:
-    """The cells of every row of ``pages``. ``row_seq`` may use ``pos``, the row's place in its page."""
+def _conversions(pages: DataFrame, row_seq: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The cells of every row of ``pages``. ``row_seq`` may use ``pos``, the row's place in its page.
+    ``keep`` names further columns of ``pages`` to pass on."""
     rows = pages.select("*", F.posexplode("rows").alias("pos", "cells"))
     cell = F.col("cells")
     return rows.select(
@@ -65,15 +66,17 @@ def _conversions(pages: DataFrame, row_seq: Column) -> DataFrame:
         F.get(cell, 2)["conversionPathValue"]["nodeValue"].alias("campaign_nodes"),
         F.get(cell, 3)["primitiveValue"].alias("transaction_id"),
         F.get(cell, 4)["primitiveValue"].alias("conversion_value"),
+        *keep,
     )
 
 
-def ordered_rows(pages: DataFrame) -> DataFrame:
+def ordered_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per reported conversion, with a ``row_seq`` that grows in response order within
     its site-day but leaves gaps. Nothing is shuffled; a page saved twice gives its rows twice,
-    with equal ``row_seq``, which does no harm where one row per transaction is kept."""
+    with equal ``row_seq``, which does no harm where one row per transaction is kept. ``keep``
+    names further columns of ``pages`` to pass on."""
     place = F.shiftleft(F.col("page").cast("long"), 32) + F.col("pos")
-    return _conversions(non_empty_pages(pages).select(*PAGE_KEYS, "rows"), place)
+    return _conversions(non_empty_pages(pages).select(*PAGE_KEYS, "rows", *keep), place, keep)
 
 
 def page_rows(pages: DataFrame) -> DataFrame:

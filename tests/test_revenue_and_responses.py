@@ -14,7 +14,7 @@ import pytest
 
 from ledgerline.operators.differences import row_changes
 from ledgerline.operators.journeys import removal_effects
-from ledgerline.plans.revenue import attribution_from_responses, channel_revenue, credit_corrections, report_range, sorted_responses
+from ledgerline.plans.revenue import attribution_from_responses, channel_revenue, credit_corrections, report_range, reports_with_late_ones, sorted_responses
 from ledgerline.schemas import MCF_PAGES, VIEW_LIST
 from ledgerline.session import new_table_path
 
@@ -123,3 +123,9 @@ def test_removal_effects_match_a_direct_solution(spark):
         want = direct_solution(paths)
         assert {channel: row.removal_effect for channel, row in found[site].items()} == pytest.approx(want, rel=1e-6)
         assert {channel: row.credited for channel, row in found[site].items()} == pytest.approx({c: len(paths) * x / sum(want.values()) for c, x in want.items()}, rel=1e-6)
+
+
+def test_only_reports_of_late_transactions_are_computed_again(spark):
+    reports = [("on time", 1, False), ("both", 2, False), ("both", 3, True), ("late", 4, True), (None, 5, False), (None, 6, True), ("(not set)", 7, True)]
+    rows = spark.createDataFrame([("7", DAY, *report) for report in reports], "view_id string, ga_date date, transaction_id string, row_seq long, late boolean")
+    assert sorted(row.row_seq for row in reports_with_late_ones(rows).collect()) == [2, 3, 4, 5, 6]
