@@ -12,7 +12,8 @@ uses ``switch_partitions``, which keeps the new rows aside until all are in plac
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ def balanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+OPEN_FILES = 64
+
+
+@contextmanager
+def open_files(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes in this block keep up to ``OPEN_FILES`` files open in a task, one per
+    partition. By default Spark sorts a task's rows by partition first, which holds all of
+    them in memory; now only rows of further partitions are sorted."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Replaces the table's whole contents with ``df``.
 
@@ -45,7 +63,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), s
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     mark, table = uuid.uuid4().hex[:12], path.rstrip("/")
-    writer.parquet(f"{table}.new-{mark}")
+    with open_files(df.sparkSession):
+        writer.parquet(f"{table}.new-{mark}")
     _switch(df.sparkSession, table, f"{table}.new-{mark}", f"{table}.before-{mark}")
 
 
@@ -78,12 +97,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     leave some of these partitions missing until it is repeated, so ``df`` must not
     depend on them.
     """
-    (
-        balanced(df, partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with open_files(df.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def clear_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:

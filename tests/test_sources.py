@@ -97,3 +97,14 @@ def test_saved_pages_in_partition_folders(spark):
     rows = page_rows(read_pages(spark, root, fmt="json")).collect()
     got = sorted((r.view_id, r.ga_date, r.row_seq, r.transaction_id) for r in rows)
     assert got == [("1", dt.date(2019, 4, 1), 1, "A"), ("1", dt.date(2019, 4, 1), 2, "B"), ("2", dt.date(2019, 4, 2), 1, "C")]
+
+
+def test_partitioned_writes_do_not_sort(spark, tmp_path):
+    spark.sql(f"CREATE TABLE unsorted (v INT, k INT) USING parquet PARTITIONED BY (k) LOCATION '{tmp_path}/t'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO unsorted SELECT CAST(id AS INT), CAST(id % 3 AS INT) FROM range(9)").first()[0]
+    try:
+        with sinks.open_files(spark):
+            assert "Sort" not in plan()
+        assert "Sort" in plan()
+    finally:
+        spark.sql("DROP TABLE unsorted")
