@@ -13,15 +13,15 @@ three ``' > '``-joined path strings. The steps are:
 6. weigh touches by position and add up each channel's weights;
 7. round each channel's share to five places.
 
-Only step 2 shuffles (on site, day and transaction); steps 6 and 7 group on a
-superset of those keys and reuse that partitioning.
+Only step 2 shuffles (on site, day and transaction); all later steps work within
+a transaction's row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.credit import DEFAULT_WEIGHTS, PositionWeights, channel_share, credit_units, touch_weight, units_to_decimal
@@ -90,18 +90,37 @@ def touch_weights(credited: DataFrame, site: str = "website", weights: PositionW
     return rows.withColumn("weight", touch_weight(F.col("position"), F.col("n"), weights))
 
 
+def with_channels(credited: DataFrame) -> DataFrame:
+    """Adds ``channels``: each different channel of a path once, whether it holds the first and
+    the last touch, and its number of middle touches.
+
+    Equal touches become neighbours by sorting them within their row, so no row per touch is
+    made, grouped or held in memory.
+    """
+    n, size = F.col("n"), F.size("_runs")
+    starts = F.filter(
+        F.transform("_sorted", lambda channel, i: F.struct(channel.alias("channel"), i.alias("at"))),
+        lambda touch: (touch["at"] == 0) | (touch["channel"] != F.get("_sorted", touch["at"] - 1)),
+    )
+
+    def counted(run: Column, i: Column) -> Column:
+        touches = F.when(i + 1 < size, F.get("_runs", i + 1)["at"]).otherwise(n) - run["at"]
+        is_first, is_last = run["channel"] == F.get("touches", F.lit(0)), run["channel"] == F.get("touches", n - 1)
+        middles = F.when(n > 2, touches - is_first.cast("int") - is_last.cast("int")).otherwise(0)
+        return F.struct(
+            run["channel"].alias("channel"), is_first.alias("holds_first"), is_last.alias("holds_last"), middles.cast("long").alias("middles")
+        )
+
+    runs = credited.withColumn("_sorted", F.sort_array("touches")).withColumn("_runs", starts)
+    return runs.withColumn("channels", F.transform("_runs", counted)).drop("_sorted", "_runs")
+
+
 def channel_positions(credited: DataFrame, site: str = "website", keep: Sequence[str] = ()) -> DataFrame:
     """Per transaction and channel: whether it holds the first and the last
     touch, its number of middle touches, and the path's touch count."""
-    rows = touch_rows(credited, site, keep)
-    is_first = F.col("position") == 1
-    is_last = F.col("position") == F.col("n")
-    return rows.groupBy(site, "ga_date", "tx_key", "transaction_id", "channel", *keep).agg(
-        F.max(is_first).alias("holds_first"),
-        F.max(is_last).alias("holds_last"),
-        F.sum(F.when(~is_first & ~is_last, 1).otherwise(0)).alias("middles"),
-        F.max("n").alias("n"),
-    )
+    # The outer form has the same reason as in touch_rows.
+    rows = with_channels(credited).select(site, "ga_date", "tx_key", "transaction_id", "n", *keep, F.inline_outer("channels"))
+    return rows.where(F.col("channel").isNotNull())
 
 
 def channel_credit(credited: DataFrame, site: str = "website", weights: PositionWeights = DEFAULT_WEIGHTS, keep: Sequence[str] = ()) -> DataFrame:
@@ -184,4 +203,5 @@ __all__ = [
     "touch_count",
     "touch_rows",
     "touch_weights",
+    "with_channels",
 ]

@@ -66,3 +66,13 @@ def test_page_contents_are_shuffled_once_at_most(spark, small_dir):
     assert exchanges_of(A.page_rows(spark, small_dir), "rows") == 1
     sites, _ = A._sites(spark, small_dir)
     assert exchanges_of(A.credits_from_pages(A._pages(spark, small_dir), sites, A.REPORT_START, A.REPORT_END), "rows") <= 1
+
+
+def grouped_by(df, column: str) -> bool:
+    """Whether an aggregate of the plan has ``column`` among its keys."""
+    return re.search(rf"^Keys \[\d+\]: [^\n]*\b{column}#", physical_plan(df), re.M) is not None
+
+
+def test_credits_hold_no_group_per_channel(spark, small_dir):
+    sites, _ = A._sites(spark, small_dir)
+    assert not grouped_by(A.credits_from_pages(A._pages(spark, small_dir), sites, A.REPORT_START, A.REPORT_END), "channel")
