@@ -76,3 +76,8 @@ def grouped_by(df, column: str) -> bool:
 def test_credits_hold_no_group_per_channel(spark, small_dir):
     sites, _ = A._sites(spark, small_dir)
     assert not grouped_by(A.credits_from_pages(A._pages(spark, small_dir), sites, A.REPORT_START, A.REPORT_END), "channel")
+
+
+def test_sum_check_groups_by_transaction_alone(spark, small_dir):
+    plan = A.credit_sum_check(spark, small_dir)
+    assert grouped_by(plan, "tx_key") and not grouped_by(plan, "channel")
