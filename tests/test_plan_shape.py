@@ -12,6 +12,7 @@ import pytest
 from ledgerline.plans import attribution as A
 from ledgerline.plans import holds as H
 from ledgerline.plans import roster as R
+from ledgerline.plans.revenue import channel_revenue
 
 PLANS = {
     "position_attribution": A.position_attribution,
@@ -81,3 +82,8 @@ def test_credits_hold_no_group_per_channel(spark, small_dir):
 def test_sum_check_groups_by_transaction_alone(spark, small_dir):
     plan = A.credit_sum_check(spark, small_dir)
     assert grouped_by(plan, "tx_key") and not grouped_by(plan, "channel")
+
+
+def test_revenue_groups_by_its_own_columns_alone(spark, small_dir):
+    plan = channel_revenue(spark, small_dir)
+    assert grouped_by(plan, "campaign") and not grouped_by(plan, "tx_key")
