@@ -72,7 +72,8 @@ def run_resumable(
         if not todo.isEmpty():
             if max_batches is not None and done >= max_batches:
                 return done
-            batch_pages = pages.join(todo, LEDGER_COLUMNS, "left_semi")
+            # The batch's site-days go to the pages: a shuffle would move every page's contents.
+            batch_pages = pages.join(F.broadcast(todo), LEDGER_COLUMNS, "left_semi")
             rows = credits_from_pages(batch_pages, sites, day, last, keep_view_id=True)
             sinks.replace_partitions(rows, target, ["ga_date", "view_id"])
             stamp = todo.withColumn("finished_at", F.current_timestamp())

@@ -12,7 +12,10 @@ import pytest
 from ledgerline.plans import attribution as A
 from ledgerline.plans import holds as H
 from ledgerline.plans import roster as R
+from ledgerline.plans.resume import run_resumable
 from ledgerline.plans.revenue import channel_revenue
+from ledgerline.session import new_table_path
+from ledgerline.sources import sinks
 
 PLANS = {
     "position_attribution": A.position_attribution,
@@ -87,3 +90,14 @@ def test_sum_check_groups_by_transaction_alone(spark, small_dir):
 def test_revenue_groups_by_its_own_columns_alone(spark, small_dir):
     plan = channel_revenue(spark, small_dir)
     assert grouped_by(plan, "campaign") and not grouped_by(plan, "tx_key")
+
+
+def test_resumed_batches_send_site_days_to_the_pages(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sinks, "replace_partitions", lambda rows, *_: plans.append(physical_plan(rows)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        run_resumable(spark, small_dir, new_table_path(spark, "credits"), new_table_path(spark, "ledger"), max_batches=1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "BroadcastHashJoin LeftSemi" in plans[0]
