@@ -70,7 +70,7 @@ class CreditRefresher:
         # partitions by value instead of scanning all of them.
         days = sorted(r["ga_date"] for r in touched.select("ga_date").distinct().collect())
         on_days = F.col("ga_date").isin(days)
-        stored = spark.read.schema(MCF_PAGES).parquet(self.store).where(on_days).join(touched, SITE_DAY, "left_semi")
+        stored = spark.read.schema(MCF_PAGES).parquet(self.store).where(on_days).join(F.broadcast(touched), SITE_DAY, "left_semi")
         credits = credits_from_pages(stored, self.sites, self.start, self.end, keep_view_id=True)
         sinks.replace_partitions(credits, self.credits, ["ga_date", "view_id"])
         day_rows = spark.read.schema(credits.schema).parquet(self.credits).where(on_days)
