@@ -58,8 +58,8 @@ def channel_keys(source: Column, medium: Column, campaign: Column) -> Column:
 def drop_direct(keys: str | Column, direct: str = DIRECT_CHANNEL) -> Column:
     """Removes every direct-traffic touch unless nothing else would be left."""
     keys = col_of(keys)
-    kept = F.filter(keys, lambda k: k != F.lit(direct))
-    return F.when(F.size(kept) > 0, kept).otherwise(keys)
+    other = lambda k: k != F.lit(direct)
+    return F.when(F.exists(keys, other), F.filter(keys, other)).otherwise(keys)
 
 
 def channel_part(channel: str | Column, index: int) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.credit import DEFAULT_WEIGHTS, PositionWeights, channel_share, credit_units, touch_weight, units_to_decimal
 from ledgerline.functions.paths import blank_slash, channel_keys, channel_part, drop_direct, path_nodes, strip_slashes, touch_count
-from ledgerline.operators.groups import first_per_key
+from ledgerline.operators.groups import first_per_key, spread_by_key
 from ledgerline.settings import UNSET_TRANSACTION
 
 PATH_COLUMNS = ["source_path", "medium_path", "campaign_path"]
@@ -39,8 +39,14 @@ def drop_unset_transactions(paths: DataFrame) -> DataFrame:
 
 
 def first_per_transaction(paths: DataFrame, site: str = "website") -> DataFrame:
-    """The first report (lowest ``row_seq``) of each transaction within a site-day."""
-    return first_per_key(drop_unset_transactions(paths), [site, "ga_date", "transaction_id"], ["row_seq"])
+    """The first report (lowest ``row_seq``) of each transaction within a site-day.
+
+    Few transactions are reported twice, so reports are dealt out as they are read, and each
+    task sorts its share of transactions alone. Otherwise tasks would first sort all that they
+    read, and hold more in memory the larger the files are.
+    """
+    keys = [site, "ga_date", "transaction_id"]
+    return first_per_key(spread_by_key(drop_unset_transactions(paths), keys), keys, ["row_seq"])
 
 
 def blank_slashes(paths: DataFrame) -> DataFrame:
@@ -67,9 +73,9 @@ def credited_transactions(paths: DataFrame, site: str = "website", strip_slashes
         cleaned = firsts.withColumns({c: strip_slashes(c) for c in PATH_COLUMNS})
     else:
         cleaned = blank_slashes(firsts)
-    arrays = touch_arrays(cleaned)
-    touches = drop_direct(channel_keys(F.col("src"), F.col("med"), F.col("cmp")))
-    return arrays.select(site, "ga_date", "tx_key", "transaction_id", touches.alias("touches"), *keep).withColumn(
+    # The keys are a column of their own, as Spark would make them again for each use in drop_direct.
+    keyed = touch_arrays(cleaned).withColumn("_keys", channel_keys(F.col("src"), F.col("med"), F.col("cmp")))
+    return keyed.select(site, "ga_date", "tx_key", "transaction_id", drop_direct("_keys").alias("touches"), *keep).withColumn(
         "n", F.size("touches")
     )
 

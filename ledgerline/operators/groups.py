@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def spread_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as the session has shuffle partitions.
+
+    The number is given, so adaptive execution doesn't join partitions again: what one task
+    holds depends on that setting, not on the number of cores.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key by ``order`` (NULL keys form their own group).
 

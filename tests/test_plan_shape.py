@@ -92,6 +92,11 @@ def test_revenue_groups_by_its_own_columns_alone(spark, small_dir):
     assert grouped_by(plan, "campaign") and not grouped_by(plan, "tx_key")
 
 
+@pytest.mark.parametrize("query", [A.credit_sum_check])
+def test_reports_are_sorted_only_after_they_are_dealt_out(spark, small_dir, query):
+    assert len(re.findall(r"^\(\d+\) Sort\b", physical_plan(query(spark, small_dir)), re.M)) == 1
+
+
 def test_resumed_batches_send_site_days_to_the_pages(spark, small_dir, monkeypatch):
     plans = []
     monkeypatch.setattr(sinks, "replace_partitions", lambda rows, *_: plans.append(physical_plan(rows)))
