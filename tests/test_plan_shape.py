@@ -92,7 +92,7 @@ def test_revenue_groups_by_its_own_columns_alone(spark, small_dir):
     assert grouped_by(plan, "campaign") and not grouped_by(plan, "tx_key")
 
 
-@pytest.mark.parametrize("query", [A.credit_sum_check])
+@pytest.mark.parametrize("query", [A.credit_sum_check, channel_revenue])
 def test_reports_are_sorted_only_after_they_are_dealt_out(spark, small_dir, query):
     assert len(re.findall(r"^\(\d+\) Sort\b", physical_plan(query(spark, small_dir)), re.M)) == 1
 
