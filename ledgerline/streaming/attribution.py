@@ -6,7 +6,8 @@ credits cannot be emitted once per page: the first report of a transaction
 is decided by page order, and a late page 0 can change credits already
 shown. The stream therefore treats each micro-batch as a change set:
 
-1. the batch's pages are appended to a page store (partitioned by day);
+1. the batch's pages are unnested once, and their conversions appended to a store of
+   flat rows (partitioned by day), which is cheaper to write and to read again than pages;
 2. the site-days the batch touched are recomputed from the store, with the
    batch job's operators, and their partitions in the credit table replaced;
 3. the days touched have their rows in the daily channel table replaced.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.plans.attribution import credits_from_pages, daily_channel_credits_of
+from ledgerline.plans.attribution import credits_of_views, daily_channel_credits_of
 from ledgerline.schemas import CHANNEL_CREDITS, MCF_PAGES
 from ledgerline.sources import pages as pg
 from ledgerline.sources import sinks
@@ -64,14 +65,16 @@ class CreditRefresher:
         if touched.isEmpty():
             return
         spark = fresh.sparkSession
-        sinks.append_rows(fresh, self.store, partition_by=["ga_date"])
+        conversions = pg.flatten_paths(pg.ordered_rows(fresh))
+        with sinks.open_files(spark):
+            sinks.append_rows(conversions, self.store, partition_by=["ga_date"])
         # The days a batch touches lie in the report range (at most one value per
         # calendar day), so they prune the store's and the credit table's day
         # partitions by value instead of scanning all of them.
         days = sorted(r["ga_date"] for r in touched.select("ga_date").distinct().collect())
         on_days = F.col("ga_date").isin(days)
-        stored = spark.read.schema(MCF_PAGES).parquet(self.store).where(on_days).join(F.broadcast(touched), SITE_DAY, "left_semi")
-        credits = credits_from_pages(stored, self.sites, self.start, self.end, keep_view_id=True)
+        stored = spark.read.schema(conversions.schema).parquet(self.store).where(on_days).join(F.broadcast(touched), SITE_DAY, "left_semi")
+        credits = credits_of_views(stored, self.sites, keep_view_id=True)
         sinks.replace_partitions(credits, self.credits, ["ga_date", "view_id"])
         day_rows = spark.read.schema(credits.schema).parquet(self.credits).where(on_days)
         sinks.replace_partitions(daily_channel_credits_of(day_rows), self.daily, ["ga_date"])
@@ -89,7 +92,8 @@ def start_attribution_stream(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Starts the stream that keeps the credit table and the daily channel table
-    current from the page stream ``pages``."""
+    current from the page stream ``pages``. ``store`` is a folder for the conversions
+    that have arrived; it belongs to the stream, like ``checkpoint``."""
     writer = pages.writeStream.foreachBatch(CreditRefresher(sites, store, credits, daily, start, end)).option(
         "checkpointLocation", checkpoint
     )
